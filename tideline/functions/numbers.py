@@ -12,7 +12,8 @@ NOISE_PLACES = 9
 
 
 def round_half_up(x: Column, places: int) -> Column:
-    return F.round(F.round(x, NOISE_PLACES), places)
+    """Round half away from zero as on exact decimals, returned as a double."""
+    return F.round(F.round(x, NOISE_PLACES).cast(f"decimal(38,{NOISE_PLACES})"), places).cast("double")
 
 
 def cents_to_euros(cents: Column) -> Column:

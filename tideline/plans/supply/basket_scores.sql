@@ -74,12 +74,12 @@ dims AS (
 ),
 per AS (
     SELECT order_id, sale_type,
-           round(round(sum(CASE WHEN dim = 'product' THEN weight * score END)
-                 / nullif(sum(CASE WHEN dim = 'product' THEN weight END), 0), 9), 1) AS product_score,
-           round(round(sum(CASE WHEN dim = 'method' THEN weight * score END)
-                 / nullif(sum(CASE WHEN dim = 'method' THEN weight END), 0), 9), 1) AS method_score,
-           round(round(sum(CASE WHEN dim = 'preparation' THEN weight * score END)
-                 / nullif(sum(CASE WHEN dim = 'preparation' THEN weight END), 0), 9), 1) AS preparation_score
+           CAST(round(CAST(round(sum(CASE WHEN dim = 'product' THEN weight * score END)
+                 / nullif(sum(CASE WHEN dim = 'product' THEN weight END), 0), 9) AS DECIMAL(38, 9)), 1) AS DOUBLE) AS product_score,
+           CAST(round(CAST(round(sum(CASE WHEN dim = 'method' THEN weight * score END)
+                 / nullif(sum(CASE WHEN dim = 'method' THEN weight END), 0), 9) AS DECIMAL(38, 9)), 1) AS DOUBLE) AS method_score,
+           CAST(round(CAST(round(sum(CASE WHEN dim = 'preparation' THEN weight * score END)
+                 / nullif(sum(CASE WHEN dim = 'preparation' THEN weight END), 0), 9) AS DECIMAL(38, 9)), 1) AS DOUBLE) AS preparation_score
     FROM dims GROUP BY order_id, sale_type
 )
 SELECT *, product_score + method_score + preparation_score AS total_score FROM per
