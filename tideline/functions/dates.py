@@ -54,7 +54,7 @@ def days_between(start: Column, end: Column) -> Column:
 
 def parse_yyyymmdd(s: Column) -> Column:
     """``yyyyMMdd`` text to a date; text that is not such a date gives NULL."""
-    return F.try_to_date(s, F.lit("yyyyMMdd"))
+    return F.try_to_date(s, "yyyyMMdd")
 
 
 def epoch_seconds_date(seconds: Column) -> Column:
