@@ -15,3 +15,8 @@ from importlib import resources
 def reference_sql(package: str, name: str) -> str:
     """Text of the SQL statement ``<name>.sql`` stored in a plans sub-package."""
     return resources.files(f"tideline.plans.{package}").joinpath(f"{name}.sql").read_text()
+
+
+def streaming_sql(name: str) -> str:
+    """Text of the SQL statement ``<name>.sql`` kept beside the streaming jobs."""
+    return resources.files("tideline.streaming").joinpath(f"{name}.sql").read_text()
