@@ -156,16 +156,15 @@ def append_returning_snapshot(spark: SparkSession, allocation: DataFrame, as_of:
     """Add the run's row to the snapshot table at ``path`` unless a run on or
     after ``as_of`` is already stored; returns the stored history.
 
-    Each run date is its own partition written with dynamic partition
-    overwrite, so a run repeated after a stop rewrites its own row only."""
+    Each run date is its own partition, appended only after the check, so a
+    repeated run adds nothing and nothing stored is ever rewritten."""
     stored = _stored(spark, path)
     latest = None
     if stored is not None:
         latest = stored.agg(F.max("run_date")).first()[0]
     if latest is None or as_of > latest:
         row = returning_snapshot_row(allocation, as_of)
-        row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date") \
-            .parquet(path)
+        row.write.mode("append").partitionBy("run_date").parquet(path)
     return spark.read.parquet(path).select("run_date", "last_month_customers", "returning_customers")
 
 

@@ -18,9 +18,13 @@ from tideline.settings import DEFAULTS, Settings
 from tideline.sources.readers import Sources
 
 
-def sales_fact_of(src: Sources, as_of: dt.date, settings: Settings = DEFAULTS) -> DataFrame:
-    """Grain: (order_id, sale_type)."""
-    phased = with_phases(order_history(allocate(newest_items(src.sale_docs)), settings), as_of, settings)
+def sales_fact_of(src: Sources, as_of: dt.date, settings: Settings = DEFAULTS,
+                  allocation: DataFrame | None = None) -> DataFrame:
+    """Grain: (order_id, sale_type).  ``allocation`` may be a stored copy of
+    the paid allocation; by default it is computed from the order documents."""
+    if allocation is None:
+        allocation = allocate(newest_items(src.sale_docs))
+    phased = with_phases(order_history(allocation, settings), as_of, settings)
     places = place_dimension_of(src.pickup_points, src.postcode_areas, as_of).select(
         "place_id", "department", "region", "zone", "delivery_type")
     status = subscriber_status_of(src.app_accounts, src.subscription_log).select(
