@@ -247,11 +247,27 @@ def payment_customer_kpis(spark: SparkSession, root: str, as_of: dt.date = DEFAU
 
 # --- intervals, cohorts and lifetime value ------------------------------------
 
+def previous_charge_dates(rows: DataFrame) -> DataFrame:
+    """The date of each charge's preceding charge of the same customer, in the
+    order (created, charge_id).
+
+    Computed on one row per (customer, day): a charge that is not the first of
+    its day follows a charge of the same day; the first one follows the
+    customer's previous charge day.  The window therefore runs over a
+    customer's distinct days, never over all of a very active customer's
+    charges, and the result is joined back on (customer, day)."""
+    order = F.struct("created", "charge_id")
+    days = rows.groupBy("customer", "charge_date").agg(F.min(order).alias("first"))
+    w = Window.partitionBy("customer").orderBy("charge_date")
+    days = days.withColumn("prev_day", F.lag("charge_date").over(w))
+    joined = rows.join(days, ["customer", "charge_date"])
+    return joined.withColumn("prev_date", F.when(order == F.col("first"), F.col("prev_day"))
+                             .otherwise(F.col("charge_date"))).drop("first", "prev_day")
+
+
 def charge_intervals_of(classified: DataFrame, app_accounts: DataFrame) -> DataFrame:
     """Each charge with the customer's previous charge date and the gap."""
-    rows = classified.where(F.col("customer").isNotNull())
-    w = Window.partitionBy("customer").orderBy("created", "charge_id")
-    rows = rows.withColumn("prev_date", F.lag("charge_date").over(w))
+    rows = previous_charge_dates(classified.where(F.col("customer").isNotNull()))
     out = rows.join(users_by_email(app_accounts), "receipt_email", "left")
     return out.select("charge_id", "customer", "charge_date", "amount_cents", "prev_date",
                       days_between(F.col("prev_date"), F.col("charge_date")).alias("gap_days"),

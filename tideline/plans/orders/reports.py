@@ -233,3 +233,20 @@ def regional_revenue(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     alloc = allocate(newest_items(src.sale_docs), paid_only=False)
     return regional_revenue_of(alloc, src.pickup_points, src.postcode_areas)
+
+
+def refund_reasons_monthly_of(refunds: DataFrame) -> DataFrame:
+    """Per refund month and reason: refunded item pairs, returned items, gross
+    and net item amounts, and how many pairs carry matching refund numbers.
+    Only pairs whose refund and item numbers agree are counted as money."""
+    rows = refunds.withColumn("month", F.trunc(F.col("refund_date"), "month"))
+    matched = F.coalesce(F.col("numbers_match"), F.lit(False))
+    return rows.groupBy("month", "reason").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count(F.when(matched, F.lit(1))).alias("matched_pairs"),
+        F.coalesce(F.sum(F.when(matched, F.col("returned_count"))), F.lit(0)).alias("returned_items"),
+        F.coalesce(F.sum(F.when(matched, F.col("item_cents"))), F.lit(0)).alias("item_cents"),
+        F.coalesce(F.sum(F.when(matched, F.col("item_net_cents"))), F.lit(0)).alias("item_net_cents"))
+
+
+def refund_reasons_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return refund_reasons_monthly_of(partial_refunds_of(Sources(spark, root).sale_docs))

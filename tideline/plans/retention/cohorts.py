@@ -18,6 +18,7 @@ from tideline.plans.orders.items import newest_items
 from tideline.plans.retention.history import dated_allocation
 from tideline.plans.orders.reports import sale_date
 from tideline.settings import DEFAULTS, Settings
+from tideline.sources.sinks import append_incremental, stored_max
 from tideline.sources.readers import Sources
 
 
@@ -143,28 +144,15 @@ def returning_snapshot_row(allocation: DataFrame, as_of: dt.date) -> DataFrame:
         .select(today.alias("run_date"), "last_month_customers", "returning_customers")
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def append_returning_snapshot(spark: SparkSession, allocation: DataFrame, as_of: dt.date, path: str) -> DataFrame:
     """Add the run's row to the snapshot table at ``path`` unless a run on or
     after ``as_of`` is already stored; returns the stored history.
 
-    Each run date is its own partition, appended only after the check, so a
+    The row is appended through ``append_incremental`` on the run date, so a
     repeated run adds nothing and nothing stored is ever rewritten."""
-    stored = _stored(spark, path)
-    latest = None
-    if stored is not None:
-        latest = stored.agg(F.max("run_date")).first()[0]
+    latest = stored_max(spark, path, "run_date")
     if latest is None or as_of > latest:
-        row = returning_snapshot_row(allocation, as_of)
-        row.write.mode("append").partitionBy("run_date").parquet(path)
+        append_incremental(returning_snapshot_row(allocation, as_of), path, "run_date", partition_by="run_date")
     return spark.read.parquet(path).select("run_date", "last_month_customers", "returning_customers")
 
 
