@@ -70,7 +70,11 @@ def publish_ledger(ledger: DataFrame, entries: DataFrame, target: str) -> dict[s
     """Replace the stored ledger and the dated entry listing under ``target``."""
     paths = {"ledger": f"{target}/daily_balance", "entries": f"{target}/balance_entries"}
     ledger.write.mode("overwrite").parquet(paths["ledger"])
-    entries.write.mode("overwrite").partitionBy("day").parquet(paths["entries"])
+    # The listing is partitioned by month (one folder per month, entries sorted
+    # by day inside), which keeps files large while months still prune.
+    listing = entries.withColumn("month", F.trunc(F.col("day"), "month"))
+    listing.repartition("month").sortWithinPartitions("day", "id").write.mode("overwrite") \
+        .partitionBy("month").parquet(paths["entries"])
     return paths
 
 

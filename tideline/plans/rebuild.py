@@ -18,6 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideline.plans.customers import profiles
 from tideline.plans.finance import charges, ledger
@@ -103,7 +104,8 @@ STEPS: tuple[Step, ...] = (
         c.table("charge_components_wide"), c.src.app_accounts, c.as_of)),
     Step("new_vs_returning", lambda c: charges.new_vs_returning_of(c.table("charge_components_wide"))),
     Step("daily_balance", lambda c: ledger.daily_balance_of(c.src.ledger_entries)),
-    Step("balance_entries", lambda c: ledger.dated_entries(c.src.ledger_entries), "day"),
+    Step("balance_entries", lambda c: ledger.dated_entries(c.src.ledger_entries)
+         .withColumn("month", F.trunc("day", "month")), "month"),
     # Web.
     Step("daily_visitors", lambda c: events.daily_visitors_of(c.table("web_events"))),
     Step("event_reach", lambda c: events.event_reach_of(c.table("web_events"))),
