@@ -66,14 +66,18 @@ def daily_balance_of(ledger_entries: DataFrame) -> DataFrame:
     return with_balance(daily_buckets(dated_entries(ledger_entries))).select("day", "currency", *BUCKETS, "balance")
 
 
-def publish_ledger(ledger: DataFrame, entries: DataFrame, target: str) -> dict[str, str]:
-    """Replace the stored ledger and the dated entry listing under ``target``."""
+def publish_ledger(ledger: DataFrame, entries: DataFrame, target: str, files_per_month: int = 2) -> dict[str, str]:
+    """Replace the stored ledger and the dated entry listing under ``target``.
+
+    The listing is spread over ``files_per_month`` writer tasks per month by a
+    hash of the entry id, so a month is never written by a single task."""
     paths = {"ledger": f"{target}/daily_balance", "entries": f"{target}/balance_entries"}
     ledger.write.mode("overwrite").parquet(paths["ledger"])
     # The listing is partitioned by month (one folder per month, entries sorted
     # by day inside), which keeps files large while months still prune.
     listing = entries.withColumn("month", F.trunc(F.col("day"), "month"))
-    listing.repartition("month").sortWithinPartitions("day", "id").write.mode("overwrite") \
+    salt = F.pmod(F.xxhash64("id"), F.lit(files_per_month))
+    listing.repartition("month", salt).sortWithinPartitions("day", "id").write.mode("overwrite") \
         .partitionBy("month").parquet(paths["entries"])
     return paths
 

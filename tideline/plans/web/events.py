@@ -53,10 +53,15 @@ def events(spark: SparkSession, root: str) -> DataFrame:
     return load_events(Sources(spark, root).web_events)
 
 
-def publish_events(events_df: DataFrame, target: str) -> str:
-    """Write the event table partitioned by day, replacing any earlier table."""
+def publish_events(events_df: DataFrame, target: str, files_per_day: int = 4) -> str:
+    """Write the event table partitioned by day, replacing any earlier table.
+
+    Rows are spread over ``files_per_day`` writer tasks per day by a hash of
+    the visitor and timestamp, so a busy day (or a robot visitor) is written
+    by several tasks and no file grows with the whole day."""
     path = f"{target}/web_events"
-    events_df.repartition("event_day").write.mode("overwrite").partitionBy("event_day").parquet(path)
+    salt = F.pmod(F.xxhash64("user_pseudo_id", "event_timestamp"), F.lit(files_per_day))
+    events_df.repartition("event_day", salt).write.mode("overwrite").partitionBy("event_day").parquet(path)
     return path
 
 
@@ -148,9 +153,11 @@ def interaction_funnel_of(ev: DataFrame) -> DataFrame:
     """Visitors per group for each key event name, checkout category and
     category/action pair; every group gets every measure (0 when none)."""
     measures = interaction_measures()
+    # NULL slots are dropped before the explode, so an event yields only the
+    # few measures it matches.
     tagged = ev.select(*GROUP, "user_pseudo_id",
-                       F.explode(F.array(*[F.when(c, F.lit(m)) for m, c in measures])).alias("measure")) \
-        .where(F.col("measure").isNotNull())
+                       F.explode(F.array_compact(F.array(*[F.when(c, F.lit(m)) for m, c in measures])))
+                       .alias("measure"))
     counts = tagged.distinct().groupBy(*GROUP, "measure").agg(F.count(F.lit(1)).alias("visitors"))
     grid = ev.select(*GROUP).distinct().select(*GROUP, F.explode(F.array(*[F.lit(m) for m, _ in measures]))
                                                .alias("measure"))

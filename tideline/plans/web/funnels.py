@@ -34,7 +34,7 @@ def step_of(steps: DataFrame) -> DataFrame:
     general = F.when((k != "") & (k.cast("int") >= 1),
                      F.struct(F.col("checkout_category").alias("funnel"), k.cast("int").alias("step")))
     zero = F.when(step0, F.struct(F.col("event_label").alias("funnel"), F.lit(0).alias("step")))
-    tagged = steps.select("*", F.explode(F.array(zero, general)).alias("fs")).where(F.col("fs").isNotNull())
+    tagged = steps.select("*", F.explode(F.array_compact(F.array(zero, general))).alias("fs"))
     return tagged.where(F.array_contains(listed_steps(), F.col("fs"))) \
         .select("*", F.col("fs.funnel").alias("funnel"), F.col("fs.step").alias("step")).drop("fs")
 

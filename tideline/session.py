@@ -19,14 +19,35 @@ REQUIRED_CONF = {
 }
 
 
+# Suggested settings for a large cluster reading tens of terabytes: large
+# input splits and shuffle partitions sized by adaptive execution (about 256 MB
+# each after coalescing), many initial shuffle partitions so that no task
+# spills heavily, skewed partitions split above 1 GB, and a bound on the size
+# of the plans broadcast by the planner.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tideline",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs rely on;
+    ``cluster`` adds ``CLUSTER_CONF``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(REQUIRED_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     conf["spark.ui.enabled"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
