@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.dates import utc_date, week_monday, week_number_sunday
-from tideline.functions.text import comma_part, text_before
+from tideline.functions.text import text_before
 from tideline.operators.joins import lookup
 from tideline.operators.versions import keep_latest, pick_one
 from tideline.plans.orders.allocation import allocate

@@ -3,15 +3,12 @@ average order values per point, home delivery excluded."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.plans.customers.subscriptions import newest_versions
 from tideline.plans.orders.allocation import allocate
 from tideline.plans.orders.items import newest_items
-from tideline.settings import DEFAULTS
 from tideline.sources.readers import Sources
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tideline.functions.numbers import round_half_up
 from tideline.operators.joins import lookup
 from tideline.plans.orders.items import newest_items
-from tideline.plans.orders.reports import product_sales_of
 from tideline.sources.readers import Sources
 
 # Score dimension -> marker contained in the lookup's type column.
