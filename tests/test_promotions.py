@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from tideline.plans import reference_sql
 from tideline.plans.finance import promotions, reconciliation
 from tideline.plans.finance.charges import charge_components
 from tideline.plans.orders.allocation import revenue_allocation
@@ -37,3 +38,15 @@ def test_place_performance_excludes_home_delivery(spark, root):
     perf = performance.place_performance(spark, root)
     assert perf.where(F.col("name").contains("Livraison")).count() == 0
     assert perf.select("place_id").distinct().count() == perf.count()
+
+
+def test_coupon_effectiveness_matches_reference_sql(spark, root, duck):
+    from tests.compare import assert_same_rows
+    assert_same_rows(promotions.coupon_effectiveness(spark, root),
+                     duck.sql(reference_sql("finance", "coupon_effectiveness")))
+
+
+def test_coupon_effectiveness_on_odd_rows(spark, odd_root, odd_duck):
+    from tests.compare import assert_same_rows
+    assert_same_rows(promotions.coupon_effectiveness(spark, odd_root),
+                     odd_duck.sql(reference_sql("finance", "coupon_effectiveness")))

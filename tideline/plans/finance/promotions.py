@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.dates import utc_date
-from tideline.operators.versions import keep_latest
+from tideline.operators.versions import keep_latest, pick_one
 from tideline.sources.readers import Sources
 
 
@@ -69,3 +69,41 @@ def active_discounts_of(sale_docs: DataFrame) -> DataFrame:
 
 def active_discounts(spark: SparkSession, root: str) -> DataFrame:
     return active_discounts_of(Sources(spark, root).sale_docs)
+
+
+def coupon_effectiveness_of(sale_docs: DataFrame, repeat_days: int = 90) -> DataFrame:
+    """Per coupon code, over the newest version of each paid (or status-less)
+    order: orders, customers and discount given; customers acquired (their
+    first order used the code) and how many of them ordered again within
+    ``repeat_days`` after that first order."""
+    docs = sale_docs.select(F.col("_id").alias("order_id"), "updatedat", "createdat",
+                            F.col("user._id").alias("user_id"), F.col("payment.status").alias("status"),
+                            F.col("payment.coupon.code").alias("coupon_code"),
+                            F.col("payment.coupon.discountprice.ttc").alias("discount_cents"))
+    newest = pick_one(docs, ["order_id"], [("updatedat", "max"), ("createdat", "max"), ("coupon_code", "max"),
+                                           ("discount_cents", "max"), ("user_id", "max"), ("status", "max")])
+    orders = newest.where(F.col("status").isNull() | (F.col("status") == "paid"))
+    users = orders.where(F.col("user_id").isNotNull())
+    first = pick_one(users.select("user_id", "order_id", "createdat", "coupon_code"), ["user_id"],
+                     [("createdat", "min"), ("order_id", "min")])
+    first = first.select("user_id", F.col("order_id").alias("first_order"), F.col("createdat").alias("first_at"),
+                         F.col("coupon_code").alias("first_code")).where(F.col("first_code").isNotNull())
+    later = users.join(first, "user_id").where(
+        (F.col("order_id") != F.col("first_order")) & (F.col("createdat") >= F.col("first_at"))
+        & (F.col("createdat") <= F.col("first_at") + F.expr(f"INTERVAL {int(repeat_days)} DAYS")))
+    repeaters = later.select("user_id").distinct().withColumn("repeat", F.lit(1))
+    acquired = first.join(repeaters, "user_id", "left").groupBy(F.col("first_code").alias("coupon_code")).agg(
+        F.count(F.lit(1)).alias("acquired_customers"),
+        F.count(F.col("repeat")).alias("repeat_customers"))
+    used = orders.where(F.col("coupon_code").isNotNull()).groupBy("coupon_code").agg(
+        F.count(F.lit(1)).alias("orders"), F.countDistinct("user_id").alias("customers"),
+        F.coalesce(F.sum("discount_cents"), F.lit(0)).alias("discount_cents"))
+    out = used.join(acquired, "coupon_code", "left")
+    return out.select("coupon_code", "orders", "customers", "discount_cents",
+                      F.coalesce("acquired_customers", F.lit(0)).alias("acquired_customers"),
+                      F.coalesce("repeat_customers", F.lit(0)).alias("repeat_customers"),
+                      F.try_divide(F.col("repeat_customers"), F.col("acquired_customers")).alias("repeat_rate"))
+
+
+def coupon_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    return coupon_effectiveness_of(Sources(spark, root).sale_docs)
