@@ -50,3 +50,14 @@ def test_coupon_effectiveness_on_odd_rows(spark, odd_root, odd_duck):
     from tests.compare import assert_same_rows
     assert_same_rows(promotions.coupon_effectiveness(spark, odd_root),
                      odd_duck.sql(reference_sql("finance", "coupon_effectiveness")))
+
+
+def test_place_performance_matches_reference_sql(spark, root, duck):
+    from tests.compare import assert_same_rows
+    assert_same_rows(performance.place_performance(spark, root), duck.sql(reference_sql("places", "place_performance")))
+
+
+def test_place_performance_on_odd_rows(spark, odd_root, odd_duck):
+    from tests.compare import assert_same_rows
+    assert_same_rows(performance.place_performance(spark, odd_root),
+                     odd_duck.sql(reference_sql("places", "place_performance")))

@@ -61,3 +61,12 @@ def test_step_two_without_step_one(spark):
     got = {(r.funnel, r.step): r.visitors for r in funnels.step_funnels_of(df).collect()}
     assert got[("shopFunnel", 1)] == 0 and got[("shopFunnel", 2)] == 1
     assert len(got) == sum(len(s) for s in funnels.FUNNELS.values())
+
+
+def test_acquisition_channels_match_reference_sql(spark, root, duck):
+    assert_same_rows(events.acquisition_channels(spark, root), duck.sql(reference_sql("web", "acquisition_channels")))
+
+
+def test_acquisition_channels_on_odd_rows(spark, odd_root, odd_duck):
+    assert_same_rows(events.acquisition_channels(spark, odd_root),
+                     odd_duck.sql(reference_sql("web", "acquisition_channels")))
