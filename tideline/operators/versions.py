@@ -71,21 +71,35 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str | Col
     return out.select(*keys, *[F.col("__row")[c].alias(c) for c in payload])
 
 
+def _same(a: Column, b: Column, null_safe: bool) -> Column:
+    """Equality written as two comparisons, so the planner keeps it as a
+    post-join condition instead of a join key."""
+    both = (a >= b) & (a <= b)
+    return ((a.isNull() & b.isNull()) | both) if null_safe else both
+
+
 def keep_latest(df: DataFrame, keys: Sequence[str], version: str | Column,
-                null_safe: bool = True) -> DataFrame:
+                null_safe: bool = True, join_on: Sequence[str] | None = None) -> DataFrame:
     """Rows whose version equals the greatest version of their key (ties kept).
 
-    With ``null_safe=False`` the caller guarantees non-NULL keys; the plain
-    equality join then leaves the result hash-partitioned on the keys, which
-    later aggregations on the same keys reuse without another shuffle."""
+    Only the ``join_on`` keys (default: all keys) are join keys; the other keys
+    and the version are compared after the join.  The result is then
+    hash-partitioned on ``join_on`` alone, which later aggregations and windows
+    on any superset of those keys reuse without another shuffle.  With
+    ``null_safe=False`` the caller guarantees non-NULL keys."""
+    join_on = list(join_on or keys)
     vcol = _as_col(version)
     tagged = df.withColumn("__v", vcol)
     latest = tagged.groupBy(*keys).agg(F.max("__v").alias("__max"))
-    if null_safe:
-        cond = [tagged[k].eqNullSafe(latest[k]) for k in keys]
-    else:
-        cond = [tagged[k] == latest[k] for k in keys]
-    cond.append(tagged["__v"] == latest["__max"])
+    latest = latest.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__max")
+    cond = []
+    for k in keys:
+        a, b = tagged[k], latest[f"__k_{k}"]
+        if k in join_on:
+            cond.append(a.eqNullSafe(b) if null_safe else a == b)
+        else:
+            cond.append(_same(a, b, null_safe))
+    cond.append(tagged["__v"] >= latest["__max"])
     return tagged.join(latest, on=cond, how="left_semi").drop("__v")
 
 

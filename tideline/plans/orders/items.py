@@ -91,9 +91,10 @@ def newest_items(sale_docs: DataFrame) -> DataFrame:
     version removed still comes from the older version.  Exact repeated
     documents count once.  Grain: (order_id, updatedat, line_pos, item_pos)."""
     items = explode_items(sale_docs).withColumn("type_key", F.coalesce("sale_type", F.lit(_NO_TYPE)))
-    latest = keep_latest(items, ["order_id", "type_key"], "updatedat", null_safe=False)
-    # The semi join leaves rows partitioned by (order_id, type_key); the
-    # de-duplication below and per-(order, type) aggregates reuse that layout.
+    # Joined on the order id alone: the rows come out hash-partitioned by
+    # order, and the de-duplication below, the per-(order, type) aggregates
+    # and the per-order windows of the allocation reuse that layout.
+    latest = keep_latest(items, ["order_id", "type_key"], "updatedat", null_safe=False, join_on=["order_id"])
     return latest.dropDuplicates().drop("type_key")
 
 
