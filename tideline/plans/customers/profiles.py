@@ -175,7 +175,8 @@ def customer_segments_of(profiles: DataFrame, places: DataFrame, settings: Setti
         .when(F.col("place_id").isNotNull(), F.lit("pickup")).alias("delivery_mode"))
 
 
-def _place_facts(src: Sources, as_of: dt.date) -> DataFrame:
+def place_facts(src: Sources, as_of: dt.date) -> DataFrame:
+    """Per pickup point: service day, region and delivery type."""
     directory = place_directory_of(src.pickup_points).select("place_id", "service_day")
     dimension = place_dimension_of(src.pickup_points, src.postcode_areas, as_of).select(
         "place_id", "region", "delivery_type")
@@ -184,7 +185,7 @@ def _place_facts(src: Sources, as_of: dt.date) -> DataFrame:
 
 def customer_segments(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     src = Sources(spark, root)
-    return customer_segments_of(customer_360_of(src, as_of), _place_facts(src, as_of))
+    return customer_segments_of(customer_360_of(src, as_of), place_facts(src, as_of))
 
 
 # French calendar names used in support-desk labels.
@@ -225,7 +226,7 @@ def helpdesk_profiles_of(profiles: DataFrame, segments: DataFrame, settings: Set
 def helpdesk_profiles(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     src = Sources(spark, root)
     profiles = customer_360_of(src, as_of)
-    return helpdesk_profiles_of(profiles, customer_segments_of(profiles, _place_facts(src, as_of)))
+    return helpdesk_profiles_of(profiles, customer_segments_of(profiles, place_facts(src, as_of)))
 
 
 def refresh_customer_profiles(spark: SparkSession, src: Sources, as_of: dt.date, target: str) -> dict[str, str]:
@@ -235,7 +236,7 @@ def refresh_customer_profiles(spark: SparkSession, src: Sources, as_of: dt.date,
              "helpdesk": f"{target}/helpdesk_profiles"}
     customer_360_of(src, as_of).write.mode("overwrite").parquet(paths["profiles"])
     stored = spark.read.parquet(paths["profiles"])
-    segments = customer_segments_of(stored, _place_facts(src, as_of))
+    segments = customer_segments_of(stored, place_facts(src, as_of))
     segments.write.mode("overwrite").parquet(paths["segments"])
     helpdesk_profiles_of(stored, spark.read.parquet(paths["segments"])).write.mode("overwrite") \
         .parquet(paths["helpdesk"])

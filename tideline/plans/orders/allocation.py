@@ -19,9 +19,6 @@ from tideline.plans.orders.items import newest_items
 from tideline.sources.readers import read_source
 from tideline.functions.dates import utc_date
 
-PAID = ("paid",)
-
-
 def allocate(items: DataFrame, paid_only: bool = True) -> DataFrame:
     """Allocated amount per (order, sale type).
 

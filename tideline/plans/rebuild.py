@@ -116,7 +116,7 @@ STEPS: tuple[Step, ...] = (
     # Customers and marketing.
     Step("customer_360", lambda c: profiles.customer_360_of(c.src, c.as_of)),
     Step("customer_segments", lambda c: profiles.customer_segments_of(
-        c.table("customer_360"), profiles._place_facts(c.src, c.as_of))),
+        c.table("customer_360"), profiles.place_facts(c.src, c.as_of))),
     Step("helpdesk_profiles", lambda c: profiles.helpdesk_profiles_of(c.table("customer_360"),
                                                                        c.table("customer_segments"))),
     Step("returning_snapshot", _snapshot_history),
