@@ -8,6 +8,7 @@ quarantine table per source.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,16 +70,20 @@ def audit_table(df: DataFrame, name: str, key: str) -> DataFrame:
 
 
 def raw_source_audit_of(spark: SparkSession, root: str, quarantine: str | None = None,
-                        tables: tuple[str, ...] = SOURCES) -> DataFrame:
-    results = []
+                        tables: tuple[str, ...] = SOURCES, parallel_writes: int = 4) -> DataFrame:
+    """Audit rows of the given tables; every schema is checked before any
+    table is read.  Rows with a NULL key are written to ``<quarantine>/<table>``
+    (the NULL filter reaches the Parquet reader, so row groups without NULL
+    keys are skipped); the writes run as concurrent Spark jobs."""
     for name in tables:
         check_schema(spark, root, name)
-        df = read_source(spark, root, name)
-        key = KEYS[name]
-        if quarantine:
-            df.where(F.col(key).isNull()).write.mode("overwrite").parquet(f"{quarantine}/{name}")
-        results.append(audit_table(df, name, key))
-    return reduce(DataFrame.unionByName, results)
+    frames = {name: read_source(spark, root, name) for name in tables}
+    if quarantine:
+        def write(name: str) -> None:
+            frames[name].where(F.col(KEYS[name]).isNull()).write.mode("overwrite").parquet(f"{quarantine}/{name}")
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            list(pool.map(write, tables))
+    return reduce(DataFrame.unionByName, [audit_table(frames[n], n, KEYS[n]) for n in tables])
 
 
 def raw_source_audit(spark: SparkSession, root: str) -> DataFrame:
