@@ -87,4 +87,7 @@ def raw_source_audit_of(spark: SparkSession, root: str, quarantine: str | None =
 
 
 def raw_source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows of the given tables; every schema is checked before any table is read. Rows with a NULL key
+    are written to ``<quarantine>/<table>`` (the NULL filter reaches the Parquet reader, so row groups without
+    NULL keys are skipped); the writes run as concurrent Spark jobs."""
     return raw_source_audit_of(spark, root, quarantine=run_dir(spark, "quarantine"))

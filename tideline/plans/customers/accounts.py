@@ -32,6 +32,8 @@ def user_directory_of(app_accounts: DataFrame, settings: Settings = DEFAULTS) ->
 
 
 def user_directory(spark: SparkSession, root: str) -> DataFrame:
+    """One row per user and referred user (NULL when none), with creation date and the phone split into
+    landline and mobile in international form."""
     return user_directory_of(Sources(spark, root).app_accounts)
 
 
@@ -49,6 +51,8 @@ def display_names_of(app_accounts: DataFrame) -> DataFrame:
 
 
 def display_names(spark: SparkSession, root: str) -> DataFrame:
+    """The three display forms of a user's name: 'LAST First', 'First Last' and 'First L'. A missing part makes
+    the form NULL."""
     return display_names_of(Sources(spark, root).app_accounts)
 
 
@@ -100,4 +104,6 @@ def referral_tree_size_of(spark: SparkSession, app_accounts: DataFrame) -> DataF
 
 
 def referral_tree_size(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: direct referrals, all descendants at any depth (the user itself excluded, even inside a cycle)
+    and the depth of the tree."""
     return referral_tree_size_of(spark, Sources(spark, root).app_accounts)

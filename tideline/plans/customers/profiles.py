@@ -109,6 +109,8 @@ def customer_360_of(src: Sources, as_of: dt.date, settings: Settings = DEFAULTS)
 
 
 def customer_360(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """One row per app user: identity, referrals, primary subscription, coupons, orders and revenue, recency,
+    tenure, churn, scores and payments."""
     return customer_360_of(Sources(spark, root), as_of)
 
 
@@ -184,6 +186,8 @@ def place_facts(src: Sources, as_of: dt.date) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Phase, CRM stage, preparation day and date, choice date and home or pickup delivery per user. ``places``
+    holds place_id, service_day, region and delivery_type."""
     src = Sources(spark, root)
     return customer_segments_of(customer_360_of(src, as_of), place_facts(src, as_of))
 
@@ -224,6 +228,7 @@ def helpdesk_profiles_of(profiles: DataFrame, segments: DataFrame, settings: Set
 
 
 def helpdesk_profiles(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Support-desk view: zero defaults, boolean flags, short staff names and French date labels."""
     src = Sources(spark, root)
     profiles = customer_360_of(src, as_of)
     return helpdesk_profiles_of(profiles, customer_segments_of(profiles, place_facts(src, as_of)))

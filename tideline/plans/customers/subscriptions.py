@@ -43,6 +43,7 @@ def subscription_versions_of(subscription_log: DataFrame, as_of: dt.date) -> Dat
 
 
 def subscription_versions(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Every subscription version with status and age at ``as_of``."""
     return subscription_versions_of(Sources(spark, root).subscription_log, as_of)
 
 
@@ -58,6 +59,7 @@ def current_subscriptions_of(subscription_log: DataFrame, settings: Settings = D
 
 
 def current_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Newest version of each subscription, next shipping and delivery as local dates."""
     return current_subscriptions_of(Sources(spark, root).subscription_log)
 
 
@@ -79,6 +81,8 @@ def subscriber_status_of(app_accounts: DataFrame, subscription_log: DataFrame) -
 
 
 def subscriber_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each user labelled subscriber, former or lead from their highest-sequence subscription rows of any
+    formula."""
     src = Sources(spark, root)
     return subscriber_status_of(src.app_accounts, src.subscription_log)
 
@@ -95,6 +99,8 @@ def latest_subscription_flags_of(subscription_log: DataFrame) -> DataFrame:
 
 
 def latest_subscription_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's distinct formulas and start dates on the last day a version of theirs was received, with an
+    active flag."""
     return latest_subscription_flags_of(Sources(spark, root).subscription_log)
 
 
@@ -109,6 +115,7 @@ def cancellations_of(subscription_log: DataFrame, settings: Settings = DEFAULTS)
 
 
 def cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """Every version that records a cancellation, with an admin link."""
     return cancellations_of(Sources(spark, root).subscription_log)
 
 
@@ -139,4 +146,7 @@ def primary_subscription_of(subscription_log: DataFrame, as_of: dt.date,
 
 
 def primary_subscription(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Per user: the primary box subscription (newest active one, else newest cancelled one), the number of
+    active ones, the first start and the next preparation and delivery dates over subscriptions of every
+    formula."""
     return primary_subscription_of(Sources(spark, root).subscription_log, as_of)

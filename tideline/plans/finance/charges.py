@@ -92,6 +92,8 @@ CLASSIFICATION_COLUMNS = ["charge_id", "charge_date", "customer", "receipt_email
 
 
 def charge_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Each succeeded charge classified as box, box with add-on, coupon, referral, shop or other, with
+    subscription price and add-on and shop amounts."""
     src = Sources(spark, root)
     return classify_charges(src.charges, src.invoice_lines, src.subscription_log).select(*CLASSIFICATION_COLUMNS)
 
@@ -168,6 +170,8 @@ def period_payments_of(components: DataFrame, start: dt.date, end: dt.date) -> D
 
 def period_payments(spark: SparkSession, root: str, start: dt.date = DEFAULT_PERIOD[0],
                     end: dt.date = DEFAULT_PERIOD[1]) -> DataFrame:
+    """Payments by type and refunds per customer, subscription and e-mail within an inclusive date range;
+    absent types are 0."""
     return period_payments_of(components_from(Sources(spark, root)), start, end)
 
 
@@ -181,6 +185,7 @@ def place_payments_of(components: DataFrame, pickup_points: DataFrame) -> DataFr
 
 
 def place_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Amount charged (euros) and distinct paying customers per pickup point."""
     src = Sources(spark, root)
     return place_payments_of(components_from(src), src.pickup_points)
 
@@ -197,6 +202,7 @@ def new_vs_returning_of(components: DataFrame) -> DataFrame:
 
 
 def new_vs_returning(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, amounts and customers of a customer's first charge day ('new') and of later days ('returning')."""
     return new_vs_returning_of(components_from(Sources(spark, root)))
 
 
@@ -209,6 +215,7 @@ def coupon_refund_daily_of(live_items: DataFrame, components: DataFrame) -> Data
 
 
 def coupon_refund_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day with coupons: absolute coupon total and that day's charge refunds."""
     src = Sources(spark, root)
     return coupon_refund_daily_of(live_invoice_items_of(src.invoice_lines), components_from(src))
 
@@ -241,6 +248,8 @@ def payment_customer_kpis_of(components: DataFrame, app_accounts: DataFrame, as_
 
 
 def payment_customer_kpis(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Spend by type, refunds, first and last payment, recency, tenure and churn per payment customer, e-mail
+    and pickup point."""
     src = Sources(spark, root)
     return payment_customer_kpis_of(components_from(src), src.app_accounts, as_of)
 
@@ -276,6 +285,7 @@ def charge_intervals_of(classified: DataFrame, app_accounts: DataFrame) -> DataF
 
 
 def charge_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each charge with the customer's previous charge date and the gap."""
     src = Sources(spark, root)
     return charge_intervals_of(classify_charges(src.charges, src.invoice_lines, src.subscription_log),
                                src.app_accounts)
@@ -302,6 +312,8 @@ def payment_ltv_of(intervals: DataFrame) -> DataFrame:
 
 
 def payment_ltv(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: paying customers, customers charged again within a month, revenue per customer, same-month
+    retention, lifetime and value."""
     src = Sources(spark, root)
     return payment_ltv_of(charge_intervals_of(classify_charges(src.charges, src.invoice_lines,
                                                                src.subscription_log), src.app_accounts))
@@ -323,6 +335,7 @@ def cohort_retention(df: DataFrame, entity: str, date: str) -> DataFrame:
 
 
 def charge_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct paying customers per first-charge month and calendar months since, with cohort size and ratio."""
     src = Sources(spark, root)
     return cohort_retention(classify_charges(src.charges, src.invoice_lines, src.subscription_log),
                             "customer", "charge_date")
@@ -346,5 +359,7 @@ def spend_across_cutover_of(charges: DataFrame, items: DataFrame, cutover: dt.da
 
 
 def spend_across_cutover(spark: SparkSession, root: str, cutover: dt.datetime = DEFAULTS.cutover) -> DataFrame:
+    """Spend per e-mail text: provider charges (latest extraction, any status) created up to the cutover, plus
+    item costs of orders created after it."""
     src = Sources(spark, root)
     return spend_across_cutover_of(src.charges, newest_items(src.sale_docs), cutover)

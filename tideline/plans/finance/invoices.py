@@ -26,6 +26,7 @@ def live_invoice_items_of(invoice_lines: DataFrame) -> DataFrame:
 
 
 def live_invoice_items(spark: SparkSession, root: str) -> DataFrame:
+    """Live-mode invoice rows, dated, with re-extractions collapsed."""
     return live_invoice_items_of(Sources(spark, root).invoice_lines)
 
 
@@ -43,6 +44,7 @@ def daily_coupons_of(live_items: DataFrame) -> DataFrame:
 
 
 def daily_coupons(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: coupon customers (counted once per coupon description) and the coupon amount."""
     return daily_coupons_of(live_invoice_items_of(Sources(spark, root).invoice_lines))
 
 
@@ -76,6 +78,7 @@ def customer_coupons_of(live_items: DataFrame, settings: Settings = DEFAULTS) ->
 
 
 def customer_coupons(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment customer: first coupon source, distinct coupon descriptions, coupon amount and latest code."""
     return customer_coupons_of(live_invoice_items_of(Sources(spark, root).invoice_lines))
 
 
@@ -92,6 +95,7 @@ def coupon_sales_of(allocation: DataFrame, live_items: DataFrame, settings: Sett
 
 
 def coupon_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Allocated sales matched to coupon items of the same payment customer and day."""
     src = Sources(spark, root)
     return coupon_sales_of(allocate(newest_items(src.sale_docs)), live_invoice_items_of(src.invoice_lines))
 
@@ -111,5 +115,6 @@ def charge_promotions_of(charges: DataFrame, live_items: DataFrame) -> DataFrame
 
 
 def charge_promotions(spark: SparkSession, root: str) -> DataFrame:
+    """Succeeded charge rows (every extraction) with their invoice's items other than add-ons ("P'tit plus")."""
     src = Sources(spark, root)
     return charge_promotions_of(src.charges, live_invoice_items_of(src.invoice_lines))

@@ -35,6 +35,7 @@ def latest_coupon_usage_of(sale_docs: DataFrame) -> DataFrame:
 
 
 def latest_coupon_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's coupon usages on the last day one of them was updated."""
     return latest_coupon_usage_of(Sources(spark, root).sale_docs)
 
 
@@ -50,6 +51,8 @@ def gift_card_balances_of(sale_docs: DataFrame) -> DataFrame:
 
 
 def gift_card_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Each gift card's distinct rows on its last update day, with face value and amount paid (cents and
+    euros)."""
     return gift_card_balances_of(Sources(spark, root).sale_docs)
 
 
@@ -68,6 +71,8 @@ def active_discounts_of(sale_docs: DataFrame) -> DataFrame:
 
 
 def active_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct payment customers holding a coupon on the newest version of a paid (or status-less) order, with
+    its percentage or amount off."""
     return active_discounts_of(Sources(spark, root).sale_docs)
 
 
@@ -106,4 +111,7 @@ def coupon_effectiveness_of(sale_docs: DataFrame, repeat_days: int = 90) -> Data
 
 
 def coupon_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    """Per coupon code, over the newest version of each paid (or status-less) order: orders, customers and
+    discount given; customers acquired (their first order used the code) and how many of them ordered again
+    within ``repeat_days`` after that first order."""
     return coupon_effectiveness_of(Sources(spark, root).sale_docs)

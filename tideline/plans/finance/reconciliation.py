@@ -55,6 +55,8 @@ def reconcile(components: DataFrame, allocation: DataFrame, coupons: DataFrame,
 
 
 def revenue_reconciliation(spark: SparkSession, root: str, cutover: dt.datetime = DEFAULTS.cutover) -> DataFrame:
+    """Provider amounts before and after the cutover reconciled with app order revenue per customer, place and
+    sale type."""
     src = Sources(spark, root)
     coupons = coupon_items(live_invoice_items_of(src.invoice_lines))
     return reconcile(components_from(src), allocate(newest_items(src.sale_docs)), coupons, cutover)

@@ -40,6 +40,7 @@ def product_sales_of(items: DataFrame) -> DataFrame:
 
 
 def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sold items of paid or status-less orders with delivery city."""
     return product_sales_of(newest_items(Sources(spark, root).sale_docs))
 
 
@@ -58,6 +59,8 @@ def sales_by_product_place_of(items: DataFrame) -> DataFrame:
 
 
 def sales_by_product_place(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (order, line, product) for all statuses; when kept versions disagree, the newest version's
+    values win."""
     return sales_by_product_place_of(newest_items(Sources(spark, root).sale_docs))
 
 
@@ -75,6 +78,8 @@ def baskets_by_place_of(items: DataFrame) -> DataFrame:
 
 
 def baskets_by_place(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order line with pickup point, unit price and the basket type of box lines (the name before
+    its first comma)."""
     return baskets_by_place_of(newest_items(Sources(spark, root).sale_docs))
 
 
@@ -99,6 +104,8 @@ def partial_refunds_of(sale_docs: DataFrame) -> DataFrame:
 
 
 def partial_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment refund paired with each refunded item of the same order version, with a flag telling
+    whether their refund numbers agree."""
     return partial_refunds_of(Sources(spark, root).sale_docs)
 
 
@@ -121,6 +128,8 @@ def box_choice_counts_of(sale_docs: DataFrame) -> DataFrame:
 
 
 def box_choice_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Box orders per shipping time: total, customer-chosen and the rest, from the newest version of each
+    order."""
     return box_choice_counts_of(Sources(spark, root).sale_docs)
 
 
@@ -138,6 +147,7 @@ def order_coupon_usage_of(sale_docs: DataFrame) -> DataFrame:
 
 
 def order_coupon_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Every order version with its coupon fields and a with/without label."""
     return order_coupon_usage_of(Sources(spark, root).sale_docs)
 
 
@@ -158,6 +168,8 @@ def daily_order_value_of(items: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 
 def daily_order_value(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, revenue and average order value per sale day, by sale type and in total ('all'), from line unit
+    prices (line count ignored)."""
     return daily_order_value_of(newest_items(Sources(spark, root).sale_docs))
 
 
@@ -174,6 +186,7 @@ def repeat_purchase_of(allocation: DataFrame) -> DataFrame:
 
 
 def repeat_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Box and shop orders per user, labelled single order, shop customer or repeat."""
     return repeat_purchase_of(allocate(newest_items(Sources(spark, root).sale_docs)))
 
 
@@ -201,6 +214,8 @@ def daily_revenue_of(allocation: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, customers, revenue net of VAT and cost of goods per sale date and sale type, in euros. Cost of
+    goods = (100 - margin) % of the net revenue."""
     return daily_revenue_of(allocate(newest_items(Sources(spark, root).sale_docs), paid_only=False))
 
 
@@ -230,6 +245,8 @@ def regional_revenue_of(allocation: DataFrame, pickup_points: DataFrame, postcod
 
 
 def regional_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, customers and net revenue per sale date and the pickup point's department, region and zone. An
+    order without box or add-on is a shop order."""
     src = Sources(spark, root)
     alloc = allocate(newest_items(src.sale_docs), paid_only=False)
     return regional_revenue_of(alloc, src.pickup_points, src.postcode_areas)
@@ -249,4 +266,7 @@ def refund_reasons_monthly_of(refunds: DataFrame) -> DataFrame:
 
 
 def refund_reasons_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per refund month and reason: refunded item pairs, returned items, gross and net item amounts, and how
+    many pairs carry matching refund numbers. Only pairs whose refund and item numbers agree are counted as
+    money."""
     return refund_reasons_monthly_of(partial_refunds_of(Sources(spark, root).sale_docs))

@@ -45,6 +45,8 @@ def place_performance_of(pickup_points: DataFrame, allocation: DataFrame, subscr
 
 
 def place_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Every pickup point but home delivery with subscribers, revenue by type, order counts and average order
+    values."""
     src = Sources(spark, root)
     return place_performance_of(src.pickup_points, allocate(newest_items(src.sale_docs)), src.subscription_log,
                                 src.sale_docs)

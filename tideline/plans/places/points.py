@@ -51,6 +51,8 @@ def place_directory_of(pickup_points: DataFrame) -> DataFrame:
 
 
 def place_directory(spark: SparkSession, root: str) -> DataFrame:
+    """One row per pickup point: flattened shipping and closing, first opening day, blanks as NULL, postcode
+    and service day."""
     return place_directory_of(Sources(spark, root).pickup_points)
 
 
@@ -75,6 +77,8 @@ def place_dimension_of(pickup_points: DataFrame, postcode_areas: DataFrame, as_o
 
 
 def place_dimension(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """One row per point with department, region, zone, geocode, age, phone and whether it is the home-delivery
+    pseudo point."""
     src = Sources(spark, root)
     return place_dimension_of(src.pickup_points, src.postcode_areas, as_of)
 
@@ -87,4 +91,5 @@ def crm_places_of(pickup_points: DataFrame) -> DataFrame:
 
 
 def crm_places(spark: SparkSession, root: str) -> DataFrame:
+    """The most recently created point per e-mail text (NULL e-mails form one group)."""
     return crm_places_of(Sources(spark, root).pickup_points)

@@ -108,6 +108,8 @@ def churn_risk_scores_of(allocation: DataFrame, subscribers: DataFrame, as_of: d
 
 
 def churn_risk_scores(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Each customer's probability of passing 90 days without an order, from a model trained on past monthly
+    snapshots."""
     src = Sources(spark, root)
     allocation = dated_allocation(allocate(newest_items(src.sale_docs)))
     status = subscriber_status_of(src.app_accounts, src.subscription_log).select(

@@ -53,6 +53,8 @@ def cohort_sales_of(allocation: DataFrame, app_accounts: DataFrame, coupons: Dat
 
 
 def cohort_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale with its gaps from the user's first sale and first box, the sign-up date and the coupon source
+    of the paying customer."""
     src = Sources(spark, root)
     coupons = customer_coupons_of(live_invoice_items_of(src.invoice_lines))
     return cohort_sales_of(_allocation(src), src.app_accounts, coupons)
@@ -83,6 +85,8 @@ def monthly_retention_ltv_of(allocation: DataFrame) -> DataFrame:
 
 
 def monthly_retention_ltv(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: active, new and returning paying customers, orders, frequency, revenue, retention (against
+    the previous month present), lifetime and customer value."""
     return monthly_retention_ltv_of(_allocation(Sources(spark, root)))
 
 
@@ -107,6 +111,7 @@ def daily_acquisition_of(allocation: DataFrame) -> DataFrame:
 
 
 def daily_acquisition(spark: SparkSession, root: str) -> DataFrame:
+    """Per first-box day: new subscribers in total and by cadence, and new shop buyers."""
     return daily_acquisition_of(_allocation(Sources(spark, root)))
 
 
@@ -123,6 +128,8 @@ def daily_subscriber_mix_of(items: DataFrame, settings: Settings = DEFAULTS) ->
 
 
 def daily_subscriber_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per sale date, distinct new and returning users among orders carrying an app subscription; a user is new
+    on their first such date."""
     return daily_subscriber_mix_of(newest_items(Sources(spark, root).sale_docs))
 
 
@@ -158,6 +165,8 @@ def append_returning_snapshot(spark: SparkSession, allocation: DataFrame, as_of:
 
 def returning_snapshot_append(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of,
                               path: str | None = None) -> DataFrame:
+    """Append this run's row (last month's box customers and how many are back this month) to the snapshot
+    history and return it."""
     from tideline.session import run_dir
     target = path or run_dir(spark, "returning_snapshot")
     return append_returning_snapshot(spark, _allocation(Sources(spark, root)), as_of, target)

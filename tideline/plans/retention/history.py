@@ -79,6 +79,7 @@ def order_history(allocation: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 
 def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per allocated sale row, the user's earlier purchase dates and running totals through the sale date."""
     hist = order_history(allocate(newest_items(Sources(spark, root).sale_docs)))
     return hist.select("order_id", "sale_type", "user_id", "sale_date", *HISTORY_COLUMNS)
 

@@ -68,6 +68,8 @@ def basket_scores_of(items: DataFrame, quality_scores: DataFrame) -> DataFrame:
 
 
 def basket_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per order and sale type, weighted product, method and preparation scores (1 decimal) and their sum.
+    Unscored items still add their weight; several matching score rows each count."""
     src = Sources(spark, root)
     return basket_scores_of(newest_items(src.sale_docs), src.quality_scores)
 
@@ -92,5 +94,7 @@ def product_variants_of(items: DataFrame, quality_scores: DataFrame) -> DataFram
 
 
 def product_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sold item variants (paid or status-less orders) with unit price, the smallest matching score
+    per dimension and a lower-case variant key."""
     src = Sources(spark, root)
     return product_variants_of(newest_items(src.sale_docs), src.quality_scores)

@@ -87,6 +87,7 @@ def event_param_columns_of(web_events: DataFrame) -> DataFrame:
 
 
 def event_param_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every event row with one typed column per known parameter key."""
     return event_param_columns_of(Sources(spark, root).web_events)
 
 
@@ -102,6 +103,7 @@ def daily_visitors_of(ev: DataFrame) -> DataFrame:
 
 
 def daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors per event day."""
     return daily_visitors_of(events(spark, root))
 
 
@@ -116,6 +118,7 @@ def event_reach_of(ev: DataFrame) -> DataFrame:
 
 
 def event_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors per group and event name, with the group's total."""
     return event_reach_of(events(spark, root))
 
 
@@ -127,6 +130,8 @@ def approx_daily_reach_of(ev: DataFrame, relative_error: float = 0.01) -> DataFr
 
 
 def approx_daily_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct visitors per group (HyperLogLog++ sketches merged across tasks; about 1 % relative
+    standard error by default)."""
     return approx_daily_reach_of(events(spark, root))
 
 
@@ -166,6 +171,8 @@ def interaction_funnel_of(ev: DataFrame) -> DataFrame:
 
 
 def interaction_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors per group for each key event name, checkout category and category/action pair; every group gets
+    every measure (0 when none)."""
     return interaction_funnel_of(events(spark, root))
 
 
@@ -178,6 +185,7 @@ def landing_pages_of(ev: DataFrame) -> DataFrame:
 
 
 def landing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each session start with its session id and lower-cased landing URL."""
     return landing_pages_of(events(spark, root))
 
 
@@ -189,6 +197,7 @@ def page_views_of(ev: DataFrame) -> DataFrame:
 
 
 def page_views(spark: SparkSession, root: str) -> DataFrame:
+    """Page view counts per day, device, channel, lower-cased URL and title."""
     return page_views_of(events(spark, root))
 
 
@@ -209,6 +218,7 @@ def identified_traffic_of(ev: DataFrame) -> DataFrame:
 
 
 def identified_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per group: all, signed-in, of subscribers and of leads (by id alone)."""
     return identified_traffic_of(events(spark, root))
 
 
@@ -243,6 +253,8 @@ def acquisition_channels_of(ev: DataFrame) -> DataFrame:
 
 
 def acquisition_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: greatest campaign tags and engagement, and whether it saw each of ten events; then per day,
+    device, channel and tags: sessions, visitors, users, engaged sessions and sessions per event."""
     return acquisition_channels_of(events(spark, root))
 
 
@@ -258,6 +270,7 @@ def checkout_steps_of(ev: DataFrame) -> DataFrame:
 
 
 def checkout_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct checkout interactions: day, device, channel, visitor, category, action, label and cadence."""
     return checkout_steps_of(events(spark, root))
 
 
@@ -271,4 +284,5 @@ def web_transactions_of(ev: DataFrame) -> DataFrame:
 
 
 def web_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct purchase events per item with transaction id, session and revenue."""
     return web_transactions_of(events(spark, root))

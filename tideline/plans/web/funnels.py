@@ -58,6 +58,8 @@ def step_funnels_of(steps: DataFrame) -> DataFrame:
 
 
 def step_funnels(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors per (day, device, funnel, step) for every listed step of every funnel and every (day, device)
+    with checkout activity."""
     return step_funnels_of(checkout_steps_of(events(spark, root)))
 
 
@@ -68,4 +70,5 @@ def shop_funnel_by_channel_of(steps: DataFrame) -> DataFrame:
 
 
 def shop_funnel_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Shop funnel visitors per step by day, device and channel."""
     return shop_funnel_by_channel_of(checkout_steps_of(events(spark, root)))

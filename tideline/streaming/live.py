@@ -39,6 +39,7 @@ def live_daily_visitors_query(spark: SparkSession, root: str, target: str, check
 
 
 def live_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Run the visitor stream over the events present and return the live table of visitors per day."""
     base = run_dir(spark, "live_visitors")
     live_daily_visitors_query(spark, root, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
@@ -90,6 +91,7 @@ def live_step_funnels_query(spark: SparkSession, root: str, target: str, checkpo
 
 
 def live_step_funnels(spark: SparkSession, root: str) -> DataFrame:
+    """Run the funnel stream over the events present and return the live table of step visitors."""
     base = run_dir(spark, "live_funnels")
     live_step_funnels_query(spark, root, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
@@ -117,6 +119,7 @@ def streaming_daily_balance_query(spark: SparkSession, root: str, target: str, c
 
 
 def streaming_daily_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ledger stream over the entries present and return the live daily balance table."""
     base = run_dir(spark, "live_ledger")
     streaming_daily_balance_query(spark, root, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
