@@ -77,3 +77,13 @@ def test_referral_tree_with_cycle_and_chain(spark):
         "_id string, godsons array<struct<value:string>>")
     got = {r.user_id: (r.direct, r.descendants, r.depth) for r in accounts.referral_tree_size_of(spark, df).collect()}
     assert got == {"a": (1, 3, 3), "b": (1, 3, 2), "c": (2, 3, 2), "d": (0, 0, 0), "e": (0, 0, 0)}
+
+
+def test_active_subscriptions_match_reference_sql(spark, root, duck):
+    assert_same_rows(subscriptions.active_subscriptions_monthly(spark, root),
+                     duck.sql(reference_sql("customers", "active_subscriptions_monthly")))
+
+
+def test_active_subscriptions_on_odd_rows(spark, odd_root, odd_duck):
+    assert_same_rows(subscriptions.active_subscriptions_monthly(spark, odd_root),
+                     odd_duck.sql(reference_sql("customers", "active_subscriptions_monthly")))

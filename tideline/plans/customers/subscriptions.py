@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.dates import (days_between, lit_date, local_date, months_between_calendar, utc_date,
@@ -150,3 +150,39 @@ def primary_subscription(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
     active ones, the first start and the next preparation and delivery dates over subscriptions of every
     formula."""
     return primary_subscription_of(Sources(spark, root).subscription_log, as_of)
+
+
+def active_subscriptions_monthly_of(subscription_log: DataFrame, as_of: dt.date) -> DataFrame:
+    """Box subscriptions active at the start of each month, by cadence and in
+    total ('all'), rebuilt from the version log.
+
+    A version is in force from its update time until the next version's
+    (by sequence); each version is expanded into the month starts it covers
+    (a bounded fan-out per version, no range join), so the state of every
+    subscription at every month start is one row."""
+    v = distinct_versions(subscription_log).select("_id", "_sdc_sequence", "updatedat", "formula", "rate",
+                                                   "startingat")
+    w = Window.partitionBy("_id").orderBy("_sdc_sequence")
+    v = v.withColumn("valid_to", F.lead("updatedat").over(w))
+    last_month = lit_date(dt.date(as_of.year, as_of.month, 1))
+    first = F.when(F.trunc(utc_date(F.col("updatedat")), "month") == utc_date(F.col("updatedat")),
+                   F.when(F.col("updatedat") == F.to_timestamp(utc_date(F.col("updatedat"))),
+                          utc_date(F.col("updatedat"))).otherwise(F.add_months(F.trunc(F.col("updatedat"), "month"), 1))) \
+        .otherwise(F.add_months(F.trunc(F.col("updatedat"), "month"), 1))
+    # Last month start strictly before valid_to (or the as_of month when open-ended).
+    to_day = utc_date(F.col("valid_to"))
+    last = F.when(F.col("valid_to").isNull(), last_month).otherwise(
+        F.when((F.trunc(to_day, "month") == to_day) & (F.col("valid_to") == F.to_timestamp(to_day)),
+               F.add_months(to_day, -1)).otherwise(F.trunc(to_day, "month")))
+    last = F.least(last, last_month)
+    covered = v.where(first <= last).select(
+        "_id", "formula", "rate", "startingat",
+        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    active = covered.where((F.col("formula") == "subscription") & F.col("startingat").isNotNull())
+    tagged = active.withColumn("rate", F.explode(F.array(F.coalesce(F.col("rate"), F.lit("unknown")), F.lit("all"))))
+    return tagged.groupBy("month", "rate").agg(F.countDistinct("_id").alias("active_subscriptions"))
+
+
+def active_subscriptions_monthly(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Box subscriptions active at each month start, by cadence and in total."""
+    return active_subscriptions_monthly_of(Sources(spark, root).subscription_log, as_of)
