@@ -270,3 +270,25 @@ def refund_reasons_monthly(spark: SparkSession, root: str) -> DataFrame:
     many pairs carry matching refund numbers. Only pairs whose refund and item numbers agree are counted as
     money."""
     return refund_reasons_monthly_of(partial_refunds_of(Sources(spark, root).sale_docs))
+
+
+def delivery_lead_times_of(sale_docs: DataFrame, within_days: int = 7) -> DataFrame:
+    """Per shipping month and order channel, over the newest version of each
+    order with a shipping time: orders, mean and longest days from creation
+    to shipping, and how many shipped within ``within_days`` days."""
+    docs = sale_docs.select(F.col("_id").alias("order_id"), "channel", "createdat", "updatedat",
+                            F.col("delivery.shippingat").alias("shippingat"))
+    newest = pick_one(docs, ["order_id"], [("updatedat", "max"), ("shippingat", "max"), ("createdat", "max"),
+                                           ("channel", "max")])
+    rows = newest.where(F.col("shippingat").isNotNull()).select(
+        "order_id", "channel", F.trunc(utc_date(F.col("shippingat")), "month").alias("month"),
+        F.datediff(utc_date(F.col("shippingat")), utc_date(F.col("createdat"))).alias("lead_days"))
+    return rows.groupBy("month", "channel").agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("lead_days").alias("mean_lead_days"),
+        F.max("lead_days").alias("max_lead_days"),
+        F.count(F.when(F.col("lead_days") <= within_days, F.lit(1))).alias("shipped_within_week"))
+
+
+def delivery_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and days from creation to shipping per shipping month and channel."""
+    return delivery_lead_times_of(Sources(spark, root).sale_docs)
