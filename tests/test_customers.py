@@ -87,3 +87,13 @@ def test_active_subscriptions_match_reference_sql(spark, root, duck):
 def test_active_subscriptions_on_odd_rows(spark, odd_root, odd_duck):
     assert_same_rows(subscriptions.active_subscriptions_monthly(spark, odd_root),
                      odd_duck.sql(reference_sql("customers", "active_subscriptions_monthly")))
+
+
+def test_place_subscriber_flow_matches_reference_sql(spark, root, duck):
+    assert_same_rows(subscriptions.place_subscriber_flow(spark, root),
+                     duck.sql(reference_sql("customers", "place_subscriber_flow")))
+
+
+def test_place_subscriber_flow_on_odd_rows(spark, odd_root, odd_duck):
+    assert_same_rows(subscriptions.place_subscriber_flow(spark, odd_root),
+                     odd_duck.sql(reference_sql("customers", "place_subscriber_flow")))

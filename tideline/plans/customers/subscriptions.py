@@ -152,37 +152,69 @@ def primary_subscription(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
     return primary_subscription_of(Sources(spark, root).subscription_log, as_of)
 
 
-def active_subscriptions_monthly_of(subscription_log: DataFrame, as_of: dt.date) -> DataFrame:
-    """Box subscriptions active at the start of each month, by cadence and in
-    total ('all'), rebuilt from the version log.
+def monthly_states(subscription_log: DataFrame, as_of: dt.date) -> DataFrame:
+    """The version in force at each month start (through ``as_of``'s month),
+    one row per (subscription, month).
 
-    A version is in force from its update time until the next version's
-    (by sequence); each version is expanded into the month starts it covers
-    (a bounded fan-out per version, no range join), so the state of every
-    subscription at every month start is one row."""
+    A version is in force from its update time until the next version's (by
+    sequence); each version is expanded into the month starts it covers (a
+    bounded fan-out per version, no range join)."""
     v = distinct_versions(subscription_log).select("_id", "_sdc_sequence", "updatedat", "formula", "rate",
-                                                   "startingat")
+                                                   "startingat", F.col("place._id").alias("place_id"))
     w = Window.partitionBy("_id").orderBy("_sdc_sequence")
     v = v.withColumn("valid_to", F.lead("updatedat").over(w))
     last_month = lit_date(dt.date(as_of.year, as_of.month, 1))
-    first = F.when(F.trunc(utc_date(F.col("updatedat")), "month") == utc_date(F.col("updatedat")),
-                   F.when(F.col("updatedat") == F.to_timestamp(utc_date(F.col("updatedat"))),
-                          utc_date(F.col("updatedat"))).otherwise(F.add_months(F.trunc(F.col("updatedat"), "month"), 1))) \
-        .otherwise(F.add_months(F.trunc(F.col("updatedat"), "month"), 1))
+    day = utc_date(F.col("updatedat"))
+    on_month_start = (F.trunc(day, "month") == day) & (F.col("updatedat") == F.to_timestamp(day))
+    first = F.when(on_month_start, day).otherwise(F.add_months(F.trunc(day, "month"), 1))
     # Last month start strictly before valid_to (or the as_of month when open-ended).
     to_day = utc_date(F.col("valid_to"))
+    to_on_start = (F.trunc(to_day, "month") == to_day) & (F.col("valid_to") == F.to_timestamp(to_day))
     last = F.when(F.col("valid_to").isNull(), last_month).otherwise(
-        F.when((F.trunc(to_day, "month") == to_day) & (F.col("valid_to") == F.to_timestamp(to_day)),
-               F.add_months(to_day, -1)).otherwise(F.trunc(to_day, "month")))
+        F.when(to_on_start, F.add_months(to_day, -1)).otherwise(F.trunc(to_day, "month")))
     last = F.least(last, last_month)
-    covered = v.where(first <= last).select(
-        "_id", "formula", "rate", "startingat",
+    return v.where(first <= last).select(
+        "_id", "formula", "rate", "startingat", "place_id",
         F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    active = covered.where((F.col("formula") == "subscription") & F.col("startingat").isNotNull())
+
+
+def active_box_states(subscription_log: DataFrame, as_of: dt.date) -> DataFrame:
+    states = monthly_states(subscription_log, as_of)
+    return states.where((F.col("formula") == "subscription") & F.col("startingat").isNotNull())
+
+
+def active_subscriptions_monthly_of(subscription_log: DataFrame, as_of: dt.date) -> DataFrame:
+    """Box subscriptions active at the start of each month, by cadence and in
+    total ('all'), rebuilt from the version log (see ``monthly_states``)."""
+    active = active_box_states(subscription_log, as_of)
     tagged = active.withColumn("rate", F.explode(F.array(F.coalesce(F.col("rate"), F.lit("unknown")), F.lit("all"))))
     return tagged.groupBy("month", "rate").agg(F.countDistinct("_id").alias("active_subscriptions"))
 
 
+def place_subscriber_flow_of(subscription_log: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per pickup point and month start: active box subscriptions, those gained
+    since the previous month start (new, restarted or moved in) and those lost
+    (cancelled or moved out)."""
+    last_month = lit_date(dt.date(as_of.year, as_of.month, 1))
+    now = active_box_states(subscription_log, as_of).select("_id", "place_id", "month").distinct()
+    before = now.select("_id", "place_id", F.add_months("month", 1).alias("month")) \
+        .where(F.col("month") <= last_month)
+    keys = ["_id", "place_id", "month"]
+    cur = now.withColumn("is_now", F.lit(1))
+    prev = before.select(*[F.col(k).alias(f"p_{k}") for k in keys], F.lit(1).alias("was"))
+    both = cur.join(prev, [cur[k].eqNullSafe(prev[f"p_{k}"]) for k in keys], "full").select(
+        *[F.coalesce(F.col(k), F.col(f"p_{k}")).alias(k) for k in keys], "is_now", "was")
+    return both.groupBy("place_id", "month").agg(
+        F.count("is_now").alias("active"),
+        F.count(F.when(F.col("is_now").isNotNull() & F.col("was").isNull(), F.lit(1))).alias("gained"),
+        F.count(F.when(F.col("is_now").isNull() & F.col("was").isNotNull(), F.lit(1))).alias("lost"))
+
+
+def place_subscriber_flow(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Active, gained and lost box subscriptions per pickup point and month start."""
+    return place_subscriber_flow_of(Sources(spark, root).subscription_log, as_of)
+
+
 def active_subscriptions_monthly(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Box subscriptions active at each month start, by cadence and in total."""
     return active_subscriptions_monthly_of(Sources(spark, root).subscription_log, as_of)
