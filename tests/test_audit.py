@@ -29,4 +29,5 @@ def test_schema_change_is_refused(spark, root, tmp_path):
 
 def test_null_keys_are_quarantined(spark, odd_root, tmp_path):
     sources.raw_source_audit_of(spark, odd_root, quarantine=str(tmp_path), tables=("charges", "web_events"))
-    assert spark.read.parquet(str(tmp_path / "charges")).where(F.col("id").isNotNull()).count() == 0
+    from tideline.sources.sinks import read_table
+    assert read_table(spark, str(tmp_path / "charges")).where(F.col("id").isNotNull()).count() == 0

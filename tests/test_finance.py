@@ -65,7 +65,10 @@ def test_ledger_rerun_replaces(spark, tmp_path):
                                                "ledger_entries"))
     table = ledger.daily_balance_of(read_source(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
                                                 "ledger_entries"))
+    from tideline.sources.sinks import read_table
     first = ledger.publish_ledger(table, entries, str(tmp_path))
     n = spark.read.parquet(first["ledger"]).count()
-    ledger.publish_ledger(table, entries, str(tmp_path))
+    second = ledger.publish_ledger(table, entries, str(tmp_path))
+    assert second["ledger"] != first["ledger"]
+    assert read_table(spark, str(tmp_path / "daily_balance")).count() == n
     assert spark.read.parquet(first["ledger"]).count() == n

@@ -5,10 +5,21 @@ from tideline.sources import sinks
 
 def test_labels_are_stored_beside_the_table(spark, tmp_path):
     df = spark.range(3)
-    path = sinks.write_table(df, str(tmp_path / "t"), labels={"origin": "app", "layer": "reporting"})
-    assert sinks.read_labels(spark, path) == {"layer": "reporting", "origin": "app"}
-    sinks.write_table(df, path)
-    assert spark.read.parquet(path).count() == 3
+    table = str(tmp_path / "t")
+    first = sinks.write_table(df, table, labels={"origin": "app", "layer": "reporting"})
+    assert sinks.read_labels(spark, table) == {"layer": "reporting", "origin": "app"}
+    second = sinks.write_table(spark.range(5), table)
+    assert sinks.latest_version(spark, table).rsplit("/", 1)[-1] == second.rsplit("/", 1)[-1]
+    assert sinks.read_table(spark, table).count() == 5
+    assert spark.read.parquet(first).count() == 3
+
+
+def test_a_replayed_batch_writes_nothing(spark, tmp_path):
+    table = str(tmp_path / "live")
+    assert sinks.write_batch(spark.range(2), table, 0) is not None
+    assert sinks.write_batch(spark.range(9), table, 0) is None
+    sinks.write_batch(spark.range(4), table, 1)
+    assert sinks.read_table(spark, table).count() == 4
 
 
 def test_incremental_append_adds_only_newer_rows(spark, tmp_path):

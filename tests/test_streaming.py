@@ -9,6 +9,7 @@ from tideline.plans.finance.ledger import daily_balance_of
 from tideline.plans.web.events import daily_visitors_of, load_events, checkout_steps_of
 from tideline.plans.web.funnels import step_funnels_of
 from tideline.sources.readers import read_source
+from tideline.sources.sinks import read_table
 from tideline.streaming import live
 from tests.compare import assert_same_rows
 
@@ -57,7 +58,7 @@ def test_live_visitors_survive_a_restart(spark, root, stream_root, tmp_path):
                                        processing_time="1 second")
     stop_after_first_batch(q)
     live.live_daily_visitors_query(spark, stream_root, target, ck, max_files_per_trigger=2)
-    got = spark.read.parquet(target)
+    got = read_table(spark, target)
     want = daily_visitors_of(load_events(read_source(spark, root, "web_events"), start=dt.date(1900, 1, 1),
                                          as_of=dt.date(2100, 1, 1)))
     assert_same_rows(got.select("event_day", "visitors"), _Rel(want.select("event_day", "visitors")))
@@ -66,7 +67,7 @@ def test_live_visitors_survive_a_restart(spark, root, stream_root, tmp_path):
 def test_live_funnels_equal_batch_funnels(spark, root, stream_root, tmp_path):
     target, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     live.live_step_funnels_query(spark, stream_root, target, ck, max_files_per_trigger=2)
-    got = spark.read.parquet(target)
+    got = read_table(spark, target)
     ev = load_events(read_source(spark, root, "web_events"), start=dt.date(1900, 1, 1), as_of=dt.date(2100, 1, 1))
     want = step_funnels_of(checkout_steps_of(ev))
     assert_same_rows(got.select(*want.columns), _Rel(want))
@@ -78,6 +79,6 @@ def test_streaming_balance_equals_batch_ledger(spark, root, stream_root, tmp_pat
                                            available_now=False, processing_time="1 second")
     stop_after_first_batch(q)
     live.streaming_daily_balance_query(spark, stream_root, target, ck, max_files_per_trigger=1)
-    got = spark.read.parquet(target)
+    got = read_table(spark, target)
     want = daily_balance_of(read_source(spark, root, "ledger_entries"))
     assert_same_rows(got.select(*want.columns), _Rel(want))

@@ -18,6 +18,7 @@ from pyspark.sql.types import DataType, StructType
 from tideline.session import run_dir
 from tideline.sources.readers import read_source, source_path
 from tideline.sources.schemas import KEYS, SOURCES, schema
+from tideline.sources.sinks import write_table
 
 
 class SchemaMismatch(ValueError):
@@ -73,14 +74,14 @@ def raw_source_audit_of(spark: SparkSession, root: str, quarantine: str | None =
                         tables: tuple[str, ...] = SOURCES, parallel_writes: int = 4) -> DataFrame:
     """Audit rows of the given tables; every schema is checked before any
     table is read.  Rows with a NULL key are written to ``<quarantine>/<table>``
-    (the NULL filter reaches the Parquet reader, so row groups without NULL
+    as a new version (the NULL filter reaches the Parquet reader, so row groups without NULL
     keys are skipped); the writes run as concurrent Spark jobs."""
     for name in tables:
         check_schema(spark, root, name)
     frames = {name: read_source(spark, root, name) for name in tables}
     if quarantine:
         def write(name: str) -> None:
-            frames[name].where(F.col(KEYS[name]).isNull()).write.mode("overwrite").parquet(f"{quarantine}/{name}")
+            write_table(frames[name].where(F.col(KEYS[name]).isNull()), f"{quarantine}/{name}")
         with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
             list(pool.map(write, tables))
     return reduce(DataFrame.unionByName, [audit_table(frames[n], n, KEYS[n]) for n in tables])

@@ -27,6 +27,7 @@ from tideline.plans.supply.scores import basket_scores_of
 from tideline.session import run_dir
 from tideline.settings import DEFAULTS, Settings
 from tideline.sources.readers import Sources
+from tideline.sources.sinks import write_table
 
 
 def order_totals(allocation: DataFrame, scores: DataFrame, sale_docs: DataFrame, as_of: dt.date) -> DataFrame:
@@ -237,14 +238,12 @@ def helpdesk_profiles(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.
 def refresh_customer_profiles(spark: SparkSession, src: Sources, as_of: dt.date, target: str) -> dict[str, str]:
     """Build the profile once, store it, then derive and store the segments and
     the help-desk view from the stored copy (the profile plan is not rerun)."""
-    paths = {"profiles": f"{target}/customer_360", "segments": f"{target}/customer_segments",
-             "helpdesk": f"{target}/helpdesk_profiles"}
-    customer_360_of(src, as_of).write.mode("overwrite").parquet(paths["profiles"])
+    paths = {"profiles": write_table(customer_360_of(src, as_of), f"{target}/customer_360")}
     stored = spark.read.parquet(paths["profiles"])
-    segments = customer_segments_of(stored, place_facts(src, as_of))
-    segments.write.mode("overwrite").parquet(paths["segments"])
-    helpdesk_profiles_of(stored, spark.read.parquet(paths["segments"])).write.mode("overwrite") \
-        .parquet(paths["helpdesk"])
+    paths["segments"] = write_table(customer_segments_of(stored, place_facts(src, as_of)),
+                                    f"{target}/customer_segments")
+    paths["helpdesk"] = write_table(helpdesk_profiles_of(stored, spark.read.parquet(paths["segments"])),
+                                    f"{target}/helpdesk_profiles")
     return paths
 
 

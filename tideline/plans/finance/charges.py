@@ -24,6 +24,7 @@ from tideline.plans.places.lookups import place_postcode, postcode_areas_by_code
 from tideline.session import run_dir
 from tideline.settings import DEFAULTS, Settings
 from tideline.sources.readers import Sources
+from tideline.sources.sinks import write_table
 
 # Component labels counted as box revenue.
 BOX_COMPONENTS = ("box", "box_coupon", "box_referral")
@@ -133,13 +134,11 @@ def components_from(src: Sources) -> DataFrame:
 
 
 def publish_components(components: DataFrame, target: str) -> dict[str, str]:
-    """Write the component table and the global sales report (positive amounts
-    only) under ``target``, replacing earlier versions."""
-    paths = {"components": f"{target}/charge_components", "global_sales": f"{target}/global_sales"}
+    """Store new versions of the component table and of the global sales
+    report (positive amounts only) under ``target``; returns their paths."""
     table = components.select(*COMPONENT_COLUMNS)
-    table.write.mode("overwrite").parquet(paths["components"])
-    table.where(F.col("amount_cents") > 0).write.mode("overwrite").parquet(paths["global_sales"])
-    return paths
+    return {"components": write_table(table, f"{target}/charge_components"),
+            "global_sales": write_table(table.where(F.col("amount_cents") > 0), f"{target}/global_sales")}
 
 
 def charge_components(spark: SparkSession, root: str) -> DataFrame:

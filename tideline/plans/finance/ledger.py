@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tideline.functions.dates import epoch_seconds_date, utc_date
 from tideline.session import run_dir
 from tideline.sources.readers import Sources
+from tideline.sources.sinks import write_table
 
 PAYMENT_TYPES = ("charge", "payment")
 REFUND_TYPES = ("refund", "payment_refund", "payment_failure_refund")
@@ -67,18 +68,19 @@ def daily_balance_of(ledger_entries: DataFrame) -> DataFrame:
 
 
 def publish_ledger(ledger: DataFrame, entries: DataFrame, target: str, files_per_month: int = 2) -> dict[str, str]:
-    """Replace the stored ledger and the dated entry listing under ``target``.
+    """Store new versions of the ledger and of the dated entry listing under
+    ``target`` (readers take the latest, so each run replaces the last);
+    returns the paths of the versions written.
 
     The listing is spread over ``files_per_month`` writer tasks per month by a
     hash of the entry id, so a month is never written by a single task."""
-    paths = {"ledger": f"{target}/daily_balance", "entries": f"{target}/balance_entries"}
-    ledger.write.mode("overwrite").parquet(paths["ledger"])
+    paths = {"ledger": write_table(ledger, f"{target}/daily_balance")}
     # The listing is partitioned by month (one folder per month, entries sorted
     # by day inside), which keeps files large while months still prune.
     listing = entries.withColumn("month", F.trunc(F.col("day"), "month"))
     salt = F.pmod(F.xxhash64("id"), F.lit(files_per_month))
-    listing.repartition("month", salt).sortWithinPartitions("day", "id").write.mode("overwrite") \
-        .partitionBy("month").parquet(paths["entries"])
+    paths["entries"] = write_table(listing.repartition("month", salt).sortWithinPartitions("day", "id"),
+                                   f"{target}/balance_entries", partition_by="month")
     return paths
 
 

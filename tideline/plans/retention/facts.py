@@ -16,6 +16,7 @@ from tideline.plans.retention.history import order_history, with_phases
 from tideline.session import run_dir
 from tideline.settings import DEFAULTS, Settings
 from tideline.sources.readers import Sources
+from tideline.sources.sinks import write_table
 
 
 def sales_fact_of(src: Sources, as_of: dt.date, settings: Settings = DEFAULTS,
@@ -41,7 +42,6 @@ def sales_fact_of(src: Sources, as_of: dt.date, settings: Settings = DEFAULTS,
 
 
 def sales_fact_refresh(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
-    """Build, store (replacing) and return the sales fact."""
-    path = f"{run_dir(spark, 'sales_fact')}/sales_fact"
-    sales_fact_of(Sources(spark, root), as_of).write.mode("overwrite").parquet(path)
+    """Build, store (as a new version) and return the sales fact."""
+    path = write_table(sales_fact_of(Sources(spark, root), as_of), f"{run_dir(spark, 'sales_fact')}/sales_fact")
     return spark.read.parquet(path)

@@ -19,6 +19,7 @@ from tideline.functions.nested import param_int, param_string
 from tideline.session import run_dir
 from tideline.settings import DEFAULTS
 from tideline.sources.readers import Sources
+from tideline.sources.sinks import write_table
 
 GROUP = ["event_day", "device_category", "traffic_name", "traffic_source", "traffic_medium"]
 
@@ -54,15 +55,14 @@ def events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_events(events_df: DataFrame, target: str, files_per_day: int = 4) -> str:
-    """Write the event table partitioned by day, replacing any earlier table.
+    """Write the event table partitioned by day as a new version of
+    ``<target>/web_events`` (readers take the latest); returns its path.
 
     Rows are spread over ``files_per_day`` writer tasks per day by a hash of
     the visitor and timestamp, so a busy day (or a robot visitor) is written
     by several tasks and no file grows with the whole day."""
-    path = f"{target}/web_events"
     salt = F.pmod(F.xxhash64("user_pseudo_id", "event_timestamp"), F.lit(files_per_day))
-    events_df.repartition("event_day", salt).write.mode("overwrite").partitionBy("event_day").parquet(path)
-    return path
+    return write_table(events_df.repartition("event_day", salt), f"{target}/web_events", partition_by="event_day")
 
 
 def web_events_refresh(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,

@@ -11,12 +11,13 @@ from tideline.plans.finance.ledger import BUCKETS, bucket_flags, dated_entries,
 from tideline.plans.web.events import CHECKOUT_EVENTS
 from tideline.plans.web.funnels import FUNNELS, listed_steps, step_of
 from tideline.session import run_dir
+from tideline.sources.sinks import read_table, write_batch
 from tideline.streaming.runner import run_complete, stream_source
 
 
-def _overwrite(path: str):
+def _store(path: str):
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
+        write_batch(df, path, batch_id)
     return write
 
 
@@ -31,18 +32,18 @@ def visitor_days(web_events: DataFrame) -> DataFrame:
 
 def live_daily_visitors_query(spark: SparkSession, root: str, target: str, checkpoint: str, processing_time: str | None = None,
                               max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start (or resume) the visitor stream; the table at ``target`` always
-    holds the current visitors per day."""
+    """Start (or resume) the visitor stream; the latest version of the table
+    at ``target`` holds the current visitors per day."""
     stream = stream_source(spark, root, "web_events", max_files_per_trigger)
     counts = visitor_days(stream).groupBy("event_day").agg(F.count(F.lit(1)).alias("visitors"))
-    return run_complete(spark, counts, _overwrite(target), checkpoint, available_now, processing_time)
+    return run_complete(spark, counts, _store(target), checkpoint, available_now, processing_time)
 
 
 def live_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Run the visitor stream over the events present and return the live table of visitors per day."""
     base = run_dir(spark, "live_visitors")
     live_daily_visitors_query(spark, root, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return read_table(spark, f"{base}/table")
 
 
 # --- checkout funnels -------------------------------------------------------------
@@ -85,7 +86,7 @@ def live_step_funnels_query(spark: SparkSession, root: str, target: str, checkpo
         .agg(F.count("user_pseudo_id").alias("visitors"))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        funnel_table(df).write.mode("overwrite").parquet(target)
+        write_batch(funnel_table(df), target, batch_id)
 
     return run_complete(spark, counts, write, checkpoint, available_now, processing_time)
 
@@ -94,7 +95,7 @@ def live_step_funnels(spark: SparkSession, root: str) -> DataFrame:
     """Run the funnel stream over the events present and return the live table of step visitors."""
     base = run_dir(spark, "live_funnels")
     live_step_funnels_query(spark, root, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return read_table(spark, f"{base}/table")
 
 
 # --- ledger balance ---------------------------------------------------------------
@@ -113,7 +114,7 @@ def streaming_daily_balance_query(spark: SparkSession, root: str, target: str, c
     stream = stream_source(spark, root, "ledger_entries", max_files_per_trigger)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        with_balance(df).select("day", "currency", *BUCKETS, "balance").write.mode("overwrite").parquet(target)
+        write_batch(with_balance(df).select("day", "currency", *BUCKETS, "balance"), target, batch_id)
 
     return run_complete(spark, ledger_buckets(stream), write, checkpoint, available_now, processing_time)
 
@@ -122,4 +123,4 @@ def streaming_daily_balance(spark: SparkSession, root: str) -> DataFrame:
     """Run the ledger stream over the entries present and return the live daily balance table."""
     base = run_dir(spark, "live_ledger")
     streaming_daily_balance_query(spark, root, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return read_table(spark, f"{base}/table")

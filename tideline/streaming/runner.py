@@ -47,8 +47,9 @@ def run_complete(spark: SparkSession, result: DataFrame, write_batch, checkpoint
     """Run a complete-mode streaming aggregation whose full result is handed to
     ``write_batch(df, batch_id)`` after every micro-batch.
 
-    ``write_batch`` must replace its target (overwrite), so a batch replayed
-    after a failure rewrites the same result.  With ``available_now`` the query
+    ``write_batch`` stores the full result as the batch's version of its
+    table (see ``tideline.sources.sinks.write_batch``), so a batch replayed
+    after a failure finds its version committed and writes nothing.  With ``available_now`` the query
     processes what is present and stops; otherwise it runs on a timer."""
     use_disk_state(spark)
     writer = result.writeStream.outputMode("complete").foreachBatch(write_batch) \
