@@ -292,3 +292,22 @@ def delivery_lead_times_of(sale_docs: DataFrame, within_days: int = 7) -> DataFr
 def delivery_lead_times(spark: SparkSession, root: str) -> DataFrame:
     """Orders and days from creation to shipping per shipping month and channel."""
     return delivery_lead_times_of(Sources(spark, root).sale_docs)
+
+
+def product_refund_rates_of(items: DataFrame) -> DataFrame:
+    """Per product, over the newest order versions of every status: order lines
+    holding it, lines with refunded units and their share."""
+    lines = items.where(F.col("product_id").isNotNull()).select(
+        "product_id", "product_name", "order_id", "updatedat", "line_pos",
+        (F.coalesce(F.col("line_refunded_count"), F.lit(0)) > 0).alias("refunded"))
+    per_line = lines.groupBy("product_id", "order_id", "updatedat", "line_pos").agg(
+        F.max("product_name").alias("product_name"), F.max(F.col("refunded").cast("int")).alias("refunded"))
+    out = per_line.groupBy("product_id").agg(
+        F.max("product_name").alias("product_name"), F.count(F.lit(1)).alias("lines"),
+        F.sum("refunded").alias("refunded_lines"))
+    return out.withColumn("refund_rate", F.col("refunded_lines") / F.col("lines"))
+
+
+def product_refund_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines, refunded lines and refund rate per product."""
+    return product_refund_rates_of(newest_items(Sources(spark, root).sale_docs))
