@@ -125,3 +125,30 @@ def test_retention_example(spark):
     df = spark.createDataFrame(rows, "order_id string, customer string, sale_date date, amount_cents long")
     feb = monthly_retention_ltv_of(df).where(F.col("month") == dt.date(2023, 2, 1)).first()
     assert feb.retention == 0.5 and feb.lifetime == 2.0 and feb.rpc == 30.0 and feb.value == 60.0
+
+
+def test_lead_status_ignores_null_place_emails(spark):
+    from tideline.plans.places.crm import crm_lead_status_of
+    places = spark.createDataFrame([("p1", "a@example.com"), ("p2", None)], "_id string, email string")
+    companies = spark.createDataFrame(
+        [("c1", "A", "a@example.com", None, ts(2023, 1, 1)), ("c2", "B", "b@example.com", "OPEN", ts(2023, 1, 1)),
+         ("c3", "C", "c@example.com", None, ts(2023, 1, 1)), ("c4", "D", "d@example.com", "CONNECTED", ts(2023, 1, 1)),
+         ("c5", "B2", "b@example.com", "NEW", ts(2022, 1, 1))],
+        "company_id string, name string, email string, lead_status string, modified_at timestamp")
+    got = {r.company_id: r.lead_status for r in crm_lead_status_of(companies, places).collect()}
+    assert got == {"c1": "OPEN", "c2": "IN_PROGRESS", "c3": "NEW", "c4": "CONNECTED"}
+
+
+def test_churn_starts_after_ninety_days(spark):
+    from tideline.plans.finance.charges import payment_customer_kpis_of
+    as_of = dt.date(2023, 6, 1)
+    comps = spark.createDataFrame(
+        [("c1", "box", as_of - dt.timedelta(days=90), "k90", "k90@example.com", 1000, 0, "s1", "pl1"),
+         ("c2", "box", as_of - dt.timedelta(days=91), "k91", "k91@example.com", 1000, 0, "s2", "pl1")],
+        "charge_id string, component string, charge_date date, customer string, receipt_email string, "
+        "amount_cents long, refunded_cents long, subscription_id string, place_id string")
+    accounts = spark.createDataFrame([{"_id": "u1", "email": "k90@example.com", "createdat": ts(2022, 1, 1)}],
+                                     schema("app_accounts"))
+    got = {r.customer: (r.recency, r.churned, r.user_id)
+           for r in payment_customer_kpis_of(comps, accounts, as_of).collect()}
+    assert got == {"k90": (90, False, "u1"), "k91": (91, True, None)}
