@@ -152,3 +152,14 @@ def test_churn_starts_after_ninety_days(spark):
     got = {r.customer: (r.recency, r.churned, r.user_id)
            for r in payment_customer_kpis_of(comps, accounts, as_of).collect()}
     assert got == {"k90": (90, False, "u1"), "k91": (91, True, None)}
+
+
+def test_membership_is_three_valued(spark):
+    from tideline.operators.joins import flag_membership
+    probes = spark.createDataFrame([(1,), (2,), (None,)], "x int")
+    values = spark.createDataFrame([(1,), (None,)], "v int")
+    got = {r.x: r.member for r in flag_membership(probes, "x", values, "v", "member").collect()}
+    assert got == {1: True, 2: None, None: None}
+    without_null = spark.createDataFrame([(1,)], "v int")
+    got = {r.x: r.member for r in flag_membership(probes, "x", without_null, "v", "member").collect()}
+    assert got == {1: True, 2: False, None: None}
