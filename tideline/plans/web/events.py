@@ -286,3 +286,17 @@ def web_transactions_of(ev: DataFrame) -> DataFrame:
 def web_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Distinct purchase events per item with transaction id, session and revenue."""
     return web_transactions_of(events(spark, root))
+
+
+def event_reach_wide_of(ev: DataFrame, names: list[str]) -> DataFrame:
+    """Wide layout of ``event_reach``: one column of distinct visitors per event
+    name of ``names`` (0 when absent) and the group's total.  The names are
+    given, so the schema does not depend on the data and no pass over the
+    data is needed to find them."""
+    pairs = ev.where(F.col("event_name").isin(*names)).select(*GROUP, "event_name", "user_pseudo_id").distinct()
+    wide = pairs.groupBy(*GROUP).pivot("event_name", names).agg(F.count(F.lit(1)))
+    totals = ev.select(*GROUP, "user_pseudo_id").distinct().groupBy(*GROUP) \
+        .agg(F.count(F.lit(1)).alias("total_visitors"))
+    out = _null_safe_join(totals, wide, GROUP)
+    return out.select(*GROUP, *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("bigint").alias(n) for n in names],
+                      "total_visitors")
