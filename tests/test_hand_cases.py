@@ -163,3 +163,24 @@ def test_membership_is_three_valued(spark):
     without_null = spark.createDataFrame([(1,)], "v int")
     got = {r.x: r.member for r in flag_membership(probes, "x", without_null, "v", "member").collect()}
     assert got == {1: True, 2: False, None: None}
+
+
+def test_purchase_rank_equals_sql_rank(spark, root):
+    from pyspark.sql import Window
+    from tideline.operators.history import purchase_rank
+    alloc = allocate(newest_items(spark.read.parquet(f"{root}/sale_docs.parquet")))
+    rows = alloc.select("order_id", "sale_type", "user_id", "shipping_date")
+    got = purchase_rank(rows, "user_id", "shipping_date")
+    want = rows.where(F.col("user_id").isNotNull() & F.col("shipping_date").isNotNull()).withColumn(
+        "want", F.rank().over(Window.partitionBy("user_id").orderBy("shipping_date")))
+    joined = got.join(want.select("order_id", "sale_type", "want"), ["order_id", "sale_type"], "left")
+    assert joined.where(~F.col("purchase_rank").eqNullSafe(F.col("want"))).count() == 0
+
+
+def test_array_element_access(spark):
+    import pytest
+    from tideline.functions.nested import element
+    df = spark.createDataFrame([([1, 2],)], "a array<int>")
+    assert df.select(element(F.col("a"), 1), element(F.col("a"), 5)).first() == (2, None)
+    with pytest.raises(Exception):
+        df.select(element(F.col("a"), 5, strict=True)).collect()

@@ -23,3 +23,9 @@ def param_string(params: Column, key: str) -> Column:
 
 def param_int(params: Column, key: str) -> Column:
     return first_param(params, key)["value"]["int_value"]
+
+
+def element(arr: Column, index: int, strict: bool = False) -> Column:
+    """Zero-based array element.  Strict access fails on an index out of
+    range (ANSI mode); lenient access gives NULL."""
+    return arr[index] if strict else F.get(arr, index)
