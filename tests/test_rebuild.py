@@ -15,6 +15,10 @@ def test_rebuild_resumes_after_a_stop(spark, root, tmp_path):
     third = rebuild.rebuild(spark, root, day, target)
     assert {s for _, s, _ in third} == {"skipped"}
     ctx = rebuild.Context(spark, root, day, target)
+    from tideline.sources.sinks import read_labels_at
+    assert read_labels_at(spark, ctx.committed("customer_360"))["personal_data"] == "yes"
+    assert read_labels_at(spark, ctx.committed("daily_revenue")) == {
+        "layer": "reporting", "origin": "nightly_rebuild", "personal_data": "no"}
     assert ctx.table("returning_snapshot").count() == 1
     assert ctx.table("marketing_daily").count() == ctx.table("daily_order_value").where("sale_type = 'all'").count()
 

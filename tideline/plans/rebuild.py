@@ -32,6 +32,16 @@ from tideline.plans.marketing.daily import marketing_daily_of
 from tideline.plans.web import events, funnels
 from tideline.settings import DEFAULTS
 from tideline.sources.readers import Sources
+from tideline.sources.sinks import write_labels
+
+
+# Tables holding personal data (names, e-mails, phones, user ids).
+PERSONAL = frozenset({"order_items_wide", "allocation", "allocation_all_statuses", "charge_components_wide",
+                      "web_events", "order_items", "sales_fact", "charge_components", "global_sales",
+                      "payment_customer_kpis", "customer_360", "customer_segments", "helpdesk_profiles"})
+# Tables stored because later steps read them.
+CENTRAL = frozenset({"order_items_wide", "allocation", "allocation_all_statuses", "charge_components_wide",
+                     "web_events", "checkout_steps", "customer_360", "customer_segments"})
 
 
 @dataclass(frozen=True)
@@ -40,6 +50,11 @@ class Step:
     build: Callable[["Context"], DataFrame]
     partition_by: str | None = None
 
+    def labels(self) -> dict[str, str]:
+        """Labels stored with the table: origin, personal data and layer."""
+        return {"origin": "nightly_rebuild", "personal_data": "yes" if self.name in PERSONAL else "no",
+                "layer": "staging" if self.name in CENTRAL else "reporting"}
+
 
 class Context:
     """Sources, the as_of date and the stored tables of one rebuild."""
@@ -148,6 +163,7 @@ def rebuild(spark: SparkSession, root: str, as_of: dt.date, target: str,
         if step.partition_by:
             writer = writer.partitionBy(step.partition_by)
         writer.parquet(path)
+        write_labels(spark, path, step.labels())
         built += 1
         report.append((step.name, "built", path))
     return report

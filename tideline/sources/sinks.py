@@ -75,18 +75,20 @@ def write_table(df: DataFrame, table: str, labels: dict[str, str] | None = None,
     path = f"{table.rstrip('/')}/{_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
     _write(df, path, partition_by)
     if labels:
-        spark = df.sparkSession
-        fs, _ = _fs(spark, path)
-        out = fs.create(_jpath(spark, f"{path}/_labels.json"), False)
-        out.write(bytearray(json.dumps(labels, sort_keys=True).encode("utf-8")))
-        out.close()
+        write_labels(df.sparkSession, path, labels)
     return path
 
 
-def read_labels(spark: SparkSession, table: str) -> dict[str, str]:
-    path = latest_version(spark, table)
-    if path is None:
-        return {}
+def write_labels(spark: SparkSession, path: str, labels: dict[str, str]) -> None:
+    """Record a stored table's labels in ``<path>/_labels.json``."""
+    fs, _ = _fs(spark, path)
+    out = fs.create(_jpath(spark, f"{path}/_labels.json"), False)
+    out.write(bytearray(json.dumps(labels, sort_keys=True).encode("utf-8")))
+    out.close()
+
+
+def read_labels_at(spark: SparkSession, path: str) -> dict[str, str]:
+    """Labels recorded in one stored folder (empty when none)."""
     fs, _ = _fs(spark, path)
     label_path = _jpath(spark, f"{path}/_labels.json")
     if not fs.exists(label_path):
@@ -98,6 +100,11 @@ def read_labels(spark: SparkSession, table: str) -> dict[str, str]:
     return json.loads(text)
 
 
+def read_labels(spark: SparkSession, table: str) -> dict[str, str]:
+    path = latest_version(spark, table)
+    return {} if path is None else read_labels_at(spark, path)
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> str | None:
     """Write one micro-batch's full result as version ``batch_id`` of ``table``.
 
