@@ -10,7 +10,9 @@ reductions are used:
 * ``keep_latest``: every row carrying the greatest value of a version column for
   its key, ties included.  The greatest value per key is aggregated map-side,
   then rows are matched to it with a semi join; adaptive execution splits a
-  skewed key of the large side across tasks.
+  skewed key of the large side across tasks.  The join can use only the
+  leading key (``join_on``), the rest being compared after the join, so that
+  later steps keyed by that leading key reuse the join's partitioning.
 
 NULL key values form one group, as they would in a SQL window partition.
 """
