@@ -23,7 +23,7 @@ from tideline.llm.words import ALPHANUMERIC, Slice, WordHasher
 TRAINING_ROWS = 20_000
 # Words that the sentence model may use, at most, and the least chi-squared value
 # between a word's occurrence and the label.
-VOCABULARY, LEAST_CHI2 = 4_000, 10.8
+VOCABULARY, LEAST_CHI2 = 2_000, 20.0
 _SENTENCE_ENDS = np.isin(np.arange(256), np.frombuffer(b".!?\n", dtype=np.uint8))
 
 
@@ -116,18 +116,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
         F.broadcast(sample), F.col("doc_id") == F.col("labelled")).drop("labelled")
     words = stored(texts.mapInArrow(
         _training_words, "doc_id long, toxic int, sentence int, word long"), "training-words")
-    vocabulary = stored(_telling_words(words), "vocabulary")
-    used = words.join(F.broadcast(vocabulary), "word").toPandas()
-    if used.empty:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -20.0)
-    known = np.sort(used["word"].to_numpy().view(np.uint64))
-    known = known[np.append(True, known[1:] != known[:-1])]
-    used = used.sort_values(["doc_id", "sentence", "word"])
-    sentence = used.groupby(["doc_id", "sentence"], sort=True).ngroup().to_numpy()
-    firsts = np.flatnonzero(np.append(True, sentence[1:] != sentence[:-1]))
-    docs_seen, doc = np.unique(used["doc_id"].to_numpy()[firsts], return_inverse=True)
-    toxic = used.groupby("doc_id", sort=True)["toxic"].first().to_numpy()
-    word = np.searchsorted(known, used["word"].to_numpy().view(np.uint64))
+    known = np.sort(np.array([row["word"] for row in _telling_words(words).collect()], dtype=np.int64).view(np.uint64))
+    if not len(known):
+        return ToxicityModel(known, np.zeros(0), -20.0)
+    used = words.where(F.col("word").isin(known.view(np.int64).tolist())).toArrow()
+    doc_ids, doc = np.unique(used["doc_id"].to_numpy(), return_inverse=True)
+    toxic = np.zeros(len(doc_ids), dtype=np.int8)
+    toxic[doc] = used["toxic"].to_numpy()
+    word = np.searchsorted(known, used["word"].to_numpy().view(np.uint64)).astype(np.int32)
+    places, sentence = np.unique(doc << 32 | used["sentence"].to_numpy(), return_inverse=True)
+    order = np.lexsort((word, sentence))  # sums don't depend on the order of arrival
+    word, sentence, doc = word[order], sentence[order].astype(np.int32), places >> 32
     weights, bias = _train(doc, sentence, word, toxic, len(known))
     return ToxicityModel(known[weights != 0], weights[weights != 0], bias)
 
