@@ -109,14 +109,9 @@ def _linked(tested: DataFrame) -> DataFrame:
     return tested.where(F.col("common") * 100 >= F.col("total") * SIMILARITY_PERCENT).select("a", "b")
 
 
-def _open_pairs(shared: DataFrame, tested: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that share a band, lie in different classes and could still be linked.
-
-    Distances (one minus similarity) obey the triangle inequality, so two documents
-    whose distances to their band's first document differ by more than a link's
-    greatest distance can't be linked.  In each band one side is outside the largest
-    class, so a big group of copies isn't paired with itself."""
-    reach = 1 - SIMILARITY_PERCENT / 100
+def _open_members(shared: DataFrame, tested: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of the bands that still hold several classes, with their ``class``, the band's
+    largest class (``main``) and their distance to the band's first document."""
     apart = tested.select(F.col("a").alias("doc"), F.col("b").alias("leader"),
                           (1 - F.col("common") / F.col("total")).alias("distance"))
     members = shared.join(apart, ["doc", "leader"], "left").join(
@@ -125,14 +120,31 @@ def _open_pairs(shared: DataFrame, tested: DataFrame, classes: DataFrame) -> Dat
         F.coalesce("component", "doc").alias("class"))
     main = members.groupBy("band", "class").agg(F.count("*").alias("rows")).groupBy("band").agg(
         F.max_by("class", "rows").alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    members = stored(members.join(main.select("band", "main"), "band"), "members")
-    outside = members.where("class <> main").select("band", *[
+    return stored(members.join(main.select("band", "main"), "band"), "members")
+
+
+def _open_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of different classes that share two bands and could still be linked.
+
+    Linked documents share fewer than two of all bands three times in 10,000, while most
+    of those that only have a passage in common share one.  Distances (one minus
+    similarity) obey the triangle inequality, so two documents whose distances to a
+    band's first document differ by more than a link's greatest distance can't be
+    linked.  One side is outside the band's largest class, so a big group of copies
+    isn't paired with itself."""
+    bands = F.array_sort(F.collect_list(F.struct("band", "distance", "main")))
+    twos = F.flatten(F.transform("bands", lambda x, i: F.transform(
+        F.slice("bands", i + 2, F.size("bands")), lambda y: F.struct(
+            x["band"].alias("band"), y["band"].alias("second"), x["distance"].alias("distance"),
+            x["main"].alias("main")))))
+    members = members.groupBy("doc", "n", "class").agg(bands.alias("bands")).select("doc", "n", "class", F.inline(twos))
+    outside = members.where("class <> main").select("band", "second", *[
         F.col(c).alias(f"outside_{c}") for c in ("doc", "n", "distance", "class")])
-    sizes = [F.col("n") * 100 >= F.col("outside_n") * SIMILARITY_PERCENT,
-             F.col("outside_n") * 100 >= F.col("n") * SIMILARITY_PERCENT]
-    pairs = members.join(outside, "band").where(
-        (F.col("class") != F.col("outside_class")) & sizes[0] & sizes[1]
-        & (F.col("distance") > 0) & (F.col("outside_distance") > 0)
+    reach = 1 - SIMILARITY_PERCENT / 100
+    pairs = members.join(outside, ["band", "second"]).where(
+        (F.col("class") != F.col("outside_class")) & (F.col("distance") > 0) & (F.col("outside_distance") > 0)
+        & (F.col("n") * 100 >= F.col("outside_n") * SIMILARITY_PERCENT)
+        & (F.col("outside_n") * 100 >= F.col("n") * SIMILARITY_PERCENT)
         & (F.abs(F.col("distance") - F.col("outside_distance")) <= reach + 1e-9))
     return pairs.select(F.greatest("doc", "outside_doc").alias("a"), F.least("doc", "outside_doc").alias("b")).distinct()
 
@@ -147,7 +159,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     repeat a ``doc_id`` with the same text share their result.
 
     Documents with equal sets are one candidate.  In each band all documents are first
-    compared with the smallest; the few pairs that this leaves open follow.  So a group
+    compared with the smallest; the pairs that this leaves open follow.  So a group
     of thousands of copies costs thousands of comparisons, not millions."""
     marks = ["n_shingles", "mark", "check"]
     signed = stored(signatures(docs), "signatures")
@@ -162,7 +174,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     tested = stored(compared(first, texts), "tested")
     links = _linked(tested)
     classes = connected_components(links)
-    more = stored(_linked(compared(_open_pairs(shared, tested, classes), texts)), "links")
+    pairs = _open_pairs(_open_members(shared, tested, classes))
+    more = stored(_linked(compared(pairs, texts)), "links")
     if not more.isEmpty():
         classes = connected_components(links.union(more))
     groups = sets.select("doc", *marks).join(classes, F.col("doc") == F.col("node"), "left").select(
