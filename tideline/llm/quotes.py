@@ -52,7 +52,7 @@ def linked_replies(messages: DataFrame) -> DataFrame:
     parsed = messages.where("message_id is not null").groupBy("message_id").agg(
         F.max("text").alias("text")).withColumn("lines", _lines(F.col("text")))
     parsed = stored(parsed.select(
-        "message_id", F.trim(_at_level(F.col("lines"), 0)).alias("text"),
+        "message_id", F.regexp_replace(_at_level(F.col("lines"), 0), r"^\s+|\s+$", "").alias("text"),
         _passage_keys(F.col("lines"), 0).alias("own"), _passage_keys(F.col("lines"), 1).alias("quoted")), "messages")
     origins = parsed.select("message_id", F.inline("own")).groupBy("key", "check").agg(
         F.min("message_id").alias("origin"))

@@ -23,6 +23,8 @@ from tideline.llm.scratch import stored
 NEAREST, SHARED = 8, 4
 # Pivots grow with the square root of the number of vectors, so lists do as well.
 LEAST_PIVOTS, MOST_PIVOTS = 64, 2048
+# No two pivots are more alike than this: near copies as pivots would come in random order.
+MOST_ALIKE = 0.5
 # Vectors that pivots are chosen from, at most.
 SAMPLE_ROWS = 8_192
 BLOCK_ROWS = 1_000
@@ -45,6 +47,8 @@ def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     chosen, best = [0], np.full(len(sample), -2.0)
     while len(chosen) < min(count, len(sample)):
         best = np.maximum(best, sample @ sample[chosen[-1]])
+        if best.min() > MOST_ALIKE:
+            break
         chosen.append(int(best.argmin()))
     nearest = np.argsort(-(sample @ sample[chosen].T), axis=1)[:, :NEAREST]
     popularity = np.bincount(nearest.ravel(), minlength=len(chosen))
