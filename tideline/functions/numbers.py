@@ -18,3 +18,10 @@ def round_half_up(x: Column, places: int) -> Column:
 
 def cents_to_euros(cents: Column) -> Column:
     return cents / 100
+
+
+def decimal_text(x: Column) -> Column:
+    """A double as its shortest decimal text, never in scientific notation."""
+    text = x.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,20)").cast("string"), r"(\.[0-9]*?[1-9])0+$", "$1")
+    return F.when(text.contains("E"), plain).otherwise(text)

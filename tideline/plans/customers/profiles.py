@@ -200,10 +200,11 @@ FRENCH_MONTHS = ("janvier", "février", "mars", "avril", "mai", "juin", "juillet
 
 
 def french_date(d: F.Column) -> F.Column:
-    """'mardi 2 janvier 2024' for 2024-01-02."""
+    """'mardi 2 janvier 2024' for 2024-01-02; NULL for NULL."""
     day = F.get(F.array(*[F.lit(x) for x in FRENCH_DAYS]), F.dayofweek(d) - 1)
     month = F.get(F.array(*[F.lit(x) for x in FRENCH_MONTHS]), F.month(d) - 1)
-    return F.concat_ws(" ", day, F.dayofmonth(d).cast("string"), month, F.year(d).cast("string"))
+    return F.concat(day, F.lit(" "), F.dayofmonth(d).cast("string"), F.lit(" "), month, F.lit(" "),
+                    F.year(d).cast("string"))
 
 
 def helpdesk_profiles_of(profiles: DataFrame, segments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -160,7 +160,7 @@ def monthly_states(subscription_log: DataFrame, as_of: dt.date) -> DataFrame:
     sequence); each version is expanded into the month starts it covers (a
     bounded fan-out per version, no range join)."""
     v = distinct_versions(subscription_log).select("_id", "_sdc_sequence", "updatedat", "formula", "rate",
-                                                   "startingat", F.col("place._id").alias("place_id"))
+                                                   "startingat", F.col("place._id").alias("place_id"), F.col("user._id").alias("user_id"))
     w = Window.partitionBy("_id").orderBy("_sdc_sequence")
     v = v.withColumn("valid_to", F.lead("updatedat").over(w))
     last_month = lit_date(dt.date(as_of.year, as_of.month, 1))
@@ -174,7 +174,7 @@ def monthly_states(subscription_log: DataFrame, as_of: dt.date) -> DataFrame:
         F.when(to_on_start, F.add_months(to_day, -1)).otherwise(F.trunc(to_day, "month")))
     last = F.least(last, last_month)
     return v.where(first <= last).select(
-        "_id", "formula", "rate", "startingat", "place_id",
+        "_id", "formula", "rate", "startingat", "place_id", "user_id",
         F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
 
 

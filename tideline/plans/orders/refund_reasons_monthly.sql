@@ -1,6 +1,8 @@
 -- Refunded item pairs, returned items and amounts per refund month and reason.
+-- Only the newest version of each order counts.
 WITH docs AS (
-    SELECT DISTINCT * FROM sale_docs
+    SELECT DISTINCT _id, updatedat, payment, offerings FROM sale_docs
+    QUALIFY rank() OVER (PARTITION BY _id ORDER BY updatedat DESC) = 1
 ),
 refunds AS (
     SELECT d._id AS order_id, d.updatedat, unnest(d.payment.refunds) AS r, d.offerings
@@ -13,7 +15,7 @@ items AS (
     SELECT order_id, updatedat, r, line.value.name AS line_name, unnest(line.value.refundeditems) AS it FROM lines
 ),
 pairs AS (
-    SELECT DISTINCT order_id, updatedat,
+    SELECT order_id, updatedat,
        r.value.nth AS refund_nth, r.value.date AS refund_date, r.value.price.ttc AS refund_cents,
        line_name, it.value.paymentrefundnth AS item_refund_nth, it.value.reason AS reason,
        it.value.returnedcount AS returned_count, it.value.price.ttc AS item_cents, it.value.price.ht AS item_net_cents,

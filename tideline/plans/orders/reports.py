@@ -83,9 +83,7 @@ def baskets_by_place(spark: SparkSession, root: str) -> DataFrame:
     return baskets_by_place_of(newest_items(Sources(spark, root).sale_docs))
 
 
-def partial_refunds_of(sale_docs: DataFrame) -> DataFrame:
-    """Each payment refund paired with each refunded item of the same order
-    version, with a flag telling whether their refund numbers agree."""
+def _refund_pairs(sale_docs: DataFrame) -> DataFrame:
     refunds = sale_docs.select(
         F.col("_id").alias("order_id"), "updatedat",
         F.explode("payment.refunds.value").alias("refund"),
@@ -100,7 +98,13 @@ def partial_refunds_of(sale_docs: DataFrame) -> DataFrame:
         F.col("item.paymentrefundnth").alias("item_refund_nth"), F.col("item.reason").alias("reason"),
         F.col("item.returnedcount").alias("returned_count"), F.col("item.price.ttc").alias("item_cents"),
         F.col("item.price.ht").alias("item_net_cents"),
-        (F.col("refund.nth") == F.col("item.paymentrefundnth")).alias("numbers_match")).distinct()
+        (F.col("refund.nth") == F.col("item.paymentrefundnth")).alias("numbers_match"))
+
+
+def partial_refunds_of(sale_docs: DataFrame) -> DataFrame:
+    """Each payment refund paired with each refunded item of the same order
+    version, with a flag telling whether their refund numbers agree."""
+    return _refund_pairs(sale_docs).distinct()
 
 
 def partial_refunds(spark: SparkSession, root: str) -> DataFrame:
@@ -252,11 +256,13 @@ def regional_revenue(spark: SparkSession, root: str) -> DataFrame:
     return regional_revenue_of(alloc, src.pickup_points, src.postcode_areas)
 
 
-def refund_reasons_monthly_of(refunds: DataFrame) -> DataFrame:
+def refund_reasons_monthly_of(sale_docs: DataFrame) -> DataFrame:
     """Per refund month and reason: refunded item pairs, returned items, gross
     and net item amounts, and how many pairs carry matching refund numbers.
-    Only pairs whose refund and item numbers agree are counted as money."""
-    rows = refunds.withColumn("month", F.trunc(F.col("refund_date"), "month"))
+    Only pairs whose refund and item numbers agree are counted as money.  The
+    newest version of each order counts, with equal items one by one."""
+    newest = keep_latest(sale_docs.select("_id", "updatedat", "payment", "offerings").distinct(), ["_id"], "updatedat")
+    rows = _refund_pairs(newest).withColumn("month", F.trunc(F.col("refund_date"), "month"))
     matched = F.coalesce(F.col("numbers_match"), F.lit(False))
     return rows.groupBy("month", "reason").agg(
         F.count(F.lit(1)).alias("pairs"), F.count(F.when(matched, F.lit(1))).alias("matched_pairs"),
@@ -269,7 +275,7 @@ def refund_reasons_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Per refund month and reason: refunded item pairs, returned items, gross and net item amounts, and how
     many pairs carry matching refund numbers. Only pairs whose refund and item numbers agree are counted as
     money."""
-    return refund_reasons_monthly_of(partial_refunds_of(Sources(spark, root).sale_docs))
+    return refund_reasons_monthly_of(Sources(spark, root).sale_docs)
 
 
 def delivery_lead_times_of(sale_docs: DataFrame, within_days: int = 7) -> DataFrame:

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tideline.functions.dates import utc_date
+from tideline.operators.versions import pick_one
 from tideline.plans.customers.subscriptions import newest_versions
 from tideline.plans.orders.allocation import allocate
 from tideline.plans.orders.items import newest_items
@@ -50,3 +52,30 @@ def place_performance(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     return place_performance_of(src.pickup_points, allocate(newest_items(src.sale_docs)), src.subscription_log,
                                 src.sale_docs)
+
+
+def place_capacity_of(sale_docs: DataFrame, app_documents: DataFrame) -> DataFrame:
+    """Boxes due per pickup point and service day beside the point's cold storage.
+
+    The newest version of each box order counts, if paid or without a status.
+    ``free_boxes`` is negative where a point is overfull and NULL where nothing is
+    known of its capacity."""
+    orders = sale_docs.select(
+        "_id", "updatedat", "channel", F.col("payment.status").alias("status"),
+        F.col("delivery.place._id").alias("place_id"), utc_date(F.col("delivery.deliveryat")).alias("service_day"))
+    newest = pick_one(orders, ["_id"], [(c, "max") for c in ("updatedat", "channel", "status", "place_id", "service_day")])
+    boxes = newest.where((F.col("channel") == "combo") & (F.col("status").isNull() | (F.col("status") == "paid"))
+                         & F.col("place_id").isNotNull() & F.col("service_day").isNotNull()) \
+        .groupBy("place_id", "service_day").agg(F.count(F.lit(1)).alias("boxes"))
+    places = pick_one(app_documents.where(F.col("collection") == "places").select(
+        F.col("_id").alias("place_id"), "_sdc_sequence", F.col("storageboxes").cast("long").alias("storage_capacity"),
+        F.col("iceboxboxes").cast("long").alias("icebox_capacity")), ["place_id"], [("_sdc_sequence", "max")])
+    known = F.col("storage_capacity").isNotNull() | F.col("icebox_capacity").isNotNull()
+    free = F.coalesce("storage_capacity", F.lit(0)) + F.coalesce("icebox_capacity", F.lit(0)) - F.col("boxes")
+    return boxes.join(places.drop("_sdc_sequence"), "place_id", "left").select(
+        "place_id", "service_day", "boxes", "storage_capacity", "icebox_capacity", F.when(known, free).alias("free_boxes"))
+
+
+def place_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """Boxes delivered per pickup point and service day against the point's storage and icebox capacity."""
+    return place_capacity_of(Sources(spark, root).sale_docs, spark.read.parquet(f"{root}/app_documents.parquet"))

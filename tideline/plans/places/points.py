@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.dates import days_between, lit_date, months_between_calendar, utc_date, years_between_calendar
+from tideline.functions.numbers import decimal_text
 from tideline.functions.text import blank_to_null
 from tideline.operators.joins import lookup
 from tideline.operators.versions import pick_one
@@ -69,7 +70,7 @@ def place_dimension_of(pickup_points: DataFrame, postcode_areas: DataFrame, as_o
     today = lit_date(as_of)
     return joined.select(
         F.col("_id").alias("place_id"), "name", F.col("code_postal").alias("postcode"), "department", "region",
-        "zone", F.concat(F.col("lat").cast("string"), F.lit(","), F.col("lng").cast("string")).alias("geocode"),
+        "zone", F.concat(decimal_text(F.col("lat")), F.lit(","), decimal_text(F.col("lng"))).alias("geocode"),
         F.concat(F.lit(settings.phone_prefix), F.substring(F.col("phone"), 2, 9)).alias("phone"),
         days_between(created, today).alias("age_days"), months_between_calendar(created, today).alias("age_months"),
         years_between_calendar(created, today).alias("age_years"),

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.dates import lit_date
-from tideline.plans.customers.subscriptions import subscriber_status_of
+from tideline.plans.customers.subscriptions import active_box_states
 from tideline.plans.orders.allocation import allocate
 from tideline.plans.orders.items import newest_items
 from tideline.plans.retention.history import dated_allocation
@@ -70,8 +70,14 @@ def snapshot_labels(orders: DataFrame, window_days: int) -> DataFrame:
     return rows.distinct().withColumn("ordered", F.lit(1))
 
 
+def subscribers_by_month(subscription_log: DataFrame, as_of: dt.date) -> DataFrame:
+    """Users with an active box subscription at each month start, as known then."""
+    return active_box_states(subscription_log, as_of).where("user_id is not null").select(
+        "user_id", F.col("month").alias("snapshot")).distinct().withColumn("subscriber", F.lit(1.0))
+
+
 def _with_subscriber(features: DataFrame, subscribers: DataFrame) -> DataFrame:
-    return features.join(subscribers, "user_id", "left").withColumn(
+    return features.join(subscribers, ["user_id", "snapshot"], "left").withColumn(
         "subscriber", F.coalesce(F.col("subscriber"), F.lit(0.0)))
 
 
@@ -91,7 +97,8 @@ def churn_risk_scores_of(allocation: DataFrame, subscribers: DataFrame, as_of: d
         prev = months[-1] - dt.timedelta(days=1)
         months.append(dt.date(prev.year, prev.month, 1))
     cut = lit_date(months[-1])
-    train = examples.where(F.col("snapshot") < cut)
+    # Label windows of training examples end before the first test snapshot.
+    train = examples.where(F.col("snapshot") <= F.date_sub(cut, window))
     test = examples.where(F.col("snapshot") >= cut)
     model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
                              LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
@@ -112,6 +119,4 @@ def churn_risk_scores(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.
     snapshots."""
     src = Sources(spark, root)
     allocation = dated_allocation(allocate(newest_items(src.sale_docs)))
-    status = subscriber_status_of(src.app_accounts, src.subscription_log).select(
-        "user_id", (F.col("status") == "subscriber").cast("double").alias("subscriber"))
-    return churn_risk_scores_of(allocation, status, as_of)
+    return churn_risk_scores_of(allocation, subscribers_by_month(src.subscription_log, as_of), as_of)

@@ -91,7 +91,7 @@ PHASES = ("first_purchase", "shop_customer", "subscriber", "promoter", "mega", "
 def phase_rules(as_of: dt.date, settings: Settings = DEFAULTS) -> dict[str, F.Column]:
     """Conditions of each phase on a history row (NULL never matches)."""
     recent_bound = F.date_sub(lit_date(as_of), settings.churn_days)
-    recent = F.col("prev_order_date") >= recent_bound
+    recent = F.col("prev_order_date") > recent_bound  # less than churn_days ago
     subscribed = F.col("stripe_subscription_id").isNotNull()
     unsubscribed = (F.col("sub_before") == 1) & ~subscribed
     repeat = F.col("orders") > 1
@@ -109,9 +109,9 @@ def phase_rules(as_of: dt.date, settings: Settings = DEFAULTS) -> dict[str, F.Co
         & ((F.col("box_nth_sum") > settings.promoter_box_nth) | (net_aov > settings.promoter_aov)),
         "mega": repeat & subscribed & (net_revenue > settings.mega_revenue),
         "former": (unsubscribed & ~(F.coalesce(F.col("prev_shop_date") >= F.col("prev_box_date"), F.lit(False))
-                                    & F.coalesce(F.col("prev_shop_date") >= recent_bound, F.lit(False))))
+                                    & F.coalesce(F.col("prev_shop_date") > recent_bound, F.lit(False))))
         | ((F.coalesce(F.col("revenue_total"), F.lit(0)) == 0) & (shop_revenue == 0)
-           & (F.col("prev_order_date") < recent_bound)),
+           & (F.col("prev_order_date") <= recent_bound)),
         "other": F.lit(True),
     }
 

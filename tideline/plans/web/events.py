@@ -50,8 +50,10 @@ def load_events(web_events: DataFrame, start: dt.date = DEFAULTS.events_start,
         F.col("ecommerce.purchase_revenue").alias("purchase_revenue"), "items", "feed")
 
 
-def events(spark: SparkSession, root: str) -> DataFrame:
-    return load_events(Sources(spark, root).web_events)
+def events(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+           as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Events dated from ``start`` through the day before ``as_of``."""
+    return load_events(Sources(spark, root).web_events, start, as_of)
 
 
 def publish_events(events_df: DataFrame, target: str, files_per_day: int = 4) -> str:
@@ -102,9 +104,10 @@ def daily_visitors_of(ev: DataFrame) -> DataFrame:
     return ev.groupBy("event_day").agg(F.countDistinct("user_pseudo_id").alias("visitors"))
 
 
-def daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+def daily_visitors(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+                   as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Distinct visitors per event day."""
-    return daily_visitors_of(events(spark, root))
+    return daily_visitors_of(events(spark, root, start, as_of))
 
 
 def event_reach_of(ev: DataFrame) -> DataFrame:
@@ -117,22 +120,26 @@ def event_reach_of(ev: DataFrame) -> DataFrame:
     return out.select(*GROUP, "event_name", "visitors", "total_visitors")
 
 
-def event_reach(spark: SparkSession, root: str) -> DataFrame:
+def event_reach(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+                as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Distinct visitors per group and event name, with the group's total."""
-    return event_reach_of(events(spark, root))
+    return event_reach_of(events(spark, root, start, as_of))
+
 
+def approx_daily_reach_of(ev: DataFrame, log_buckets: int = 12) -> DataFrame:
+    """Approximate distinct visitors per group, from sketches merged across tasks.
 
-def approx_daily_reach_of(ev: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct visitors per group (HyperLogLog++ sketches merged
-    across tasks; about 1 % relative standard error by default)."""
+    Small groups are stored as lists and counted almost exactly; large ones have about
+    1.6 % relative standard error by default."""
     return ev.groupBy(*GROUP).agg(
-        F.approx_count_distinct("user_pseudo_id", relative_error).cast("double").alias("visitors_estimate"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_pseudo_id", log_buckets)), F.lit(0))
+        .cast("double").alias("visitors_estimate"))
 
 
-def approx_daily_reach(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct visitors per group (HyperLogLog++ sketches merged across tasks; about 1 % relative
-    standard error by default)."""
-    return approx_daily_reach_of(events(spark, root))
+def approx_daily_reach(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+                       as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Approximate distinct visitors per group, from sketches merged across tasks."""
+    return approx_daily_reach_of(events(spark, root, start, as_of))
 
 
 INTERACTION_EVENTS = ("first_visit", "session_start", "screenInteraction", "view_search_results", "add_to_cart",
@@ -170,10 +177,11 @@ def interaction_funnel_of(ev: DataFrame) -> DataFrame:
     return out.select(*GROUP, "measure", F.coalesce("visitors", F.lit(0)).cast("bigint").alias("visitors"))
 
 
-def interaction_funnel(spark: SparkSession, root: str) -> DataFrame:
+def interaction_funnel(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+                       as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Visitors per group for each key event name, checkout category and category/action pair; every group gets
     every measure (0 when none)."""
-    return interaction_funnel_of(events(spark, root))
+    return interaction_funnel_of(events(spark, root, start, as_of))
 
 
 def landing_pages_of(ev: DataFrame) -> DataFrame:
@@ -184,9 +192,10 @@ def landing_pages_of(ev: DataFrame) -> DataFrame:
         F.lower(param_string(p, "page_location")).alias("landing_url"))
 
 
-def landing_pages(spark: SparkSession, root: str) -> DataFrame:
+def landing_pages(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+                  as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Each session start with its session id and lower-cased landing URL."""
-    return landing_pages_of(events(spark, root))
+    return landing_pages_of(events(spark, root, start, as_of))
 
 
 def page_views_of(ev: DataFrame) -> DataFrame:
@@ -196,9 +205,10 @@ def page_views_of(ev: DataFrame) -> DataFrame:
     return views.groupBy(*GROUP, "url", "title").agg(F.count(F.lit(1)).alias("views"))
 
 
-def page_views(spark: SparkSession, root: str) -> DataFrame:
+def page_views(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+               as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Page view counts per day, device, channel, lower-cased URL and title."""
-    return page_views_of(events(spark, root))
+    return page_views_of(events(spark, root, start, as_of))
 
 
 SIGNED_IN_EVENTS = ("signUp", "signIn", "signInCheck")
@@ -217,9 +227,10 @@ def identified_traffic_of(ev: DataFrame) -> DataFrame:
     return out.withColumn("not_connected", F.col("sessions") - F.col("connected"))
 
 
-def identified_traffic(spark: SparkSession, root: str) -> DataFrame:
+def identified_traffic(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+                       as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Sessions per group: all, signed-in, of subscribers and of leads (by id alone)."""
-    return identified_traffic_of(events(spark, root))
+    return identified_traffic_of(events(spark, root, start, as_of))
 
 
 SESSION_FLAGS = ("screenInteraction", "signInCheck", "orderComplete", "checkout", "add_to_cart", "purchase",
@@ -252,10 +263,11 @@ def acquisition_channels_of(ev: DataFrame) -> DataFrame:
         *[F.sum(e).alias(f"sessions_{e}") for e in SESSION_FLAGS])
 
 
-def acquisition_channels(spark: SparkSession, root: str) -> DataFrame:
+def acquisition_channels(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+                         as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Per session: greatest campaign tags and engagement, and whether it saw each of ten events; then per day,
     device, channel and tags: sessions, visitors, users, engaged sessions and sessions per event."""
-    return acquisition_channels_of(events(spark, root))
+    return acquisition_channels_of(events(spark, root, start, as_of))
 
 
 CHECKOUT_EVENTS = ("screenInteraction", "orderComplete", "addToCart", "checkout")
@@ -269,9 +281,10 @@ def checkout_steps_of(ev: DataFrame) -> DataFrame:
         param_string(p, "subscription_rate").alias("subscription_rate")).distinct()
 
 
-def checkout_steps(spark: SparkSession, root: str) -> DataFrame:
+def checkout_steps(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+                   as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Distinct checkout interactions: day, device, channel, visitor, category, action, label and cadence."""
-    return checkout_steps_of(events(spark, root))
+    return checkout_steps_of(events(spark, root, start, as_of))
 
 
 def web_transactions_of(ev: DataFrame) -> DataFrame:
@@ -283,9 +296,10 @@ def web_transactions_of(ev: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def web_transactions(spark: SparkSession, root: str) -> DataFrame:
+def web_transactions(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+                     as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Distinct purchase events per item with transaction id, session and revenue."""
-    return web_transactions_of(events(spark, root))
+    return web_transactions_of(events(spark, root, start, as_of))
 
 
 def event_reach_wide_of(ev: DataFrame, names: list[str]) -> DataFrame:

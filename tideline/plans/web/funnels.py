@@ -7,10 +7,13 @@ category labelled 'stepk'.  No order or time limit links the steps.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.plans.web.events import GROUP, checkout_steps_of, events
+from tideline.settings import DEFAULTS
 
 # Steps of each funnel.
 FUNNELS = {
@@ -28,11 +31,14 @@ def listed_steps(funnels: dict[str, tuple[int, ...]] = FUNNELS):
 
 
 def step_of(steps: DataFrame) -> DataFrame:
-    """Each checkout row's (funnel, step), when it is a listed step."""
+    """Each checkout row's (funnel, step), when it is a listed step.
+
+    Labels are compared as text, so 'step01' or a label of any length is no step."""
     step0 = ((F.col("event_action") == "step0") & (F.col("checkout_category") == "outsideFunnel"))
-    k = F.regexp_extract(F.col("event_label"), r"^step([0-9]+)$", 1)
-    general = F.when((k != "") & (k.cast("int") >= 1),
-                     F.struct(F.col("checkout_category").alias("funnel"), k.cast("int").alias("step")))
+    labels = F.create_map(*[F.lit(x) for k in sorted({s for own in FUNNELS.values() for s in own if s})
+                            for x in (f"step{k}", k)])
+    k = F.try_element_at(labels, F.col("event_label"))
+    general = F.when(k.isNotNull(), F.struct(F.col("checkout_category").alias("funnel"), k.alias("step")))
     zero = F.when(step0, F.struct(F.col("event_label").alias("funnel"), F.lit(0).alias("step")))
     tagged = steps.select("*", F.explode(F.array_compact(F.array(zero, general))).alias("fs"))
     return tagged.where(F.array_contains(listed_steps(), F.col("fs"))) \
@@ -57,10 +63,11 @@ def step_funnels_of(steps: DataFrame) -> DataFrame:
     return _funnel_counts(steps, ["event_day", "device_category"], FUNNELS)
 
 
-def step_funnels(spark: SparkSession, root: str) -> DataFrame:
+def step_funnels(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+                 as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Visitors per (day, device, funnel, step) for every listed step of every funnel and every (day, device)
     with checkout activity."""
-    return step_funnels_of(checkout_steps_of(events(spark, root)))
+    return step_funnels_of(checkout_steps_of(events(spark, root, start, as_of)))
 
 
 def shop_funnel_by_channel_of(steps: DataFrame) -> DataFrame:
@@ -69,6 +76,22 @@ def shop_funnel_by_channel_of(steps: DataFrame) -> DataFrame:
     return out.select(*GROUP, "step", "visitors")
 
 
-def shop_funnel_by_channel(spark: SparkSession, root: str) -> DataFrame:
+def shop_funnel_by_channel(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+                           as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Shop funnel visitors per step by day, device and channel."""
-    return shop_funnel_by_channel_of(checkout_steps_of(events(spark, root)))
+    return shop_funnel_by_channel_of(checkout_steps_of(events(spark, root, start, as_of)))
+
+
+CHANNEL_FUNNELS = ("subscriptionFunnel", "plusFunnel", "giftcardFunnel")
+
+
+def funnels_by_channel_of(steps: DataFrame) -> DataFrame:
+    """Visitors per step of the subscription, add-on and gift card funnels by day,
+    device and channel, for every group with checkout activity."""
+    return _funnel_counts(steps, GROUP, {name: FUNNELS[name] for name in CHANNEL_FUNNELS})
+
+
+def funnels_by_channel(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
+                       as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Subscription, add-on and gift card funnel visitors per step by day, device and channel."""
+    return funnels_by_channel_of(checkout_steps_of(events(spark, root, start, as_of)))

@@ -109,26 +109,34 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> str | None:
     """Write one micro-batch's full result as version ``batch_id`` of ``table``.
 
     Versions sort by batch id, so the latest committed one is the current
-    result; a replayed batch whose version is already committed is skipped."""
+    result; a replayed batch whose version is already committed is skipped.
+    Attempts of a batch are numbered, so only its own folders are looked up,
+    however many batches came before."""
     spark = df.sparkSession
-    name = f"{_PREFIX}{batch_id:012d}"
-    for done in _committed_versions(spark, table):
-        if done.rsplit("/", 1)[-1].startswith(name):
+    attempt = 0
+    while True:
+        path = f"{table.rstrip('/')}/{_PREFIX}{batch_id:012d}-{attempt:04d}"
+        fs, folder = _fs(spark, path)
+        if not fs.exists(folder):
+            break
+        if fs.exists(_jpath(spark, f"{path}/_SUCCESS")):
             return None
-    path = f"{table.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}"
+        attempt += 1
     _write(df, path, None)
     return path
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def has_rows_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to an append-only table was ever committed.  A stopped first
+    write leaves only names that start with an underscore or a dot."""
     fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    return bool(fs.exists(p)) and any(status.getPath().getName()[0] not in "_." for status in fs.listStatus(p))
 
 
 def stored_max(spark: SparkSession, path: str, mark: str):
     """Greatest stored value of ``mark`` in an append-only table, or None when
     the table does not exist."""
-    if not table_exists(spark, path):
+    if not has_rows_committed(spark, path):
         return None
     return spark.read.parquet(path).agg(F.max(mark)).first()[0]
 
