@@ -127,18 +127,6 @@ def test_retention_example(spark):
     assert feb.retention == 0.5 and feb.lifetime == 2.0 and feb.rpc == 30.0 and feb.value == 60.0
 
 
-def test_lead_status_ignores_null_place_emails(spark):
-    from tideline.plans.places.crm import crm_lead_status_of
-    places = spark.createDataFrame([("p1", "a@example.com"), ("p2", None)], "_id string, email string")
-    companies = spark.createDataFrame(
-        [("c1", "A", "a@example.com", None, ts(2023, 1, 1)), ("c2", "B", "b@example.com", "OPEN", ts(2023, 1, 1)),
-         ("c3", "C", "c@example.com", None, ts(2023, 1, 1)), ("c4", "D", "d@example.com", "CONNECTED", ts(2023, 1, 1)),
-         ("c5", "B2", "b@example.com", "NEW", ts(2022, 1, 1))],
-        "company_id string, name string, email string, lead_status string, modified_at timestamp")
-    got = {r.company_id: r.lead_status for r in crm_lead_status_of(companies, places).collect()}
-    assert got == {"c1": "OPEN", "c2": "IN_PROGRESS", "c3": "NEW", "c4": "CONNECTED"}
-
-
 def test_churn_starts_after_ninety_days(spark):
     from tideline.plans.finance.charges import payment_customer_kpis_of
     as_of = dt.date(2023, 6, 1)
@@ -184,3 +172,24 @@ def test_array_element_access(spark):
     assert df.select(element(F.col("a"), 1), element(F.col("a"), 5)).first() == (2, None)
     with pytest.raises(Exception):
         df.select(element(F.col("a"), 5, strict=True)).collect()
+
+
+def test_companies_are_matched_by_email(spark):
+    # Made-up companies.
+    from tideline.plans.places.crm import crm_lead_status_of, partner_audit_of
+
+    day = dt.datetime(2024, 1, 1)
+    companies = spark.createDataFrame(
+        [(1, "a@x.example", "OPEN", day), (2, "a@x.example", None, None), (3, "b@x.example", "OPEN", day),
+         (4, "c@x.example", None, day), (5, None, "OPEN", day), (6, "", None, day), (7, "A@x.example", "CONNECTED", day)],
+        "company_id long, email string, lead_status string, modified_at timestamp")
+    places = spark.createDataFrame([("p1", "a@x.example"), ("p2", "a@x.example"), ("p3", None), ("p4", "")],
+                                   "_id string, email string")
+    got = {r.company_id: (r.known_place, r.new_lead_status) for r in crm_lead_status_of(companies, places).collect()}
+    assert got == {1: (True, "OPEN"), 3: (False, "IN_PROGRESS"), 4: (False, "NEW"), 5: (False, "OPEN"), 6: (False, None),
+                   7: (False, "CONNECTED")}
+    audit = {(r.company_id, r.place_id, r.partner_status, r.lead_status)
+             for r in partner_audit_of(companies, places).collect()}
+    partner, former = ("partner", "OPEN"), ("former partner", "IN_PROGRESS")
+    assert audit == {(1, "p1", *partner), (1, "p2", *partner), (2, "p1", *partner), (2, "p2", *partner),
+                     (3, None, *former), (4, None, *former), (7, None, *former)}

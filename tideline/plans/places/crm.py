@@ -1,53 +1,64 @@
-"""CRM views of pickup points: lead status updates and the partner audit.
+"""CRM companies matched with pickup points by e-mail.
 
-Companies come from the CRM export: company_id, name, email, lead_status,
-modified_at.  E-mails are compared as exact text.
+The CRM export wraps each property as ``{value}``.  E-mails are compared as exact text;
+NULL and empty ones match nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.versions import pick_one
+from tideline.sources.readers import Sources
 
-COMPANY_COLUMNS = ["company_id", "name", "email", "lead_status", "modified_at"]
 
+def companies_of(crm_companies: DataFrame) -> DataFrame:
+    """The export's companies with plain columns."""
+    return crm_companies.select(
+        F.col("id").alias("company_id"), F.col("property_email.value").alias("email"),
+        F.col("property_lead_status.value").alias("lead_status"), F.col("lastmodifieddate.value").alias("modified_at"))
 
-def newest_companies(companies: DataFrame) -> DataFrame:
-    """The most recently modified company per e-mail (ties to the greatest id)."""
-    rows = companies.where(F.col("email").isNotNull()).select(*COMPANY_COLUMNS)
-    return pick_one(rows, ["email"], [("modified_at", "max"), ("company_id", "max")])
 
-
-def known_place_emails(pickup_points: DataFrame) -> DataFrame:
-    """Distinct non-NULL pickup-point e-mails (a NULL e-mail never matches)."""
-    return pickup_points.select("email").where(F.col("email").isNotNull() & (F.col("email") != "")).distinct()
+def _place_emails(pickup_points: DataFrame) -> DataFrame:
+    return pickup_points.where("email is not null and email <> ''").select("email", F.col("_id").alias("place_id"))
 
 
 def crm_lead_status_of(companies: DataFrame, pickup_points: DataFrame) -> DataFrame:
     """New lead status per company: 'OPEN' when its e-mail is a pickup point's;
-    otherwise an 'OPEN' lead goes back to 'IN_PROGRESS', a lead without status
-    becomes 'NEW' and any other status is kept."""
-    latest = newest_companies(companies)
-    known = known_place_emails(pickup_points).withColumn("is_place", F.lit(True))
-    joined = latest.join(known, "email", "left")
+    otherwise an 'OPEN' lead goes back to 'IN_PROGRESS' and one without status becomes
+    'NEW'.  Of companies sharing an e-mail the last modified stays; companies without
+    e-mail all stay as they are."""
+    has_email = F.coalesce(F.col("email") != "", F.lit(False))
+    columns = ["company_id", "email", "lead_status"]
+    newest = pick_one(companies.where(has_email), ["email"], [("modified_at", "max"), ("company_id", "max")])
+    rows = newest.select(*columns).union(companies.where(~has_email).select(*columns))
+    known = _place_emails(pickup_points).select("email").distinct().withColumn("known_place", F.lit(True))
+    joined = rows.join(known, "email", "left").withColumn("known_place", F.coalesce("known_place", F.lit(False)))
     status = F.col("lead_status")
-    new_status = (F.when(F.col("is_place"), F.lit("OPEN"))
-                  .when(status == "OPEN", F.lit("IN_PROGRESS"))
-                  .when(status.isNull(), F.lit("NEW")).otherwise(status))
-    return joined.select("company_id", "name", "email", F.col("lead_status").alias("previous_status"),
-                         new_status.alias("lead_status"), F.coalesce("is_place", F.lit(False)).alias("is_place"))
+    new_status = (F.when(F.col("known_place"), "OPEN").when(has_email & (status == "OPEN"), "IN_PROGRESS")
+                  .when(has_email & status.isNull(), "NEW").otherwise(status))
+    return joined.select(*columns, "known_place", new_status.alias("new_lead_status"))
+
+
+def crm_lead_status(spark: SparkSession, root: str) -> DataFrame:
+    """New CRM lead status per company from whether its e-mail belongs to a pickup point."""
+    return crm_lead_status_of(companies_of(spark.read.parquet(f"{root}/crm_companies.parquet")),
+                              Sources(spark, root).pickup_points)
 
 
 def partner_audit_of(companies: DataFrame, pickup_points: DataFrame) -> DataFrame:
-    """CRM companies with an e-mail, 'partner' when a pickup point has that
-    e-mail and 'former_partner' otherwise, with the matched point."""
-    rows = companies.where(F.col("email").isNotNull() & (F.col("email") != "")) \
-        .select("company_id", "name", "email").distinct()
-    places = pickup_points.where(F.col("email").isNotNull()).groupBy("email") \
-        .agg(F.max("_id").alias("place_id"), F.max("name").alias("place_name"))
-    joined = rows.join(places, "email", "left")
-    return joined.select("company_id", "name", "email", "place_id", "place_name",
-                         F.when(F.col("place_id").isNotNull(), F.lit("partner"))
-                         .otherwise(F.lit("former_partner")).alias("partner_status"))
+    """Companies with an e-mail beside every pickup point that has it: 'partner' with a
+    match, 'former partner' without."""
+    rows = companies.where("email is not null and email <> ''").select("company_id", "email")
+    joined = rows.join(_place_emails(pickup_points), "email", "left")
+    match = F.col("place_id").isNotNull()
+    return joined.select("company_id", "place_id", "email",
+                         F.when(match, "partner").otherwise("former partner").alias("partner_status"),
+                         F.when(match, "OPEN").otherwise("IN_PROGRESS").alias("lead_status"))
+
+
+def partner_audit(spark: SparkSession, root: str) -> DataFrame:
+    """CRM companies with an e-mail, labelled partner or former partner by pickup-point e-mail."""
+    return partner_audit_of(companies_of(spark.read.parquet(f"{root}/crm_companies.parquet")),
+                            Sources(spark, root).pickup_points)
