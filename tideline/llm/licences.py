@@ -8,6 +8,8 @@ their words.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,8 @@ TEMPLATES = {
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
 }
 LEAST_DICE = 0.8
+# Words too common to tell a notice from other text.
+COMMON_WORDS = frozenset("a an and any by for from in is of on or that the this to under with work you".split())
 
 
 def _plain(text: Column) -> Column:
@@ -59,12 +63,11 @@ def _pairs(passage: Column) -> Column:
                       lambda a, b: F.when(b.isNotNull(), F.concat_ws(" ", a, b)).otherwise(""))
 
 
-def _passages(text: Column) -> Column:
+def _passages(plain: Column) -> Column:
     """The distinct lines, paragraphs and whole of a plain text."""
     def joined(passage: Column) -> Column:
         return F.trim(F.regexp_replace(passage, r"[ \n]+", " "))
 
-    plain = _plain(text)
     paragraphs = F.split(plain, r"\n ?\n[ \n]*")
     return F.array_distinct(F.concat(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), F.transform(paragraphs, joined),
                                      F.array(joined(plain))))
@@ -77,7 +80,7 @@ def _anchors(pairs: list[str], least_dice: float) -> set[str]:
     size = len(pairs)
     spare = size - least_dice * (size + size * least_dice / (2 - least_dice)) / 2
     chosen: set[str] = set()
-    for word in sorted({w for pair in pairs for w in pair.split()}, key=lambda w: (-len(w), w)):
+    for word in sorted({w for pair in pairs for w in pair.split()}, key=lambda w: (w in COMMON_WORDS, -len(w), w)):
         if sum(not chosen.isdisjoint(pair.split()) for pair in pairs) > spare:
             break
         chosen.add(word)
@@ -113,11 +116,15 @@ def licence_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEM
 
     # Most texts hold none of a few long words and are done after one look.
     anchors = sorted(set().union(*(_anchors(own, least_dice) for _, _, own in known)))
-    possible = F.coalesce(F.col("text").rlike(rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(anchors)})(?![\p{{L}}\p{{N}}])"),
-                          F.lit(False))
-    text = F.when(possible, F.col("text")).otherwise("")
-    candidates = F.transform(F.filter(_passages(text), lambda p: fits(_size(p))), lambda p: F.struct(
+    tests = [F.contains("lower", F.lit(word)) for word in anchors if len(word) > 3]
+    if short := [word for word in anchors if len(word) <= 3]:
+        tests.append(F.col("lower").rlike(rf"(?<![a-z0-9])(?:{'|'.join(short)})(?![a-z0-9])"))
+    possible = functools.reduce(lambda a, b: a | b, tests)
+    plain = docs.select("doc_id", "text", F.lower("text").alias("lower")).select(
+        "doc_id", _plain(F.when(possible, F.col("text")).otherwise("")).alias("plain"))
+    candidates = F.transform(F.filter("passages", lambda p: fits(_size(p))), lambda p: F.struct(
         p.alias("passage"), _size(p).alias("size"), _pairs(p).alias("pairs")))
+    docs = plain.select("doc_id", _passages(F.col("plain")).alias("passages"))
     found = docs.select("doc_id", candidates.alias("passages")).select(
         "doc_id", F.transform("passages", scored).alias("passages"))
     return found.select("doc_id", F.transform(
