@@ -53,3 +53,21 @@ def test_replies_are_linked_and_lose_their_quotes(spark):
              for r in quotes.linked_replies(spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert found == {1: (1, None, 0, "Lunch at noon?"), 2: (1, 1, 1, "Fine."), 3: (1, 2, 2, "Where?"),
                      4: (4, None, 0, "Another matter"), 5: (5, None, 0, "Hello"), 6: (6, None, 0, ""), 7: (4, 4, 1, "Fine.")}
+
+
+def test_common_phrases_do_not_join_threads(spark):
+    # Made-up mails.
+    rows = [(1, "Lunch?"), (2, "Fine.\n> Lunch?"), (3, "Dinner?"), (4, "Fine.\n> Dinner?"), (5, "Great.\n> Fine."),
+            (6, "Where?\n> Fine.\n> > Lunch?"), (7, "Fine.\n\nThe bill is paid."), (8, "Fine."),
+            (9, "Good.\n> Fine.\n\n> The bill is paid.\n\n> Bye")]
+    table = spark.createDataFrame(rows, "message_id long, text string")
+    found = {r.message_id: (r.thread_id, r.parent_id) for r in quotes.linked_replies(table).collect()}
+    assert found == {1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (3, 4), 6: (1, 2), 7: (7, None),
+                     8: (8, None), 9: (7, 7)}
+
+
+def test_latest_origins_of_a_phrase_in_every_message(spark):
+    # Made-up mails: pairs of a phrase and its answer.
+    table = spark.range(2000).selectExpr("id as message_id", "if(id % 2 = 0, 'Thanks', 'Bye\n> thanks') as text")
+    found = quotes.linked_replies(table)
+    assert found.where("not parent_id <=> if(message_id % 2 = 0, null, message_id - 1)").isEmpty()
