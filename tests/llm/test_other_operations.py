@@ -71,3 +71,12 @@ def test_latest_origins_of_a_phrase_in_every_message(spark):
     table = spark.range(2000).selectExpr("id as message_id", "if(id % 2 = 0, 'Thanks', 'Bye\n> thanks') as text")
     found = quotes.linked_replies(table)
     assert found.where("not parent_id <=> if(message_id % 2 = 0, null, message_id - 1)").isEmpty()
+
+
+def test_replies_to_missing_and_empty_messages_keep_their_thread(spark):
+    # Made-up mails; the third of the first thread is missing, the second of the other is empty.
+    rows = [(1, "Lunch?"), (2, "Fine.\n> Lunch?"), (4, "See you.\n> At noon.\n> > Fine.\n> > > Lunch?"),
+            (5, "Dinner?"), (6, "> Dinner?"), (7, "Hello?\n> \n> > Dinner?"), (8, "So?\n> Gone.\n> > > Dinner?")]
+    table = spark.createDataFrame(rows, "message_id long, text string")
+    found = {r.message_id: (r.thread_id, r.parent_id) for r in quotes.linked_replies(table).collect()}
+    assert found == {1: (1, None), 2: (1, 1), 4: (1, 2), 5: (5, None), 6: (5, 5), 7: (5, 6), 8: (5, 6)}

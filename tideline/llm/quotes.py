@@ -62,8 +62,10 @@ def _described(text: str | None) -> dict:
         "text": own,
         "passages": [{"level": level, "key": _key(p), "length": len(p)} for level in levels for p in levels[level]],
         "whole": list({_key(whole[0], b) for b in {"", whole[1]} if whole[0] or b}), "parts": list(parts(0)),
-        "answered": _key(whole[1], whole[2]) if whole[1] else None,
-        "quoted": [{"level": level, "key": key} for level in (1,) for key in parts(level)]}
+        "answered": _key(whole[1], whole[2]) if levels.keys() & {1, 2} else None,
+        # Above a quote may be that of a message without text.
+        "quoted": [{"level": level, "key": key} for level in sorted({*levels, *(n - 1 for n in levels)}) if level > 0
+                   for key in parts(level)]}
 
 
 _PASSAGES = "array<struct<level: int, key: binary, length: int>>"
@@ -142,14 +144,15 @@ def linked_replies(messages: DataFrame) -> DataFrame:
     """Threads of ``messages(message_id, text)``, whose numeric ids ascend in the order of sending.
 
     Returns one row per message: ``thread_id`` (the first message's id), ``message_id``,
-    ``parent_id`` (the message it answers, or null), ``depth`` (answers since the start) and
+    ``parent_id`` (the message it answers, or null), ``depth`` (links to the start) and
     ``text`` without quotes.  Ordering a thread by ``depth`` and ``message_id`` gives its
     conversation.
 
     A message answers the latest earlier one whose text and quotes are what it quotes.
-    If there is none, the latest earlier messages with each quoted passage are compared,
-    and the one that holds most of the quoted text counts.  Quotes of unknown messages are
-    dropped as well; a null text is an empty message.  Repeated rows are one message."""
+    If there is none, the latest earlier messages with each passage of any quote level are
+    compared, and the one that holds most of the quoted text counts; so an answer to an
+    unknown message is linked to the nearest known one above it.  Quotes of unknown messages
+    are dropped as well; a null text is an empty message.  Repeated rows are one message."""
     messages = messages.where("message_id is not null")
     kind = messages.schema["message_id"].dataType.simpleString()
     cuts = messages.agg(F.percentile_approx("message_id", [i / CHUNKS for i in range(1, CHUNKS)])).first()[0] or []
