@@ -57,6 +57,14 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert found == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_links_behind_a_smaller_document_need_one_shared_band(spark):
+    # Made-up texts: the last two are linked, share a single band, and the first is in it.
+    words = [f"{letter}59" for letter in "abcdefgh"]
+    rows = [(i, " ".join(words[:n])) for i, n in enumerate((6, 7, 8))]
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 1, 2: 1}
+
+
 def test_benchmark_leaks_equal_a_search_for_every_window(spark, docs, texts):
     items = {"a": texts[3], "b": " ".join(texts[4].split()[5:17]), "c": "ONE, two", "d": None, "e": "--", "f": texts[3]}
     windows = defaultdict(set)
