@@ -119,6 +119,18 @@ def test_secrets_at_their_places(spark):
                      6: [("hex", 0, 17)], 7: []}
 
 
+def test_short_random_keys_are_found_where_they_are_common(spark):
+    # Made-up credentials.
+    pick = random.Random(2)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    rows = [(i, f"use {''.join(pick.choices(letters, k=20))} here") for i in range(100)]
+    rows += [(100 + i, f"{word} and so on") for i, word in enumerate(
+        ("Internationalisation", "Misunderstandings", "characteristically", "Telecommunications", "12345678901234567"))]
+    found = {r.doc_id for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+             if [(s.kind, s.start, s.end) for s in r.spans] == [("random", 4, 24)]}
+    assert len(found) > 80 and max(found) < 100
+
+
 def test_licence_notices(spark):
     rows = [(1, "Text.\nReleased under the MIT License.\nMore text."), (2, "Licensed under the\nApache License,\nVersion 2.0"),
             (3, "The licence of poets is an old one."), (4, None), (5, "")]

@@ -1,15 +1,16 @@
 """Secrets in texts: known patterns, and random-looking strings by a test battery.
 
-A long unbroken string that no pattern explains is tested for randomness in the alphabet
+An unbroken string that no pattern explains is tested for randomness in the alphabet
 it seems to be written in: are its characters used evenly (chi-squared), does it change
 between the alphabet's halves as often as chance has it (runs), and are neighbours
-unrelated (serial correlation)?  Strings of the same alphabet and similar length are
+unrelated (serial correlation, equal steps)?  Strings of the same alphabet and similar length are
 judged together, so that among those reported the expected share of ordinary text stays
 below a set rate; short strings, which prove little, need stronger evidence.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from dataclasses import dataclass
 
@@ -55,7 +56,7 @@ ENCODINGS = (
     Encoding("base36", string.digits + string.ascii_lowercase, 0.066),
     Encoding("base64", string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/", 0.066),
 )
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"
+MOST_BITS = 60
 _SPAN = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 
@@ -88,16 +89,37 @@ def _pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[spans(rank, p) for rank, p in enumerate(PATTERNS)])).cast(_SPAN)
 
 
+def _unevenness(squares: Column | float, size: Column | int, e: Encoding) -> tuple[Column | float, Column | float]:
+    """Chi-squared beyond that of ordinary text, and its variance, from the sum of the
+    characters' squared counts."""
+    base = len(e.alphabet)
+    # Text repeats characters more than chance does: its chi-squared is this much greater.
+    excess = size * (base * e.text_repeats - 1)
+    return squares * base / size - size - (base - 1 + excess), 2 * (base - 1 + 2 * excess)
+
+
+def least_length(e: Encoding, false_rate: float) -> int:
+    """Length from which a string can be evident at all: that with the most even characters
+    is found in ordinary text no more often than ``false_rate``."""
+    base = len(e.alphabet)
+    needed = min(math.ceil(-math.log2(false_rate)), MOST_BITS)
+    size = 1
+    while True:
+        each, more = divmod(size, base)
+        beyond, variance = _unevenness(more * (each + 1) ** 2 + (base - more) * each ** 2, size, e)
+        if beyond < 0 and math.floor(beyond ** 2 / variance / 2 / math.log(2) + 1) >= needed:
+            return size
+        size += 1
+
+
 def _bits(plain: Column, e: Encoding) -> Column:
     """The battery for one alphabet: ordinary text looks this random once in ``2 ** bits``
     strings at most; 0 if a test finds structure."""
     size, base, half = F.length(plain), len(e.alphabet), len(e.alphabet) // 2
     squares = F.aggregate(F.array(*map(F.lit, e.alphabet)), F.lit(0.0), lambda total, c: total + F.pow(
         (size - F.length(F.replace(plain, c, F.lit("")))).cast("double"), F.lit(2)))
-    chi2 = squares * base / size - size
-    # Text repeats characters more than chance does: its chi-squared is this much greater.
-    excess = size * (base * e.text_repeats - 1)
-    z = (chi2 - (base - 1 + excess)) / F.sqrt(2 * (base - 1 + 2 * excess))
+    beyond, variance = _unevenness(squares, size, e)
+    z = beyond / F.sqrt(variance)
     halves = F.translate(plain, e.alphabet, "0" * half + "1" * (base - half))
     changes = sum((size - F.length(F.replace(halves, F.lit(edge), F.lit("")))) / 2 for edge in ("01", "10"))
     turn = 2 * half * (base - half) / base ** 2
@@ -105,26 +127,39 @@ def _bits(plain: Column, e: Encoding) -> Column:
     places = F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(e.alphabet), c) - (base + 1) / 2)
     products = F.zip_with(places, F.slice(places, 2, size), lambda x, y: F.coalesce(x * y, F.lit(0.0)))
     serial = F.aggregate(products, F.lit(0.0), lambda total, x: total + x) * 12 / (base ** 2 - 1) / F.sqrt(size)
-    bits = F.floor(F.least(z * z / 2 / F.log(F.lit(2.0)) + 1, F.lit(60.0)))
-    return F.when((z < 0) & (F.abs(runs) < 4) & (F.abs(serial) < 4), bits).otherwise(0).cast("int")
+    # Rows such as "abcdefgh" use their characters evenly, but go on in equal steps.
+    steps = F.zip_with(F.slice(places, 2, size), places, lambda x, y: x - y)
+    equal = F.size(F.filter(F.zip_with(F.slice(steps, 2, size), steps, lambda x, y: x == y), lambda same: same))
+    bits = F.floor(F.least(z * z / 2 / F.log(F.lit(2.0)) + 1, F.lit(float(MOST_BITS))))
+    return F.when((z < 0) & (F.abs(runs) < 4) & (F.abs(serial) < 4) & (equal * 2 < size), bits).otherwise(0).cast("int")
 
 
-def _evidence(value: Column) -> Column:
-    """``class`` (encoding and length) and ``bits`` of a string."""
+def _evidence(value: Column, least: list[int]) -> Column:
+    """``class`` (encoding and length) and ``bits`` of a string; null if it is shorter than the
+    ``least`` length of its encoding."""
     plain = F.translate(value, "-_", "+/")
     result = F.lit(None)
     for code, e in reversed(list(enumerate(ENCODINGS))):
-        length_class = F.floor(F.log2(F.length(plain))) * len(ENCODINGS) + code
-        result = F.when(plain.rlike(f"^[{e.alphabet}]+$"), F.struct(
-            length_class.cast("int").alias("class"), _bits(plain, e).alias("bits"))).otherwise(result)
+        # Half octaves, so that the many short strings don't decide about longer ones.
+        length_class = F.floor(F.log2(F.length(plain)) * 2) * len(ENCODINGS) + code
+        result = F.when(plain.rlike(f"^[{e.alphabet}]+$"), F.when(F.length(plain) >= least[code], F.struct(
+            length_class.cast("int").alias("class"), _bits(plain, e).alias("bits")))).otherwise(result)
     return result
 
 
-def _random_spans(text: Column, base: Column) -> Column:
-    """Long unbroken strings outside the known patterns, with their evidence."""
-    free = F.filter(located(text, CANDIDATE), lambda m: ~F.exists(
+def _random_spans(text: Column, base: Column, false_rate: float) -> Column:
+    """Unbroken strings outside the known patterns that are long enough to be evident, with
+    their evidence."""
+    least = [least_length(e, false_rate) for e in ENCODINGS]
+    lengths = dict(zip((e.name for e in ENCODINGS), least))
+    # Most words are in lower case and too short for their encoding.
+    words = min(lengths["decimal"], lengths["base36"]) - 1
+    every = "[A-Za-z0-9+/_-]"
+    candidate = f"(?<!{every})(?![a-z0-9]{{1,{words}}}(?!{every})){every}{{{min(least)},}}"
+    free = F.filter(located(text, candidate), lambda m: ~F.exists(
         base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return F.transform(free, lambda m: F.struct(m["start"], m["end"], _evidence(m["value"]).alias("evidence")))
+    tested = F.transform(free, lambda m: F.struct(m["start"], m["end"], _evidence(m["value"], least).alias("evidence")))
+    return F.filter(tested, lambda m: m["evidence"].isNotNull())
 
 
 def _thresholds(scanned: DataFrame, false_rate: float) -> DataFrame:
@@ -148,7 +183,7 @@ def find_secrets(docs: DataFrame, false_rate: float = 0.01) -> DataFrame:
     equal results; only counts of evidence are shuffled."""
     text = F.coalesce("text", F.lit(""))
     scanned = docs.select("doc_id", text.alias("text")).withColumn("base", _pattern_spans(F.col("text"))).select(
-        "doc_id", "base", _random_spans(F.col("text"), F.col("base")).alias("strings"))
+        "doc_id", "base", _random_spans(F.col("text"), F.col("base"), false_rate).alias("strings"))
     scanned = stored(scanned, "secrets")
     limits = _thresholds(scanned, false_rate).agg(
         F.map_from_entries(F.collect_list(F.struct("class", "least"))).alias("limits")).first()["limits"]
