@@ -139,6 +139,17 @@ def test_licence_notices(spark):
     assert found == {1: ["MIT"], 2: ["Apache-2.0"], 3: [], 4: [], 5: []}
 
 
+def test_licence_notices_within_longer_lines(spark):
+    mit = licences.TEMPLATES["MIT"][2]
+    rows = [(1, "Copyright 2024 Foo Bar Inc. Released under the MIT License."), (2, f"MIT License Copyright (c) Foo {mit} The above"),
+            (3, "Our code is licensed under the Apache License, Version 2.0 and the data is licensed under CC BY 4.0 as well"),
+            (4, "Released under the MIT License.\nThe text, too, is licensed under CC BY 4.0 by us, and the licence is old.")]
+    found = {r.doc_id: [n.licence for n in r.notices]
+             for r in licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: sorted(names) for i, names in found.items()} == {
+        1: ["MIT"], 2: ["MIT"], 3: ["Apache-2.0", "CC-BY-4.0"], 4: ["CC-BY-4.0", "MIT"]}
+
+
 def test_toxicity_is_learnt_from_document_labels_and_located(spark):
     pick = random.Random(3)
     words = [f"w{i}" for i in range(300)]

@@ -3,7 +3,8 @@
 Every line, paragraph and whole text is compared with licence templates by the Dice
 coefficient: twice the distinct shared word pairs over all word pairs of both.  Two texts can
 only be that similar if their sizes are, so most passages are dismissed by counting
-their words.
+their words.  Notices within a longer line are sought around the words that every match
+must hold: in their sentence, and in as many words as the template has.
 """
 
 from __future__ import annotations
@@ -47,9 +48,20 @@ LEAST_DICE = 0.8
 COMMON_WORDS = frozenset("a an and any by for from in is of on or that the this to under with work you".split())
 
 
-def _plain(text: Column) -> Column:
-    """Lower-case letters and digits; one space for anything else but line ends."""
-    return F.lower(F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), r"[^\p{L}\p{N}\n]+", " "))
+def _marked(text: Column) -> Column:
+    """Lower-case letters and digits, and one space for anything else but line ends; a bar
+    follows the last word of a sentence."""
+    ends = F.regexp_replace(F.translate(text, "|", " "), r"[.!?][\"')\]]*(?=\s|$)", "|")
+    plain = F.regexp_replace(F.regexp_replace(ends, r"\r\n?", "\n"), r"[^\p{L}\p{N}\n|]+", " ")
+    return F.lower(F.replace(plain, F.lit(" |"), F.lit("|")))
+
+
+def _plain(marked: Column) -> Column:
+    return F.replace(marked, F.lit("|"), F.lit(""))
+
+
+def _joined(marked: Column) -> Column:
+    return F.trim(F.regexp_replace(_plain(marked), r"[ \n]+", " "))
 
 
 def _size(passage: Column) -> Column:
@@ -87,6 +99,43 @@ def _anchors(pairs: list[str], least_dice: float) -> set[str]:
     return chosen
 
 
+def _rest(marked: Column, found: Column) -> Column:
+    """The words outside the passages found; a lone bar stands for each of those."""
+    def line(text: Column) -> Column:
+        return F.when(F.array_contains(found, _joined(text)), " | ").otherwise(text)
+
+    paragraphs = F.transform(F.split(marked, r"\n ?\n[ \n]*"), lambda p: F.when(
+        F.array_contains(found, _joined(p)), " | ").otherwise(F.array_join(F.transform(F.split(p, "\n"), line), " ")))
+    words = F.filter(F.split(F.array_join(paragraphs, "| "), " +"), lambda w: w != "")
+    return F.when(F.array_contains(found, _joined(marked)), F.array().cast("array<string>")).otherwise(words)
+
+
+def _windows(words: Column, ends: Column, places: dict[str, set[tuple[int, int]]]) -> Column:
+    """Word ranges that may hold a notice: around each word of ``places`` its sentence, and the
+    ranges in which it stands where it does in a template."""
+    known = F.create_map(*[x for word, own in sorted(places.items()) for x in (F.lit(word), F.array(*[
+        F.struct(F.lit(at).alias("at"), F.lit(size).alias("size")) for at, size in sorted(own)]))])
+
+    def around(x: Column) -> Column:
+        first = F.coalesce(F.array_max(F.filter(ends, lambda e: e < x["at"])) + 1, F.lit(0))
+        last = F.coalesce(F.array_min(F.filter(ends, lambda e: e >= x["at"])), F.size(words) - 1)
+        return F.array_append(F.transform(F.element_at(known, x["word"]), lambda t: F.struct(
+            F.greatest(x["at"] - t["at"], F.lit(0)).alias("start"), t["size"].alias("words"))),
+            F.struct(first.alias("start"), (last - first + 1).alias("words")))
+
+    placed = F.transform(words, lambda w, i: F.struct(i.alias("at"), _plain(w).alias("word")))
+    return F.array_distinct(F.flatten(F.transform(F.filter(placed, lambda x: x["word"].isin(*places)), around)))
+
+
+def _apart(windows: Column) -> Column:
+    """The best of the windows that overlap; of equals the longest, then the first."""
+    ranked = F.array_sort(F.transform(windows, lambda w: F.struct(
+        w["best"]["score"].alias("score"), (-w["words"]).alias("longest"), w["start"].alias("start"), w.alias("window"))))
+    return F.aggregate(F.transform(ranked, lambda r: r["window"]), F.filter(windows, lambda w: F.lit(False)),
+                       lambda kept, w: F.when(F.exists(kept, lambda k: (k["start"] < w["start"] + w["words"]) & (
+                           w["start"] < k["start"] + k["words"])), kept).otherwise(F.array_append(kept, w)))
+
+
 def licence_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES,
                     least_dice: float = LEAST_DICE) -> DataFrame:
     """``doc_id`` and ``notices`` of every text: passages that match a template, each with its
@@ -97,9 +146,16 @@ def licence_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEM
     nothing is shuffled, so repeated rows get equal results."""
     rows = [(name, text) for name, notices in templates.items() for text in notices]
     plain = docs.sparkSession.createDataFrame(rows, "licence string, text string").withColumn(
-        "plain", F.trim(F.regexp_replace(_plain(F.col("text")), r"[ \n]+", " ")))
-    known = [(row["licence"], row["size"], [p for p in row["pairs"] if p]) for row in plain.select(
-        "licence", _size(F.col("plain")).alias("size"), F.array_distinct(_pairs(F.col("plain"))).alias("pairs")).collect()]
+        "plain", _joined(_marked(F.col("text"))))
+    read = plain.select("licence", "plain", _size(F.col("plain")).alias("size"),
+                        F.array_distinct(_pairs(F.col("plain"))).alias("pairs")).collect()
+    known = [(row["licence"], row["size"], [p for p in row["pairs"] if p]) for row in read]
+    places: dict[str, set[tuple[int, int]]] = {}
+    for row, (_, _, own) in zip(read, known):
+        words, telling = row["plain"].split(), _anchors(own, least_dice)
+        for at, word in enumerate(words):
+            if word in telling:
+                places.setdefault(word, set()).add((at, len(words)))
     # A passage of n pairs and a template of m reach 2 * min(n, m) / (n + m) at best.
     room = (2 - least_dice) / least_dice
 
@@ -112,25 +168,38 @@ def licence_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEM
         scores = [F.when((size >= m / room) & (size <= m * room), F.struct(
             (-2 * F.size(F.array_intersect(passage["pairs"], F.array(*map(F.lit, own)))) / (size + m)).alias("score"),
             F.lit(name).alias("licence"))) for name, m, own in known]
-        return F.struct(passage["passage"].alias("passage"), F.array_min(F.array(*scores)).alias("best"))
+        return F.array_min(F.array(*scores))
+
+    def matching(passages: Column) -> Column:
+        """Passages with their best template, if that is similar enough."""
+        paired = F.transform(F.filter(passages, lambda p: fits(_size(p["passage"]))), lambda p: p.withField(
+            "size", _size(p["passage"])).withField("pairs", _pairs(p["passage"])))
+        tested = F.transform(paired, lambda p: F.struct(
+            p["passage"].alias("passage"), p["start"].alias("start"), p["words"].alias("words"), scored(p).alias("best")))
+        return F.filter(tested, lambda p: p["best"]["score"] <= -least_dice)
 
     # Most texts hold none of a few long words and are done after one look.
-    anchors = sorted(set().union(*(_anchors(own, least_dice) for _, _, own in known)))
+    anchors = sorted(places)
     tests = [F.contains("lower", F.lit(word)) for word in anchors if len(word) > 3]
     if short := [word for word in anchors if len(word) <= 3]:
         tests.append(F.col("lower").rlike(rf"(?<![a-z0-9])(?:{'|'.join(short)})(?![a-z0-9])"))
     possible = functools.reduce(lambda a, b: a | b, tests)
-    plain = docs.select("doc_id", "text", F.lower("text").alias("lower")).select(
-        "doc_id", _plain(F.when(possible, F.col("text")).otherwise("")).alias("plain"))
-    candidates = F.transform(F.filter("passages", lambda p: fits(_size(p))), lambda p: F.struct(
-        p.alias("passage"), _size(p).alias("size"), _pairs(p).alias("pairs")))
-    docs = plain.select("doc_id", _passages(F.col("plain")).alias("passages"))
-    found = docs.select("doc_id", candidates.alias("passages")).select(
-        "doc_id", F.transform("passages", scored).alias("passages"))
-    return found.select("doc_id", F.transform(
-        F.filter("passages", lambda p: p["best"]["score"] <= -least_dice), lambda p: F.struct(
-            p["passage"].alias("passage"), p["best"]["licence"].alias("licence"),
-            (-p["best"]["score"]).alias("dice"))).alias("notices"))
+    marked = docs.select("doc_id", "text", F.lower("text").alias("lower")).select(
+        "doc_id", _marked(F.when(possible, F.col("text")).otherwise("")).alias("marked"))
+    found = marked.withColumn("found", matching(F.transform(_passages(_plain(F.col("marked"))), lambda p: F.struct(
+        p.alias("passage"), F.lit(0).alias("start"), F.lit(0).alias("words")))))
+    rest = found.withColumn("rest", _rest(F.col("marked"), F.col("found.passage"))).withColumn(
+        "ends", F.filter(F.transform("rest", lambda w, i: F.when(w.endswith("|"), i)), lambda i: i.isNotNull()))
+    windows = F.transform(_windows(F.col("rest"), F.col("ends"), places), lambda w: F.struct(
+        F.array_join(F.slice("rest", w["start"] + 1, w["words"]), " ").alias("passage"), w["start"].alias("start"),
+        w["words"].alias("words")))
+    # None reaches into a passage found before.
+    free = F.transform(F.filter(windows, lambda w: ~F.concat(F.lit(" "), w["passage"]).contains(" |")),
+                       lambda w: w.withField("passage", _plain(w["passage"])))
+    within = rest.select("doc_id", "found", matching(free).alias("within"))
+    return within.select("doc_id", F.array_distinct(F.transform(F.concat("found", _apart(F.col("within"))), lambda p: F.struct(
+        p["passage"].alias("passage"), p["best"]["licence"].alias("licence"),
+        (-p["best"]["score"]).alias("dice")))).alias("notices"))
 
 
 def licence_report(spark: SparkSession, root: str) -> DataFrame:
