@@ -150,6 +150,15 @@ def test_licence_notices_within_longer_lines(spark):
         1: ["MIT"], 2: ["MIT"], 3: ["Apache-2.0", "CC-BY-4.0"], 4: ["CC-BY-4.0", "MIT"]}
 
 
+def test_every_template_names_its_own_licence(spark):
+    cases = [(name, text) for name, notices in licences.TEMPLATES.items() for text in notices]
+    rows = [(i, f"Some text.\n{text}\nMore of it.") for i, (_, text) in enumerate(cases)]
+    found = {r.doc_id: {n.licence for n in r.notices}
+             for r in licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: {name} for i, (name, _) in enumerate(cases)}
+    assert {"AGPL-3.0", "BSD", "CC0-1.0", "ISC", "LGPL-3.0", "Unlicense", "all rights reserved"} <= {n for n, _ in cases}
+
+
 def test_toxicity_is_learnt_from_document_labels_and_located(spark):
     pick = random.Random(3)
     words = [f"w{i}" for i in range(300)]

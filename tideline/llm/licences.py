@@ -3,8 +3,11 @@
 Every line, paragraph and whole text is compared with licence templates by the Dice
 coefficient: twice the distinct shared word pairs over all word pairs of both.  Two texts can
 only be that similar if their sizes are, so most passages are dismissed by counting
-their words.  Notices within a longer line are sought around the words that every match
-must hold: in their sentence, and in as many words as the template has.
+their words.  Notices within a longer line are sought around the word pairs of which every
+match holds one: in their sentence, and in as many words as the template has.
+
+Covered are Apache 2.0, BSD, CC BY, CC BY-NC and CC BY-SA 4.0, CC0 1.0, the GNU licences AGPL 3, GPL 2
+and 3 and LGPL 2.1 and 3, ISC, MIT, MPL 2.0, the Unlicense, and notices that reserve all rights.
 """
 
 from __future__ import annotations
@@ -16,22 +19,65 @@ from pyspark.sql import functions as F
 
 # Short notices and opening paragraphs by which common licences are declared.
 TEMPLATES = {
+    "AGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+        "Licensed under the GNU Affero General Public License, version 3.",
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
+    "BSD": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "Licensed under the BSD License.",
+        "Licensed under the BSD 2-Clause License.",
+        "Licensed under the BSD 3-Clause License.",
+    ),
     "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",
                   "Licensed under CC BY 4.0."),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
+    "CC0-1.0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work.",
+        "This work is marked with CC0 1.0 Universal.",
+        "Licensed under CC0 1.0.",
+    ),
+    "GPL-2.0": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+        "This work is licensed under the GNU General Public License, version 2.",
+    ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Licensed under the ISC License.",
+    ),
+    "LGPL-2.1": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+        "your option) any later version.",
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+    ),
+    "LGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+        "Licensed under the GNU Lesser General Public License, version 3.",
+    ),
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -42,6 +88,11 @@ TEMPLATES = {
         "conditions:",
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "all rights reserved": (
+        "All rights reserved.",
+        "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+    ),
 }
 LEAST_DICE = 0.8
 # Words too common to tell a notice from other text.
@@ -111,20 +162,20 @@ def _rest(marked: Column, found: Column) -> Column:
 
 
 def _windows(words: Column, ends: Column, places: dict[str, set[tuple[int, int]]]) -> Column:
-    """Word ranges that may hold a notice: around each word of ``places`` its sentence, and the
-    ranges in which it stands where it does in a template."""
-    known = F.create_map(*[x for word, own in sorted(places.items()) for x in (F.lit(word), F.array(*[
+    """Word ranges that may hold a notice: around each word pair of ``places`` its sentence, and
+    the ranges in which it stands where it does in a template."""
+    known = F.create_map(*[x for pair, own in sorted(places.items()) for x in (F.lit(pair), F.array(*[
         F.struct(F.lit(at).alias("at"), F.lit(size).alias("size")) for at, size in sorted(own)]))])
 
     def around(x: Column) -> Column:
         first = F.coalesce(F.array_max(F.filter(ends, lambda e: e < x["at"])) + 1, F.lit(0))
         last = F.coalesce(F.array_min(F.filter(ends, lambda e: e >= x["at"])), F.size(words) - 1)
-        return F.array_append(F.transform(F.element_at(known, x["word"]), lambda t: F.struct(
+        return F.array_append(F.transform(F.element_at(known, x["pair"]), lambda t: F.struct(
             F.greatest(x["at"] - t["at"], F.lit(0)).alias("start"), t["size"].alias("words"))),
             F.struct(first.alias("start"), (last - first + 1).alias("words")))
 
-    placed = F.transform(words, lambda w, i: F.struct(i.alias("at"), _plain(w).alias("word")))
-    return F.array_distinct(F.flatten(F.transform(F.filter(placed, lambda x: x["word"].isin(*places)), around)))
+    placed = F.transform(_pairs(_plain(F.array_join(words, " "))), lambda p, i: F.struct(i.alias("at"), p.alias("pair")))
+    return F.array_distinct(F.flatten(F.transform(F.filter(placed, lambda x: x["pair"].isin(*places)), around)))
 
 
 def _apart(windows: Column) -> Column:
@@ -151,11 +202,13 @@ def licence_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEM
                         F.array_distinct(_pairs(F.col("plain"))).alias("pairs")).collect()
     known = [(row["licence"], row["size"], [p for p in row["pairs"] if p]) for row in read]
     places: dict[str, set[tuple[int, int]]] = {}
+    anchors: set[str] = set()
     for row, (_, _, own) in zip(read, known):
         words, telling = row["plain"].split(), _anchors(own, least_dice)
-        for at, word in enumerate(words):
-            if word in telling:
-                places.setdefault(word, set()).add((at, len(words)))
+        anchors |= telling
+        for at, pair in enumerate(zip(words, words[1:])):
+            if not telling.isdisjoint(pair):
+                places.setdefault(" ".join(pair), set()).add((at, len(words)))
     # A passage of n pairs and a template of m reach 2 * min(n, m) / (n + m) at best.
     room = (2 - least_dice) / least_dice
 
@@ -179,9 +232,8 @@ def licence_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEM
         return F.filter(tested, lambda p: p["best"]["score"] <= -least_dice)
 
     # Most texts hold none of a few long words and are done after one look.
-    anchors = sorted(places)
-    tests = [F.contains("lower", F.lit(word)) for word in anchors if len(word) > 3]
-    if short := [word for word in anchors if len(word) <= 3]:
+    tests = [F.contains("lower", F.lit(word)) for word in sorted(anchors) if len(word) > 3]
+    if short := [word for word in sorted(anchors) if len(word) <= 3]:
         tests.append(F.col("lower").rlike(rf"(?<![a-z0-9])(?:{'|'.join(short)})(?![a-z0-9])"))
     possible = functools.reduce(lambda a, b: a | b, tests)
     marked = docs.select("doc_id", "text", F.lower("text").alias("lower")).select(
