@@ -7,6 +7,7 @@ Parquet between stages, so a failed run can go on from the last complete one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideline.llm.leakage import benchmark_leaks
 from tideline.llm.mixing import mixed_documents
@@ -29,8 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages of benchmark items."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return rows_with(docs, "doc_id", stored(leaks.where("contaminated").select("doc_id"), "leaks"), kept=False)
+    # Only the text decides, so documents without an id are judged as well.
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    leaks = benchmark_leaks(keyed.select(F.col("text_key").alias("doc_id"), "text"),
+                            spark.read.parquet(f"{root}/benchmark.parquet"))
+    leaks = stored(leaks.where("contaminated").select("doc_id").distinct(), "leaks")
+    return rows_with(keyed, "text_key", leaks, kept=False).drop("text_key")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tideline.llm import leakage, licences, mixing, neardup, secrets, tokens, toxicity
 
 SCHEMA = "doc_id long, text string, source string, score string"
@@ -89,6 +90,17 @@ def test_benchmark_leaks_equal_a_search_for_every_window(spark, docs, texts):
     assert leakage.benchmark_leaks(docs, table.limit(0)).where("contaminated").isEmpty()
 
 
+def test_documents_without_an_id_can_leak(spark, tmp_path):
+    items = spark.createDataFrame([("a", "one two three")], "item_id string, text string")
+    rows = [(None, "see one two three"), (None, "clean"), (0, "clean too"), (1, "one two three"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = leakage.benchmark_leaks(docs, items).where("contaminated").collect()
+    assert sorted((r.doc_id is None, r.n_words) for r in found) == [(False, 3), (True, 4)]
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, "clean"), (0, "clean too"), (2, None)}
+
+
 def test_mix_meets_its_targets_and_agrees_with_itself(docs, texts):
     plan = mixing.mix_plan(docs, weights=(1.0, 2.0), max_repeats=3).orderBy("doc_id").collect()
     assert plan == mixing.mix_plan(docs.repartition(5), weights=(1.0, 2.0), max_repeats=3).orderBy("doc_id").collect()

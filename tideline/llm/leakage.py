@@ -118,11 +118,15 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     inside them), ``items`` (ids as text, sorted), ``n_items`` and ``contaminated``.
 
     Null or empty texts and items have no words and match nothing.  Rows that repeat a
-    ``doc_id`` share one result.  Without items every document is clean."""
+    ``doc_id`` share one result; rows with a null ``doc_id`` are judged each by itself.  Without
+    items every document is clean."""
     windows = stored(item_windows(items.where("text is not null")), "item-windows")
-    scanned = stored(_candidates(docs, windows), "scanned")
+    # The key of rows without an id is fixed once they are stored.
+    scanned = stored(_candidates(docs, windows).withColumn("nameless", F.col("doc_id").isNull()).withColumn(
+        "row", F.coalesce("doc_id", F.monotonically_increasing_id())), "scanned")
+    own = ["nameless", "row"]
     keys = ["fingerprint", "window", "words"]
-    hits = scanned.where("size(hits) > 0").select("doc_id", F.inline("hits")).join(
+    hits = scanned.where("size(hits) > 0").select(*own, F.inline("hits")).join(
         windows.select(*keys).distinct(), keys)
     hits = stored(hits, "hits")
     # Runs of overlapping or touching windows, in order of their starts.
@@ -135,12 +139,12 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                 F.element_at(runs, -1)["start"].alias("start"),
                 F.greatest(F.element_at(runs, -1)["end"], span["end"]).alias("end")))))
         .otherwise(F.concat(runs, F.array(span))))
-    passages = hits.groupBy("doc_id").agg(spans.alias("spans")).select("doc_id", merged.alias("passages"))
-    found = hits.select("doc_id", *keys).distinct().join(windows, keys).groupBy("doc_id").agg(
+    passages = hits.groupBy(*own).agg(spans.alias("spans")).select(*own, merged.alias("passages"))
+    found = hits.select(*own, *keys).distinct().join(windows, keys).groupBy(*own).agg(
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    leaks = passages.join(found, "doc_id")
+    leaks = passages.join(found, own)
     n_hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
-    return scanned.drop("hits").join(leaks, "doc_id", "left").select(
+    return scanned.drop("hits").join(leaks, own, "left").select(
         "doc_id", "n_words", "passages", F.coalesce(n_hit, F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.expr("cast(array() as array<string>)")).alias("items"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
