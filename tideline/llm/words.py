@@ -81,9 +81,12 @@ class WordHasher:
         self.values = _letters(word_bytes)
         self.powers = self.inverse = np.ones(1, dtype=np.uint64)
 
-    def slices(self, column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Slice]:
+    def slices(self, column: pa.Array, slice_bytes: int = SLICE_BYTES, cut_rows: bool = False) -> Iterator[Slice]:
         """The column in slices of about ``slice_bytes`` (one row at least);
-        nulls have no words."""
+        nulls have no words.
+
+        With ``cut_rows`` a longer row comes in several slices of its own, which end between
+        words, so that memory doesn't grow with a text's length."""
         column = column.cast(pa.large_string()).fill_null("")
         offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
         if not len(column) or offsets[-1] == offsets[0]:
@@ -97,9 +100,26 @@ class WordHasher:
         while first < len(column):
             last = int(np.searchsorted(offsets, offsets[first] + slice_bytes, side="right")) - 1
             last = min(max(last, first + 1), len(column))
+            if cut_rows and offsets[last] - offsets[first] > slice_bytes:
+                for own in self._pieces(data[offsets[first]:offsets[last]], slice_bytes):
+                    yield self._slice(first, own, np.array([0, len(own)]))
+                first = last
+                continue
             yield self._slice(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
             first = last
 
+    def _pieces(self, data: np.ndarray, size: int) -> Iterator[np.ndarray]:
+        """``data`` in pieces of ``size`` bytes and what is left of the word at their end."""
+        first = 0
+        while first < len(data):
+            last = first + size
+            while last < len(data) and self.word_bytes[data[last:last + size]].all():
+                last += size
+            if last < len(data):
+                last += int(self.word_bytes[data[last:last + size]].argmin())
+            yield data[first:last]
+            first = last
+
     def _words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and past-the-last byte of every word; no word crosses two rows."""
         inside = np.zeros(len(data) + 2, dtype=bool)
