@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tideline.session import run_dir
 from tideline.sources.readers import read_source, source_path
-from tideline.sources.schemas import KEYS, SOURCES, schema
+from tideline.sources.schemas import AUDITED, KEYS, schema
 from tideline.sources.sinks import write_table
 
 
@@ -71,7 +71,7 @@ def audit_table(df: DataFrame, name: str, key: str) -> DataFrame:
 
 
 def raw_source_audit_of(spark: SparkSession, root: str, quarantine: str | None = None,
-                        tables: tuple[str, ...] = SOURCES, parallel_writes: int = 4) -> DataFrame:
+                        tables: tuple[str, ...] = AUDITED, parallel_writes: int = 4) -> DataFrame:
     """Audit rows of the given tables; every schema is checked before any
     table is read.  Rows with a NULL key are written to ``<quarantine>/<table>``
     as a new version (the NULL filter reaches the Parquet reader, so row groups without NULL

@@ -32,6 +32,12 @@ PAYMENT = (f"STRUCT<status: STRING, margin: BIGINT, margin__fl: DOUBLE, price: {
            f"combodiscountedcount: BIGINT, discountprice: {MONEY}>, "
            f"refunds: ARRAY<STRUCT<value: STRUCT<nth: BIGINT, date: TIMESTAMP, price: {MONEY}>>>>")
 
+# Columns that the media report has for each of its two platforms.
+AD_METRICS = (("campaign", "STRING"), ("spend", "DOUBLE"), ("clicks_all", "BIGINT"), ("impressions", "BIGINT"),
+              ("purchases", "BIGINT"), ("subscriptions", "BIGINT"), ("purchase_value", "DOUBLE"),
+              ("subscription_value", "DOUBLE"), ("website_purchase_value", "DOUBLE"),
+              ("website_subscription_value", "DOUBLE"))
+
 DDL = {
     "sale_docs": (
         "_id STRING, channel STRING, createdat TIMESTAMP, updatedat TIMESTAMP, "
@@ -109,6 +115,39 @@ DDL = {
         "code_postal STRING, nom_commune STRING, nom_departement STRING, nom_region STRING, zone STRING"
     ),
     "quality_scores": "product STRING, type STRING, score DOUBLE",
+    "app_documents": (
+        "_id STRING, collection STRING, _sdc_sequence BIGINT, createdat TIMESTAMP, updatedat TIMESTAMP, "
+        "name STRING, type STRING, latinname STRING, faocode STRING, allergens ARRAY<STRUCT<value: STRING>>, "
+        "storageboxes BIGINT, iceboxboxes BIGINT, promocodes ARRAY<STRUCT<value: STRING>>, startingat TIMESTAMP, "
+        "rate STRING, price BIGINT, quantity BIGINT, "
+        "user STRUCT<_id: STRING, email: STRING, firstname: STRING, lastname: STRING>, "
+        "coupon STRUCT<_id: STRING, type: STRING, channel: STRING, code: STRING, discountpercentage: DOUBLE, "
+        "combodiscountedcount: BIGINT, freedelivery: BOOLEAN, message: STRING>, "
+        f"payment STRUCT<price: {MONEY}, paidprice: BIGINT>"
+    ),
+    "provider_objects": (
+        "id STRING, object STRING, created TIMESTAMP, livemode BOOLEAN, email STRING, name STRING, currency STRING, "
+        "balance BIGINT, discount STRUCT<customer: STRING, coupon: STRUCT<id: STRING, name: STRING, "
+        "percent_off: DOUBLE, amount_off: BIGINT, currency: STRING, valid: BOOLEAN, created: TIMESTAMP>>, "
+        "customer STRING, status STRING, canceled_at TIMESTAMP, quantity BIGINT, "
+        "plan STRUCT<id: STRING, interval: STRING, interval_count: BIGINT, amount: BIGINT, currency: STRING>"
+    ),
+    "crm_companies": "id BIGINT, " + ", ".join(
+        f"{name} STRUCT<value: {kind}>" for name, kind in (
+            ("property_name", "STRING"), ("property_email", "STRING"), ("property_zip", "STRING"),
+            ("property_lead_status", "STRING"), ("property_createdate", "TIMESTAMP"), ("lastmodifieddate", "TIMESTAMP"))),
+    "ad_reports": (
+        "report STRING, date TIMESTAMP, clicks BIGINT, impressions BIGINT, "
+        "campaign_id BIGINT, campaign_name STRING, customer_id BIGINT, ad_network_type STRING, device STRING, "
+        "campaign_budget_amount_micros BIGINT, campaign_budget_period STRING, cost_micros BIGINT, "
+        "invalid_clicks BIGINT, all_conversions DOUBLE, all_conversions_value DOUBLE, conversions_value DOUBLE, "
+        "interactions BIGINT, view_through_conversions BIGINT, engagements BIGINT, video_views BIGINT, "
+        "interaction_rate DOUBLE, average_cost DOUBLE, average_cpc DOUBLE, average_cpe DOUBLE, average_cpm DOUBLE, "
+        "average_cpv DOUBLE, data_source_type STRING, cost DOUBLE, " + ", ".join(
+            f"{name}__{platform} {kind}" for platform in ("facebook_ads", "adwords") for name, kind in AD_METRICS)
+        + ", link_clicks__facebook_ads BIGINT, website_purchases__facebook_ads BIGINT, "
+          "website_subscriptions__facebook_ads BIGINT"
+    ),
 }
 
 # Columns whose value identifies a record of the table (its first column).
@@ -116,6 +155,9 @@ KEYS = {name: ddl.split(" ", 1)[0] for name, ddl in DDL.items()}
 
 SOURCES = tuple(DDL)
 
+# The sources that reports are rebuilt from every night; their loads are audited.
+AUDITED = tuple(name for name in DDL if name not in ("app_documents", "provider_objects", "crm_companies", "ad_reports"))
+
 
 def schema(name: str) -> StructType:
     """The declared StructType of a raw source."""

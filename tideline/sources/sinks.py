@@ -24,9 +24,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.session import run_dir
+
 _PREFIX = "version="
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the cluster's shared folder and read back.
+
+    Use it between the rounds of an iterative job: it cuts the lineage, so a lost
+    executor repeats the running round only."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _jpath(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
