@@ -58,6 +58,36 @@ def test_allocation_examples(spark):
     assert got == {("o1", "box"): 2490, ("o1", "addon"): 1000, ("o2", "box"): 1990, ("o3", "shop"): 2000}
 
 
+def test_an_order_of_unknown_amounts_has_total_zero(spark):
+    rows = [doc("o1", "shop", ts(2023, 1, 1), [line("Bulots", "shop", None)]),
+            doc("o2", "combo", ts(2023, 1, 1), [line("Casier", "combo", 5), line("Plus", "shop", 5)], None, 2490)]
+    got = {(r.order_id, r.sale_type): (r.amount_cents, r.order_total) for r in allocate(newest_items(docs(spark, rows))).collect()}
+    assert got == {("o1", "shop"): (None, 0), ("o2", "box"): (2490, 2490), ("o2", "addon"): (None, 2490)}
+
+
+def test_box_choices_of_two_kept_versions(spark):
+    from tideline.plans.orders.reports import box_choice_counts_of
+
+    def chosen(order, updated, status, lines, shipped=ts(2023, 1, 5)):
+        made = doc(order, "combo", updated, lines, 100, 50, shipped=shipped)
+        return {**made, "subscription": {**made["subscription"], "ref": {"nth": 1, "status": status}}}
+
+    box, plus = line("Casier", "combo", 5), line("Plus", "shop", 5)
+    rows = [chosen("o1", ts(2023, 1, 1), "chosen/pre", [box, plus]), chosen("o1", ts(2023, 1, 2), "forced/auto", [box]),
+            chosen("o2", ts(2023, 1, 1), None, [box]), chosen("o3", ts(2023, 1, 1), "forced/self", [box], ts(2023, 1, 6))]
+    got = {(r.shippingat.day, r.total, r.chosen, r.other) for r in box_choice_counts_of(newest_items(docs(spark, rows))).collect()}
+    assert got == {(5, 2, 1, 1), (6, 1, 1, 0)}
+
+
+def test_each_kept_line_at_one_position_has_its_row(spark):
+    from tideline.plans.orders.reports import sales_by_product_place_of
+
+    rows = [doc("o1", "combo", ts(2023, 1, 1), [line("Plus", "shop", 500)], 500, 0),
+            doc("o1", "combo", ts(2023, 1, 2), [line("Casier", "combo", 2490)], 2490, 2490)]
+    got = {(r.line_pos, r.sale_type, r.unit_price) for r in sales_by_product_place_of(newest_items(docs(spark, rows * 2))).collect()}
+    assert got == {(1, "addon", 500), (1, "box", 2490)}
+
+
 def test_sunday_shipping_gives_monday_sale_and_its_week(spark):
     sunday = doc("o1", "shop", ts(2023, 1, 1), [line("Bulots", "shop", 500)], 500, shipped=ts(2023, 1, 1, 10))
     row = project_order_items(newest_items(docs(spark, [sunday]))).first()

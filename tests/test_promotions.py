@@ -1,27 +1,42 @@
+import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tideline.plans import reference_sql
 from tideline.plans.finance import promotions, reconciliation
 from tideline.plans.finance.charges import charge_components
 from tideline.plans.orders.allocation import revenue_allocation
-from tideline.plans.places import performance
+from tideline.plans.places import performance, promo_codes
+from tideline.plans.supply import stock
+from tideline.sources.schemas import schema
 
 
-def test_latest_usage_is_on_each_users_last_day(spark, root):
-    got = promotions.latest_coupon_usage(spark, root)
-    per_user = got.groupBy("user_id").agg(F.countDistinct("updated_day").alias("days"))
-    assert per_user.where(F.col("days") != 1).count() == 0
-    usages = promotions.coupon_usages(spark.read.parquet(f"{root}/sale_docs.parquet"))
-    last = usages.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max("updated_day").alias("d"))
-    assert got.select("user_id", F.col("updated_day").alias("d")).distinct().subtract(last).count() == 0
+JOBS = {"latest_coupon_usage": ("finance", promotions.latest_coupon_usage),
+        "gift_card_balances": ("finance", promotions.gift_card_balances),
+        "product_catalog": ("supply", stock.product_catalog),
+        "place_promo_usage": ("places", promo_codes.place_promo_usage)}
 
 
-def test_gift_cards_and_discounts(spark, root):
-    cards = promotions.gift_card_balances(spark, root)
-    assert cards.count() > 0 and cards.groupBy("card_id").agg(F.countDistinct("updated_day").alias("n")) \
-        .where(F.col("n") > 1).count() == 0
-    disc = promotions.active_discounts(spark, root)
-    assert disc.where(F.col("customer").isNull()).count() == 0
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, root, duck, name):
+    package, job = JOBS[name]
+    found = job(spark, root)
+    assert not found.isEmpty()
+    assert_same_rows(found, duck.sql(reference_sql(package, name)))
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql_on_odd_rows(spark, odd_root, odd_duck, name):
+    package, job = JOBS[name]
+    assert_same_rows(job(spark, odd_root), odd_duck.sql(reference_sql(package, name)))
+
+
+def test_only_valid_discounts_count(spark):
+    # Made-up customers.
+    rows = [{"id": f"c{i}", "object": kind, "discount": {"coupon": {"id": "k", "valid": valid, "percent_off": 10.0}}}
+            for i, (kind, valid) in enumerate([("customer", True), ("customer", False), ("customer", None), ("subscription", True)])]
+    found = promotions.active_discounts_of(spark.createDataFrame(rows * 2, schema("provider_objects"))).collect()
+    assert [(r.customer, r.percent_off) for r in found] == [("c0", 10.0)]
 
 
 def test_reconciliation_keeps_both_sides(spark, root):
@@ -41,23 +56,19 @@ def test_place_performance_excludes_home_delivery(spark, root):
 
 
 def test_coupon_effectiveness_matches_reference_sql(spark, root, duck):
-    from tests.compare import assert_same_rows
     assert_same_rows(promotions.coupon_effectiveness(spark, root),
                      duck.sql(reference_sql("finance", "coupon_effectiveness")))
 
 
 def test_coupon_effectiveness_on_odd_rows(spark, odd_root, odd_duck):
-    from tests.compare import assert_same_rows
     assert_same_rows(promotions.coupon_effectiveness(spark, odd_root),
                      odd_duck.sql(reference_sql("finance", "coupon_effectiveness")))
 
 
 def test_place_performance_matches_reference_sql(spark, root, duck):
-    from tests.compare import assert_same_rows
     assert_same_rows(performance.place_performance(spark, root), duck.sql(reference_sql("places", "place_performance")))
 
 
 def test_place_performance_on_odd_rows(spark, odd_root, odd_duck):
-    from tests.compare import assert_same_rows
     assert_same_rows(performance.place_performance(spark, odd_root),
                      odd_duck.sql(reference_sql("places", "place_performance")))

@@ -1,8 +1,4 @@
-"""Coupon usage, gift cards and active discounts, read from order documents.
-
-Every order version that carries a coupon is a usage of that coupon by the
-order's user; gift cards are coupons of type 'giftcard'.
-"""
+"""Coupon usage, gift cards and discounts in force."""
 
 from __future__ import annotations
 
@@ -14,66 +10,53 @@ from tideline.operators.versions import keep_latest, pick_one
 from tideline.sources.readers import Sources
 
 
-def coupon_usages(sale_docs: DataFrame) -> DataFrame:
-    """One row per distinct order version that used a coupon."""
-    c = F.col("payment.coupon")
-    return sale_docs.where(c["_id"].isNotNull()).select(
-        F.col("user._id").alias("user_id"), F.col("user.email").alias("email"), c["_id"].alias("coupon_id"),
-        c["type"].alias("coupon_type"), c["channel"].alias("coupon_channel"), c["code"].alias("coupon_code"),
-        c["discountpercentage"].alias("discount_percentage"), c["discountprice"]["ttc"].alias("discount_cents"),
-        F.col("payment.paidprice.ttc").alias("paid_cents"), F.col("payment.status").alias("status"),
-        F.col("payment.stripe.customerid").alias("customer"), F.col("_id").alias("order_id"), "createdat",
-        "updatedat", utc_date(F.col("updatedat")).alias("updated_day")).distinct()
-
+def latest_coupon_usage_of(app_documents: DataFrame) -> DataFrame:
+    """Each user's coupon usages on the last day one of them was updated.
 
-def latest_coupon_usage_of(sale_docs: DataFrame) -> DataFrame:
-    """Each user's coupon usages on the last day one of them was updated."""
-    usages = coupon_usages(sale_docs).where(F.col("user_id").isNotNull())
-    latest = keep_latest(usages, ["user_id"], "updated_day", null_safe=False)
-    return latest.select("user_id", "email", "updated_day", "coupon_id", "coupon_type", "coupon_channel",
-                         "coupon_code", "order_id", "createdat", "updatedat")
+    All rows of that day stay, repeated ones too; usages without a user are one group."""
+    usages = app_documents.where("collection = 'coupon_usages'").select(
+        F.col("_id").alias("usage_id"), F.col("user._id").alias("user_id"), "user.email", "user.firstname", "user.lastname",
+        F.col("coupon._id").alias("coupon_id"), F.col("coupon.type").alias("coupon_type"),
+        F.col("coupon.channel").alias("coupon_channel"), "coupon.code", F.col("coupon.freedelivery").alias("free_delivery"),
+        "coupon.message", utc_date(F.col("createdat")).alias("created_date"), "updatedat")
+    return keep_latest(usages, ["user_id"], utc_date(F.col("updatedat")))
 
 
 def latest_coupon_usage(spark: SparkSession, root: str) -> DataFrame:
     """Each user's coupon usages on the last day one of them was updated."""
-    return latest_coupon_usage_of(Sources(spark, root).sale_docs)
+    return latest_coupon_usage_of(Sources(spark, root).app_documents)
 
 
-def gift_card_balances_of(sale_docs: DataFrame) -> DataFrame:
-    """Each gift card's distinct rows on its last update day, with face value
-    and amount paid (cents and euros)."""
-    cards = coupon_usages(sale_docs).where(F.col("coupon_type") == "giftcard")
-    latest = keep_latest(cards, ["coupon_id"], "updated_day", null_safe=False)
-    return latest.select(
-        F.col("coupon_id").alias("card_id"), "coupon_code", "updated_day", "order_id", "user_id",
-        F.col("discount_cents").alias("face_value_cents"), "paid_cents",
-        (F.col("discount_cents") / 100).alias("face_value"), (F.col("paid_cents") / 100).alias("paid")).distinct()
+def gift_card_balances_of(app_documents: DataFrame) -> DataFrame:
+    """Each gift card's versions of its last update day, with face value and amount paid in cents."""
+    cards = app_documents.where("collection = 'gift_cards'").select(
+        F.col("_id").alias("card_id"), "updatedat", utc_date(F.col("createdat")).alias("created_date"),
+        F.col("coupon._id").alias("coupon_id"), F.col("coupon.type").alias("coupon_type"), "coupon.code",
+        F.col("coupon.discountpercentage").alias("discount_percentage"),
+        F.col("coupon.combodiscountedcount").alias("combo_discounted_count"),
+        F.col("coupon.freedelivery").alias("free_delivery"), F.col("payment.price.ttc").alias("face_cents"),
+        F.col("payment.paidprice").alias("paid_cents"), "_sdc_sequence")
+    latest = keep_latest(cards, ["card_id"], utc_date(F.col("updatedat")), null_safe=False)
+    return latest.distinct().drop("_sdc_sequence")
 
 
 def gift_card_balances(spark: SparkSession, root: str) -> DataFrame:
-    """Each gift card's distinct rows on its last update day, with face value and amount paid (cents and
-    euros)."""
-    return gift_card_balances_of(Sources(spark, root).sale_docs)
+    """Each gift card's versions of its last update day, with face value and amount paid in cents."""
+    return gift_card_balances_of(Sources(spark, root).app_documents)
 
 
-def active_discounts_of(sale_docs: DataFrame) -> DataFrame:
-    """Distinct payment customers holding a coupon on the newest version of a
-    paid (or status-less) order, with its percentage or amount off."""
-    docs = sale_docs.select("_id", "updatedat", "payment")
-    newest = keep_latest(docs, ["_id"], "updatedat", null_safe=False)
-    c = F.col("payment.coupon")
-    valid = newest.where(c["_id"].isNotNull() & F.col("payment.stripe.customerid").isNotNull()
-                         & (F.col("payment.status").isNull() | (F.col("payment.status") == "paid")))
-    return valid.select(
-        F.col("payment.stripe.customerid").alias("customer"), c["_id"].alias("coupon_id"),
-        c["code"].alias("coupon_code"), c["type"].alias("coupon_type"),
-        c["discountpercentage"].alias("percent_off"), c["discountprice"]["ttc"].alias("amount_off_cents")).distinct()
+def active_discounts_of(provider_objects: DataFrame) -> DataFrame:
+    """Distinct payment customers whose coupon is valid, with its percentage or amount off."""
+    coupon = F.col("discount.coupon")
+    return provider_objects.where((F.col("object") == "customer") & coupon["valid"]).select(
+        F.col("id").alias("customer"), F.lower(F.trim("email")).alias("email"), coupon["id"].alias("coupon_id"),
+        coupon["name"].alias("coupon_name"), coupon["percent_off"].alias("percent_off"),
+        coupon["amount_off"].alias("amount_off_cents"), coupon["currency"].alias("currency")).distinct()
 
 
 def active_discounts(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct payment customers holding a coupon on the newest version of a paid (or status-less) order, with
-    its percentage or amount off."""
-    return active_discounts_of(Sources(spark, root).sale_docs)
+    """Distinct payment customers whose coupon is valid, with its percentage or amount off."""
+    return active_discounts_of(Sources(spark, root).provider_objects)
 
 
 def coupon_effectiveness_of(sale_docs: DataFrame, repeat_days: int = 90) -> DataFrame:

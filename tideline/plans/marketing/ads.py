@@ -1,60 +1,58 @@
-"""Advertising reports: campaign performance and the unified media table.
-
-The campaign report has one row per ad account, campaign, network and day:
-campaign_id, campaign_name, customer_id (ad account), ad_network_type, day,
-budget_micros, clicks, impressions, cost_micros, conversions,
-conversions_value, interactions, video_views, engagements, all_conversions,
-view_through_conversions, active_view_impressions, interaction_rate,
-average_cpc, ctr, average_cpm, conversion_rate, cost_per_conversion.
-
-The media table is the two platforms' daily spend reports in one long table:
-day, platform, campaign, clicks, impressions, spend, and per platform either
-purchases/subscriptions with their values (search platform) or conversions
-with reach and frequency (social platform).
-"""
+"""Advertising reports: campaign performance and both platforms' media on one schema."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SUMS = ("clicks", "impressions", "conversions", "conversions_value", "interactions", "video_views", "engagements",
-        "all_conversions", "view_through_conversions", "active_view_impressions")
-MEANS = ("interaction_rate", "average_cpc", "ctr", "average_cpm", "conversion_rate", "cost_per_conversion")
+from tideline.functions.dates import utc_date
+from tideline.sources.readers import Sources
+
+CAMPAIGN = ("campaign_id", "campaign_name", "ad_network_type", "campaign_budget_period")
+SUMS = ("clicks", "invalid_clicks", "impressions", "interactions", "engagements", "video_views", "all_conversions",
+        "all_conversions_value", "conversions_value", "view_through_conversions")
+MEANS = ("interaction_rate", "average_cost", "average_cpc", "average_cpe", "average_cpm", "average_cpv")
+PLATFORMS = {"facebookads": "facebook_ads", "adwords": "adwords"}
+# Measures that both platforms report under their own names, and those that one reports alone.
+SHARED = ("spend", "clicks_all", "impressions", "purchases", "subscriptions", "purchase_value", "subscription_value",
+          "website_purchase_value", "website_subscription_value")
+SOCIAL = ("link_clicks", "website_purchases", "website_subscriptions")
+
 
+def campaign_performance_of(ad_reports: DataFrame) -> DataFrame:
+    """Per campaign, network, day and budget: summed measures, cost and budget in euros, the number of ad
+    accounts and the plain means of the rates (NULL where a platform leaves a rate undefined)."""
+    rows = ad_reports.where("report = 'campaign'")
+    return rows.groupBy(*CAMPAIGN, utc_date(F.col("date")).alias("day"),
+                        (F.col("campaign_budget_amount_micros") / 1_000_000).alias("budget")).agg(
+        *[F.sum(name).alias(name) for name in SUMS], (F.sum("cost_micros") / 1_000_000).alias("cost"),
+        F.countDistinct("customer_id").alias("accounts"), *[F.avg(name).alias(f"mean_{name}") for name in MEANS])
 
-def campaign_performance_of(report: DataFrame) -> DataFrame:
-    """Per campaign, network, day and budget: 11 sums (cost in currency units
-    from micros), distinct ad accounts and 6 unweighted means."""
-    keys = ["campaign_id", "campaign_name", "ad_network_type", "day",
-            (F.col("budget_micros") / 1_000_000).alias("budget")]
-    return report.groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in SUMS], (F.sum("cost_micros") / 1_000_000).alias("cost"),
-        F.countDistinct("customer_id").alias("accounts"), *[F.avg(c).alias(f"mean_{c}") for c in MEANS])
 
+def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily performance of every ad campaign."""
+    return campaign_performance_of(Sources(spark, root).ad_reports)
 
-MEDIA_COLUMNS = ["day", "platform", "campaign", "clicks", "impressions", "spend", "purchases", "purchase_value",
-                 "subscriptions", "subscription_value", "conversions", "conversion_value", "reach", "frequency",
-                 "video_views", "link_clicks", "cpc", "cpm"]
-PLATFORMS = ("search", "social")
 
+def _of_platform(name: str) -> Column:
+    """The measure ``name`` from the columns of the row's own platform."""
+    return F.coalesce(*[F.when(F.col("data_source_type") == source, F.col(f"{name}__{suffix}"))
+                        for source, suffix in PLATFORMS.items()])
 
-def unify_media_of(media: DataFrame) -> DataFrame:
-    """Both platforms on one 18-column schema, NULL where a platform lacks a
-    metric; rows of other platforms are dropped."""
-    search = F.col("platform") == "search"
-    social = F.col("platform") == "social"
-    rows = media.where(F.col("platform").isin(*PLATFORMS))
+
+def unified_media_of(ad_reports: DataFrame) -> DataFrame:
+    """Both platforms' daily media rows on one schema; repeated rows count once.
+
+    A measure that a platform lacks is NULL, and rows of other platforms are dropped.
+    ``reported_`` columns are the export's own totals, the others are the platform's."""
+    rows = ad_reports.where((F.col("report") == "media") & F.col("data_source_type").isin(*PLATFORMS)).distinct()
     return rows.select(
-        "day", "platform", "campaign", "clicks", "impressions", "spend",
-        F.when(search, F.col("purchases")).alias("purchases"),
-        F.when(search, F.col("purchase_value")).alias("purchase_value"),
-        F.when(search, F.col("subscriptions")).alias("subscriptions"),
-        F.when(search, F.col("subscription_value")).alias("subscription_value"),
-        F.when(social, F.col("conversions")).alias("conversions"),
-        F.when(social, F.col("conversion_value")).alias("conversion_value"),
-        F.when(social, F.col("reach")).alias("reach"), F.when(social, F.col("frequency")).alias("frequency"),
-        F.when(social, F.col("video_views")).alias("video_views"),
-        F.when(social, F.col("link_clicks")).alias("link_clicks"),
-        F.try_divide(F.col("spend"), F.col("clicks")).alias("cpc"),
-        F.try_divide(F.col("spend") * 1000, F.col("impressions")).alias("cpm"))
+        utc_date(F.col("date")).alias("day"), F.col("data_source_type").alias("platform"), _of_platform("campaign").alias("campaign"),
+        *[F.col(name).alias(f"reported_{name}") for name in ("clicks", "impressions", "cost")],
+        *[_of_platform(name).alias(name) for name in SHARED],
+        *[F.when(F.col("data_source_type") == "facebookads", F.col(f"{name}__facebook_ads")).alias(name) for name in SOCIAL])
+
+
+def unified_media(spark: SparkSession, root: str) -> DataFrame:
+    """Daily media rows of both advertising platforms."""
+    return unified_media_of(Sources(spark, root).ad_reports)

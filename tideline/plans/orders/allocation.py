@@ -44,7 +44,7 @@ def allocate(items: DataFrame, paid_only: bool = True) -> DataFrame:
                     F.when(has_addon, F.col("subscription_price")).otherwise(F.col("total_ttc")))
               .when(F.col("sale_type") == "addon", F.col("total_ttc") - F.col("subscription_price")))
     out = per_type.withColumn("amount_cents", amount.cast("bigint"))
-    out = out.withColumn("order_total", F.sum("amount_cents").over(by_order).cast("bigint"))
+    out = out.withColumn("order_total", F.coalesce(F.sum("amount_cents").over(by_order), F.lit(0)).cast("bigint"))
     return out.withColumn("shipping_date", utc_date(F.col("shipping_at"))).drop("shop_value")
 
 

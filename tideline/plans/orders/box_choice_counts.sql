@@ -1,14 +1,12 @@
--- Box orders per shipping time from the newest version of each order.
-WITH newest AS (
-    SELECT * FROM (
-        SELECT _id, channel, delivery.shippingat AS shippingat, subscription.ref.status AS box_status,
-               rank() OVER (PARTITION BY _id ORDER BY updatedat DESC) AS rk
-        FROM sale_docs
-    ) WHERE rk = 1 AND channel = 'combo'
+WITH lines AS (
+    SELECT _id, updatedat, channel, delivery.shippingat AS shippingat, subscription.ref.status AS choice,
+           unnest(offerings).value AS line FROM sale_docs
+), kept AS (
+    SELECT * FROM lines WHERE channel = 'combo' AND len(line.items) > 0
+    QUALIFY updatedat = max(updatedat) OVER (PARTITION BY _id, line.channel = 'combo', line.channel = 'shop')
+), orders AS (
+    SELECT DISTINCT _id, shippingat, choice, choice IN ('chosen/pre', 'chosen/self', 'forced/self') AS own FROM kept
 )
-SELECT shippingat,
-       CAST(count(DISTINCT _id) AS BIGINT) AS total,
-       CAST(count(DISTINCT CASE WHEN box_status IN ('chosen/pre', 'chosen/self', 'forced/self') THEN _id END) AS BIGINT) AS chosen,
-       CAST(count(DISTINCT _id) - count(DISTINCT CASE WHEN box_status IN ('chosen/pre', 'chosen/self', 'forced/self') THEN _id END) AS BIGINT) AS other
-FROM newest
-GROUP BY shippingat
+SELECT shippingat, count(DISTINCT _id) AS total, count(DISTINCT _id) FILTER (WHERE own) AS chosen,
+       count(DISTINCT _id) FILTER (WHERE NOT own) AS "other"
+FROM orders GROUP BY shippingat

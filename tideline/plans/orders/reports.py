@@ -45,22 +45,15 @@ def product_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_by_product_place_of(items: DataFrame) -> DataFrame:
-    """One row per (order, line, product) for all statuses; when kept versions
-    disagree, the newest version's values win."""
-    rows = items.select(
-        "order_id", "line_pos", "product_id", "updatedat", "sale_type", F.col("line_price").alias("unit_price"),
-        "line_count", F.col("line_refunded_count").alias("refunded_count"), "rate", "place_id", "place_name",
-        "status")
-    value_cols = ["sale_type", "unit_price", "line_count", "refunded_count", "rate", "place_id", "place_name",
-                  "status"]
-    picked = pick_one(rows, ["order_id", "line_pos", "product_id"],
-                      [("updatedat", "max")] + [(c, "max") for c in value_cols])
-    return picked.select("order_id", "line_pos", "product_id", *value_cols)
+    """Distinct order lines with their products, for all statuses.  Where kept versions hold different
+    lines at one position, each has its own row."""
+    return items.select(
+        "order_id", "line_pos", "product_id", "sale_type", F.col("line_price").alias("unit_price"), "line_count",
+        F.col("line_refunded_count").alias("refunded_count"), "rate", "place_id", "place_name", "status").distinct()
 
 
 def sales_by_product_place(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (order, line, product) for all statuses; when kept versions disagree, the newest version's
-    values win."""
+    """Distinct order lines with their products, unit price, refunds, cadence and pickup point."""
     return sales_by_product_place_of(newest_items(Sources(spark, root).sale_docs))
 
 
@@ -117,24 +110,21 @@ def partial_refunds(spark: SparkSession, root: str) -> DataFrame:
 CHOSEN_STATUSES = ("chosen/pre", "chosen/self", "forced/self")
 
 
-def box_choice_counts_of(sale_docs: DataFrame) -> DataFrame:
-    """Box orders per shipping time: total, customer-chosen and the rest, from
-    the newest version of each order."""
-    docs = sale_docs.select(F.col("_id").alias("order_id"), "updatedat", "channel",
-                            F.col("delivery.shippingat").alias("shippingat"),
-                            F.col("subscription.ref.status").alias("box_status"))
-    newest = keep_latest(docs, ["order_id"], "updatedat", null_safe=False).where(F.col("channel") == "combo")
-    chosen = F.col("box_status").isin(*CHOSEN_STATUSES)
-    out = newest.groupBy("shippingat").agg(
-        F.countDistinct("order_id").alias("total"),
-        F.countDistinct(F.when(chosen, F.col("order_id"))).alias("chosen"))
-    return out.withColumn("other", F.col("total") - F.col("chosen"))
+def box_choice_counts_of(items: DataFrame) -> DataFrame:
+    """Box orders per shipping time: all, those whose content the customer chose, and the rest.
+
+    An order without a choice status counts in the total only.  One whose kept versions
+    differ in shipping time or status counts once under each."""
+    status, order = F.col("box_status"), F.col("order_id")
+    return items.where("channel = 'combo'").groupBy(F.col("shipping_at").alias("shippingat")).agg(
+        F.countDistinct(order).alias("total"),
+        F.countDistinct(F.when(status.isin(*CHOSEN_STATUSES), order)).alias("chosen"),
+        F.countDistinct(F.when(~status.isin(*CHOSEN_STATUSES), order)).alias("other"))
 
 
 def box_choice_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Box orders per shipping time: total, customer-chosen and the rest, from the newest version of each
-    order."""
-    return box_choice_counts_of(Sources(spark, root).sale_docs)
+    """Box orders per shipping time: all, those whose content the customer chose, and the rest."""
+    return box_choice_counts_of(newest_items(Sources(spark, root).sale_docs))
 
 
 def order_coupon_usage_of(sale_docs: DataFrame) -> DataFrame:

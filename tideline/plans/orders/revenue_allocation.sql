@@ -59,5 +59,5 @@ amounts AS (
 )
 SELECT order_id, sale_type, user_id, shipping_date,
        CAST(amount_cents AS BIGINT) AS amount_cents,
-       CAST(sum(amount_cents) OVER (PARTITION BY order_id) AS BIGINT) AS order_total
+       CAST(coalesce(sum(amount_cents) OVER (PARTITION BY order_id), 0) AS BIGINT) AS order_total
 FROM amounts
