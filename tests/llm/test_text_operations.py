@@ -66,6 +66,33 @@ def test_links_behind_a_smaller_document_need_one_shared_band(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 1, 2: 1}
 
 
+def test_documents_that_share_a_passage(spark):
+    """Made-up documents around one passage: most are similar at 0.5 to 0.74, some just above the bound."""
+    chance = np.random.default_rng(8)
+    passage = [f"common{i}" for i in range(100)]
+    rows = []
+    for doc in range(0, 600, 2):
+        own = [f"own{doc}x{i}" for i in range(chance.integers(15, 45))]
+        rows.append((doc, " ".join(passage + own)))
+        if doc % 20 == 0:  # a near copy with its last words changed
+            rows.append((doc + 1, " ".join(passage + own[:-chance.integers(1, 12)] + ["changed"])))
+    sets = {doc: {tuple(words[i:i + 5]) for i in range(len(words) - 4)} for doc, text in rows for words in [text.split()]}
+    parent = {doc: doc for doc in sets}
+
+    def top(doc):
+        while parent[doc] != doc:
+            doc = parent[doc]
+        return doc
+
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                first, last = sorted((top(a), top(b)))
+                parent[last] = first
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {doc: top(doc) for doc in sets}
+
+
 def test_benchmark_leaks_equal_a_search_for_every_window(spark, docs, texts):
     items = {"a": texts[3], "b": " ".join(texts[4].split()[5:17]), "c": "ONE, two", "d": None, "e": "--", "f": texts[3]}
     windows = defaultdict(set)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.llm.components import connected_components
@@ -109,32 +109,54 @@ def _linked(tested: DataFrame) -> DataFrame:
     return tested.where(F.col("common") * 100 >= F.col("total") * SIMILARITY_PERCENT).select("a", "b")
 
 
-def _open_pairs(shared: DataFrame, tested: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that share a band, lie in different classes and could still be linked.
-
-    Distances (one minus similarity) obey the triangle inequality, so two documents
-    whose distances to their band's first document differ by more than a link's
-    greatest distance can't be linked.  In each band one side is outside the largest
-    class, so a big group of copies isn't paired with itself."""
-    reach = 1 - SIMILARITY_PERCENT / 100
-    apart = tested.select(F.col("a").alias("doc"), F.col("b").alias("leader"),
-                          (1 - F.col("common") / F.col("total")).alias("distance"))
-    members = shared.join(apart, ["doc", "leader"], "left").join(
-        classes.select(F.col("node").alias("doc"), "component"), "doc", "left").select(
-        "band", "doc", "n", F.coalesce("distance", F.lit(0.0)).alias("distance"),
-        F.coalesce("component", "doc").alias("class"))
-    main = members.groupBy("band", "class").agg(F.count("*").alias("rows")).groupBy("band").agg(
-        F.max_by("class", "rows").alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    members = stored(members.join(main.select("band", "main"), "band"), "members")
-    outside = members.where("class <> main").select("band", *[
-        F.col(c).alias(f"outside_{c}") for c in ("doc", "n", "distance", "class")])
-    sizes = [F.col("n") * 100 >= F.col("outside_n") * SIMILARITY_PERCENT,
-             F.col("outside_n") * 100 >= F.col("n") * SIMILARITY_PERCENT]
-    pairs = members.join(outside, "band").where(
-        (F.col("class") != F.col("outside_class")) & sizes[0] & sizes[1]
-        & (F.col("distance") > 0) & (F.col("outside_distance") > 0)
-        & (F.abs(F.col("distance") - F.col("outside_distance")) <= reach + 1e-9))
-    return pairs.select(F.greatest("doc", "outside_doc").alias("a"), F.least("doc", "outside_doc").alias("b")).distinct()
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and distinct shingle."""
+    hasher = WordHasher(NOT_SPACE)
+    for batch in batches:
+        for part in hasher.slices(batch.column("text")):
+            sets = list(shingle_sets(part))
+            rows = pa.array(np.repeat(np.arange(part.rows) + part.first, [len(own) for own in sets]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(name).take(rows) for name in ("doc", "n", "class")]
+                + [pa.array(np.concatenate(sets).view(np.int64))], ["doc", "n", "class", "shingle"])
+
+
+def _open_pairs(shared: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of documents in different classes that may be linked, of those that meet another class in a band.
+
+    Documents often share a long passage without being alike, and comparing all of them with
+    each other would take the square of their number.  So each document's shingles are put in
+    one order, from rare to frequent.  Two linked documents share so many that the first
+    shingle they have in common has enough others after it in both; the sizes tell how many.
+    Only documents that share such an early shingle are paired.  No link is lost by this,
+    and a shared passage, which comes last in the order, brings nothing together.  A shingle
+    that only one class has can't lead to a pair and comes first."""
+    members = shared.join(classes, F.col("doc") == F.col("node"), "left").select(
+        "band", "doc", "n", F.coalesce("component", "doc").alias("class"))
+    mixed = members.groupBy(F.col("band").alias("mixed")).agg(
+        F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most").select("mixed")
+    waiting = members.join(mixed, F.col("band") == F.col("mixed"), "left_semi").select("doc", "n", "class").distinct()
+    rows = stored(texts.join(waiting, F.col("doc_id") == F.col("doc")).select("doc", "n", "class", "text").mapInArrow(
+        _shingle_rows, "doc long, n long, class long, shingle long"), "shingles")
+    spread = rows.groupBy("shingle", "class").agg(F.count("*").alias("docs")).groupBy("shingle").agg(
+        F.max_by("class", "docs").alias("main"), F.sum("docs").alias("docs"), F.count("*").alias("classes"))
+    spread = spread.where("classes > 1").select(F.col("shingle").alias("known"), "main", "docs")
+    # Shingles of the document from this one on, in the common order.
+    left = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("docs"), "shingle"))
+    percent = SIMILARITY_PERCENT
+    early = rows.join(spread, F.col("shingle") == F.col("known")).withColumn("left", left).where(
+        F.col("left") * 100 >= F.col("n") * percent)
+    early = stored(early.select("shingle", "doc", "n", "class", "left", (F.col("class") == F.col("main")).alias("in_main")), "early")
+    # The smaller document of a linked pair has the first common shingle even earlier.
+    small = early.where(F.col("left") * (100 + percent) >= F.col("n") * 2 * percent)
+    large = early.select("shingle", *[F.col(name).alias(f"large_{name}") for name in ("doc", "n", "class", "left", "in_main")])
+    enough = F.least("left", "large_left") * (100 + percent) >= (F.col("n") + F.col("large_n")) * percent
+    possible = (F.col("n") <= F.col("large_n")) & (F.col("class") != F.col("large_class")) & enough
+    # A shingle's largest class isn't joined with itself.
+    found = [one.join(other, "shingle").where(possible) for one, other in (
+        (small.where("not in_main"), large), (small.where("in_main"), large.where("not large_in_main")))]
+    return found[0].union(found[1]).select(
+        F.greatest("doc", "large_doc").alias("a"), F.least("doc", "large_doc").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -147,8 +169,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     repeat a ``doc_id`` with the same text share their result.
 
     Documents with equal sets are one candidate.  In each band all documents are first
-    compared with the smallest; the few pairs that this leaves open follow.  So a group
-    of thousands of copies costs thousands of comparisons, not millions."""
+    compared with the smallest; pairs that this leaves open follow if they share a rare
+    shingle.  So a group of thousands of copies costs thousands of comparisons, not millions."""
     marks = ["n_shingles", "mark", "check"]
     signed = stored(signatures(docs), "signatures")
     sets = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*marks).agg(
@@ -162,7 +184,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     tested = stored(compared(first, texts), "tested")
     links = _linked(tested)
     classes = connected_components(links)
-    more = stored(_linked(compared(_open_pairs(shared, tested, classes), texts)), "links")
+    more = stored(_linked(compared(_open_pairs(shared, texts, classes), texts)), "links")
     if not more.isEmpty():
         classes = connected_components(links.union(more))
     groups = sets.select("doc", *marks).join(classes, F.col("doc") == F.col("node"), "left").select(
