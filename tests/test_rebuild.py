@@ -25,8 +25,35 @@ def test_rebuild_resumes_after_a_stop(spark, root, tmp_path):
 
 def test_next_day_appends_to_the_snapshot_history(spark, root, tmp_path):
     target = str(tmp_path / "warehouse")
-    steps = tuple(s for s in rebuild.STEPS if s.name in ("order_items_wide", "allocation", "returning_snapshot"))
+    steps = tuple(s for s in rebuild.STEPS if s.name in ("order_items_wide", "allocation", "sales", "returning_snapshot"))
     rebuild.rebuild(spark, root, dt.date(2024, 6, 1), target, steps=steps)
     rebuild.rebuild(spark, root, dt.date(2024, 6, 2), target, steps=steps)
     history = spark.read.parquet(f"{target}/history/returning_snapshot")
     assert sorted(str(r.run_date) for r in history.collect()) == ["2024-06-01", "2024-06-02"]
+
+
+def test_inputs_are_tables_or_sources():
+    from tideline.plans.tables import STEPS
+    from tideline.sources.schemas import SOURCES
+    names = [step.name for step in STEPS]
+    assert len(set(names)) == len(names) and not set(names) & set(SOURCES)
+    assert {name for step in STEPS for name in step.inputs} <= {*names, *SOURCES, "sources", "history"}
+
+
+def test_stored_tables_are_replaced_and_snapshots_kept(spark, odd_root):
+    from tideline.plans.finance.ledger import daily_balance_ledger
+    from tideline.plans.marketing.daily import marketing_daily
+    from tideline.plans.orders.items import order_items
+    from tideline.plans.retention.cohorts import returning_snapshot_append
+    from tideline.session import tables_dir
+    from tideline.sources.sinks import read_table
+    for name, job in (("order_items", order_items), ("daily_balance", daily_balance_ledger)):
+        counts = [job(spark, odd_root).count() for _ in range(2)]
+        assert counts[0] == counts[1] == read_table(spark, f"{tables_dir(spark, odd_root)}/{name}").count()
+    # A folder of its own, as other tests look at the snapshots of these sources.
+    root = odd_root + "/../odd"
+    for day in (dt.date(2024, 6, 3), dt.date(2024, 6, 4), dt.date(2024, 6, 4)):
+        history = returning_snapshot_append(spark, root, day)
+    assert history.count() == 2
+    shown = marketing_daily(spark, root).where("last_month_customers is not null")
+    assert {r.sale_date for r in shown.collect()} >= {dt.date(2024, 6, 3), dt.date(2024, 6, 4)}

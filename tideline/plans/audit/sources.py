@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tideline.session import run_dir
+from tideline.session import tables_dir
 from tideline.sources.readers import read_source, source_path
 from tideline.sources.schemas import AUDITED, KEYS, schema
 from tideline.sources.sinks import write_table
@@ -91,4 +91,4 @@ def raw_source_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit rows of the given tables; every schema is checked before any table is read. Rows with a NULL key
     are written to ``<quarantine>/<table>`` (the NULL filter reaches the Parquet reader, so row groups without
     NULL keys are skipped); the writes run as concurrent Spark jobs."""
-    return raw_source_audit_of(spark, root, quarantine=run_dir(spark, "quarantine"))
+    return raw_source_audit_of(spark, root, quarantine=f"{tables_dir(spark, root)}/quarantine")

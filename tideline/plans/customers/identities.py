@@ -49,9 +49,8 @@ def customer_identities_of(rows: DataFrame) -> DataFrame:
         F.expr("substr(identifier, instr(identifier, ':') + 1)").alias("value"), "person_id", "identifiers")
 
 
-def customer_identities(spark: SparkSession, root: str) -> DataFrame:
-    """Every known user id, payment customer id and e-mail with the person it belongs to."""
-    src = Sources(spark, root)
+def identifier_rows(src: Sources) -> DataFrame:
+    """Identifiers that stand together in a row of any source: ``user``, ``customer`` and ``email``."""
     rows = [
         _rows(src.app_accounts, user="_id", customer="customer", email="email"),
         _rows(src.sale_docs, user="user._id", customer="payment.stripe.customerid", email="user.email"),
@@ -59,4 +58,9 @@ def customer_identities(spark: SparkSession, root: str) -> DataFrame:
         _rows(src.provider_objects.where("object = 'customer'"), customer="id", email="email"),
         _rows(src.charges, customer="customer", email="receipt_email"),
     ]
-    return customer_identities_of(reduce(DataFrame.union, rows))
+    return reduce(DataFrame.union, rows)
+
+
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Every known user id, payment customer id and e-mail with the person it belongs to."""
+    return customer_identities_of(identifier_rows(Sources(spark, root)))

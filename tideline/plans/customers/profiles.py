@@ -24,7 +24,7 @@ from tideline.plans.orders.items import newest_items
 from tideline.plans.places.points import place_dimension_of, place_directory_of
 from tideline.plans.retention.history import dated_allocation
 from tideline.plans.supply.scores import basket_scores_of
-from tideline.session import run_dir
+from tideline.session import tables_dir
 from tideline.settings import DEFAULTS, Settings
 from tideline.sources.readers import Sources
 from tideline.sources.sinks import write_table
@@ -65,19 +65,23 @@ def payment_totals(components: DataFrame, accounts: DataFrame) -> DataFrame:
         .join(per_customer, "customer").drop("customer")
 
 
-def customer_360_of(src: Sources, as_of: dt.date, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_360_of(src: Sources, as_of: dt.date, settings: Settings = DEFAULTS, items: DataFrame | None = None,
+                    allocation: DataFrame | None = None, components: DataFrame | None = None) -> DataFrame:
     """One row per app user: identity, referrals, primary subscription,
-    coupons, orders and revenue, recency, tenure, churn, scores and payments."""
+    coupons, orders and revenue, recency, tenure, churn, scores and payments.
+
+    Stored order items, allocations and charge components are used where given."""
     accounts = distinct_accounts(src.app_accounts)
-    items = newest_items(src.sale_docs)
-    allocation = dated_allocation(allocate(items), settings)
+    items = newest_items(src.sale_docs) if items is None else items
+    allocation = dated_allocation(allocate(items) if allocation is None else allocation, settings)
+    components = components_from(src) if components is None else components
     scores = basket_scores_of(items, src.quality_scores)
     referrals = referral_edges(src.app_accounts).groupBy(F.col("src").alias("user_id")) \
         .agg(F.countDistinct("dst").alias("referrals"))
     primary = primary_subscription_of(src.subscription_log, as_of, settings)
     coupons = customer_coupons_of(live_invoice_items_of(src.invoice_lines), settings)
     orders = order_totals(allocation, scores, src.sale_docs, as_of)
-    payments = payment_totals(components_from(src), accounts)
+    payments = payment_totals(components, accounts)
     subs = newest_versions(src.subscription_log).select(
         F.col("_id").alias("primary_id"), F.col("place._id").alias("place_id"),
         F.col("allergies.oysters").alias("allergy_oysters"),
@@ -250,5 +254,5 @@ def refresh_customer_profiles(spark: SparkSession, src: Sources, as_of: dt.date,
 
 def customer_profile_refresh(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """The whole customer job; returns the stored profile."""
-    paths = refresh_customer_profiles(spark, Sources(spark, root), as_of, run_dir(spark, "customers"))
+    paths = refresh_customer_profiles(spark, Sources(spark, root), as_of, tables_dir(spark, root))
     return spark.read.parquet(paths["profiles"])

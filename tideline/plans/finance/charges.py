@@ -21,7 +21,7 @@ from tideline.plans.customers.accounts import distinct_accounts
 from tideline.plans.finance.invoices import coupon_items, live_invoice_items_of
 from tideline.plans.orders.items import newest_items
 from tideline.plans.places.lookups import place_postcode, postcode_areas_by_code
-from tideline.session import run_dir
+from tideline.session import tables_dir
 from tideline.settings import DEFAULTS, Settings
 from tideline.sources.readers import Sources
 from tideline.sources.sinks import write_table
@@ -143,7 +143,7 @@ def publish_components(components: DataFrame, target: str) -> dict[str, str]:
 
 def charge_components(spark: SparkSession, root: str) -> DataFrame:
     """Build, store and return the charge component table."""
-    paths = publish_components(components_from(Sources(spark, root)), run_dir(spark, "charge_components"))
+    paths = publish_components(components_from(Sources(spark, root)), tables_dir(spark, root))
     return spark.read.parquet(paths["components"])
 
 

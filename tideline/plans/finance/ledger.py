@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.dates import epoch_seconds_date, utc_date
-from tideline.session import run_dir
+from tideline.session import tables_dir
 from tideline.sources.readers import Sources
 from tideline.sources.sinks import write_table
 
@@ -88,5 +88,5 @@ def daily_balance_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Build, store (replacing) and return the daily ledger."""
     entries = dated_entries(Sources(spark, root).ledger_entries)
     paths = publish_ledger(with_balance(daily_buckets(entries)).select("day", "currency", *BUCKETS, "balance"),
-                           entries, run_dir(spark, "ledger"))
+                           entries, tables_dir(spark, root))
     return spark.read.parquet(paths["ledger"])

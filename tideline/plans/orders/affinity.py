@@ -32,7 +32,11 @@ def product_affinity_of(items: DataFrame) -> DataFrame:
                         (F.col("orders_both") * F.lit(float(orders)) / F.col("orders_a") / F.col("orders_b")).alias("lift"))
 
 
+def paid_product_affinity_of(items: DataFrame) -> DataFrame:
+    """``product_affinity_of`` paid orders and those without a payment status."""
+    return product_affinity_of(items.where("status is null or status = 'paid'").select("order_id", "product_id"))
+
+
 def product_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Products bought together in paid orders and those without a payment status."""
-    items = newest_items(Sources(spark, root).sale_docs)
-    return product_affinity_of(items.where("status is null or status = 'paid'").select("order_id", "product_id"))
+    return paid_product_affinity_of(newest_items(Sources(spark, root).sale_docs))

@@ -19,6 +19,9 @@ from tideline.plans.orders.items import newest_items
 from tideline.sources.readers import read_source
 from tideline.functions.dates import utc_date
 
+COLUMNS = ["order_id", "sale_type", "user_id", "shipping_date", "amount_cents", "order_total"]
+
+
 def allocate(items: DataFrame, paid_only: bool = True) -> DataFrame:
     """Allocated amount per (order, sale type).
 
@@ -54,5 +57,4 @@ def allocated_revenue(spark: SparkSession, root: str, paid_only: bool = True) ->
 
 def revenue_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Paid orders' revenue per (order, sale type)."""
-    return allocated_revenue(spark, root).select(
-        "order_id", "sale_type", "user_id", "shipping_date", "amount_cents", "order_total")
+    return allocated_revenue(spark, root).select(*COLUMNS)

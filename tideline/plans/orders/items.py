@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tideline.functions.dates import utc_date, week_monday
 from tideline.functions.text import last_chars
 from tideline.operators.versions import keep_latest
+from tideline.session import tables_dir
 from tideline.sources.readers import read_source
+from tideline.sources.sinks import write_table
 
 # Placeholder standing for a NULL sale type in grouping keys ('' is never a type).
 _NO_TYPE = ""
@@ -99,9 +101,10 @@ def newest_items(sale_docs: DataFrame) -> DataFrame:
 
 
 def order_items(spark: SparkSession, root: str) -> DataFrame:
-    """Order items of the newest versions: one row per kept (version, line, item)."""
-    items = newest_items(read_source(spark, root, "sale_docs"))
-    return project_order_items(items)
+    """Store, as the current item table, the items of the newest order versions and return them: one row
+    per kept (version, line, item)."""
+    items = project_order_items(newest_items(read_source(spark, root, "sale_docs")))
+    return spark.read.parquet(write_table(items, f"{tables_dir(spark, root)}/order_items"))
 
 
 def project_order_items(items: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def crm_lead_status_of(companies: DataFrame, pickup_points: DataFrame) -> DataFr
 
 def crm_lead_status(spark: SparkSession, root: str) -> DataFrame:
     """New CRM lead status per company from whether its e-mail belongs to a pickup point."""
-    return crm_lead_status_of(companies_of(spark.read.parquet(f"{root}/crm_companies.parquet")),
+    return crm_lead_status_of(companies_of(Sources(spark, root).crm_companies),
                               Sources(spark, root).pickup_points)
 
 
@@ -60,5 +60,5 @@ def partner_audit_of(companies: DataFrame, pickup_points: DataFrame) -> DataFram
 
 def partner_audit(spark: SparkSession, root: str) -> DataFrame:
     """CRM companies with an e-mail, labelled partner or former partner by pickup-point e-mail."""
-    return partner_audit_of(companies_of(spark.read.parquet(f"{root}/crm_companies.parquet")),
+    return partner_audit_of(companies_of(Sources(spark, root).crm_companies),
                             Sources(spark, root).pickup_points)

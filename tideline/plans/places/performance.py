@@ -78,4 +78,4 @@ def place_capacity_of(sale_docs: DataFrame, app_documents: DataFrame) -> DataFra
 
 def place_capacity(spark: SparkSession, root: str) -> DataFrame:
     """Boxes delivered per pickup point and service day against the point's storage and icebox capacity."""
-    return place_capacity_of(Sources(spark, root).sale_docs, spark.read.parquet(f"{root}/app_documents.parquet"))
+    return place_capacity_of(Sources(spark, root).sale_docs, Sources(spark, root).app_documents)

@@ -1,59 +1,32 @@
-"""Nightly rebuild: every derived table for one ``as_of`` date, in dependency order.
+"""Nightly rebuild: every derived table for one ``as_of`` date, each after the tables it is built from.
 
 Tables land under ``<target>/as_of=<date>/<table>/attempt=<run id>``.  A step
 whose table already has a committed attempt (Spark's ``_SUCCESS`` marker) is
 skipped, so a rebuild stopped half-way resumes where it stopped; an attempt
-that never committed is left aside, never deleted or read.  The central tables
-with many readers (order items, allocations, charge components, web events)
-are stored first and every later step reads the stored copy instead of
-recomputing it.  The returning-customer snapshot is the one incremental table:
-it lives under ``<target>/history`` and gets one row per new ``as_of``.
+that never committed is left aside, never deleted or read.  The returning-customer
+snapshot is the one incremental table: it lives under ``<target>/history`` and gets
+one row per new ``as_of``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Iterable
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tideline.plans.customers import profiles
-from tideline.plans.finance import charges, ledger
-from tideline.plans.orders import reports
-from tideline.plans.orders.allocation import allocate
-from tideline.plans.orders.items import newest_items, project_order_items
-from tideline.plans.places.points import place_dimension_of
-from tideline.plans.retention import cohorts, facts
-from tideline.plans.retention.history import dated_allocation
-from tideline.plans.marketing.daily import marketing_daily_of
-from tideline.plans.web import events, funnels
+
+from tideline.plans.tables import STEPS, Step
+from tideline.session import tables_dir
 from tideline.settings import DEFAULTS
 from tideline.sources.readers import Sources
 from tideline.sources.sinks import write_labels
 
-
-# Tables holding personal data (names, e-mails, phones, user ids).
-PERSONAL = frozenset({"order_items_wide", "allocation", "allocation_all_statuses", "charge_components_wide",
-                      "web_events", "order_items", "sales_fact", "charge_components", "global_sales",
-                      "payment_customer_kpis", "customer_360", "customer_segments", "helpdesk_profiles"})
-# Tables stored because later steps read them.
-CENTRAL = frozenset({"order_items_wide", "allocation", "allocation_all_statuses", "charge_components_wide",
-                     "web_events", "checkout_steps", "customer_360", "customer_segments"})
-
-
-@dataclass(frozen=True)
-class Step:
-    name: str
-    build: Callable[["Context"], DataFrame]
-    partition_by: str | None = None
-
-    def labels(self) -> dict[str, str]:
-        """Labels stored with the table: origin, personal data and layer."""
-        return {"origin": "nightly_rebuild", "personal_data": "yes" if self.name in PERSONAL else "no",
-                "layer": "staging" if self.name in CENTRAL else "reporting"}
+# Columns that identify a person.
+PERSONAL = frozenset({"user_id", "customer", "email", "receipt_email", "user_email", "firstname", "lastname", "phone",
+                      "full_name", "user_pseudo_id", "buyer", "person_id"})
 
 
 class Context:
@@ -90,88 +63,62 @@ class Context:
     def new_attempt(self, name: str) -> str:
         return f"{self.base}/{name}/attempt={self.run_id}"
 
+    def input(self, name: str, built: Iterable[str]) -> DataFrame | Sources | str:
+        """A step's input: a stored table, a raw source, all sources or the folder of growing tables."""
+        if name in built:
+            return self.table(name)
+        return {"sources": self.src, "history": self.history}.get(name) or getattr(self.src, name)
 
-def _snapshot_history(ctx: Context) -> DataFrame:
-    path = f"{ctx.history}/returning_snapshot"
-    alloc = dated_allocation(ctx.table("allocation"))
-    return cohorts.append_returning_snapshot(ctx.spark, alloc, ctx.as_of, path)
-
-
-STEPS: tuple[Step, ...] = (
-    # Central stored tables.
-    Step("order_items_wide", lambda c: newest_items(c.src.sale_docs)),
-    Step("allocation", lambda c: allocate(c.table("order_items_wide"))),
-    Step("allocation_all_statuses", lambda c: allocate(c.table("order_items_wide"), paid_only=False)),
-    Step("charge_components_wide", lambda c: charges.components_from(c.src)),
-    Step("web_events", lambda c: events.load_events(c.src.web_events, as_of=c.as_of), "event_day"),
-    Step("place_dimension", lambda c: place_dimension_of(c.src.pickup_points, c.src.postcode_areas, c.as_of)),
-    # Orders and finance.
-    Step("order_items", lambda c: project_order_items(c.table("order_items_wide"))),
-    Step("product_sales", lambda c: reports.product_sales_of(c.table("order_items_wide"))),
-    Step("daily_order_value", lambda c: reports.daily_order_value_of(c.table("order_items_wide"))),
-    Step("daily_revenue", lambda c: reports.daily_revenue_of(c.table("allocation_all_statuses"))),
-    Step("regional_revenue", lambda c: reports.regional_revenue_of(
-        c.table("allocation_all_statuses"), c.src.pickup_points, c.src.postcode_areas)),
-    Step("sales_fact", lambda c: facts.sales_fact_of(c.src, c.as_of, allocation=c.table("allocation"))),
-    Step("charge_components", lambda c: c.table("charge_components_wide").select(*charges.COMPONENT_COLUMNS)),
-    Step("global_sales", lambda c: c.table("charge_components").where("amount_cents > 0")),
-    Step("payment_customer_kpis", lambda c: charges.payment_customer_kpis_of(
-        c.table("charge_components_wide"), c.src.app_accounts, c.as_of)),
-    Step("new_vs_returning", lambda c: charges.new_vs_returning_of(c.table("charge_components_wide"))),
-    Step("daily_balance", lambda c: ledger.daily_balance_of(c.src.ledger_entries)),
-    Step("balance_entries", lambda c: ledger.dated_entries(c.src.ledger_entries)
-         .withColumn("month", F.trunc("day", "month")), "month"),
-    # Web.
-    Step("daily_visitors", lambda c: events.daily_visitors_of(c.table("web_events"))),
-    Step("event_reach", lambda c: events.event_reach_of(c.table("web_events"))),
-    Step("interaction_funnel", lambda c: events.interaction_funnel_of(c.table("web_events"))),
-    Step("identified_traffic", lambda c: events.identified_traffic_of(c.table("web_events"))),
-    Step("checkout_steps", lambda c: events.checkout_steps_of(c.table("web_events"))),
-    Step("step_funnels", lambda c: funnels.step_funnels_of(c.table("checkout_steps"))),
-    # Customers and marketing.
-    Step("customer_360", lambda c: profiles.customer_360_of(c.src, c.as_of)),
-    Step("customer_segments", lambda c: profiles.customer_segments_of(
-        c.table("customer_360"), profiles.place_facts(c.src, c.as_of))),
-    Step("helpdesk_profiles", lambda c: profiles.helpdesk_profiles_of(c.table("customer_360"),
-                                                                       c.table("customer_segments"))),
-    Step("returning_snapshot", _snapshot_history),
-    Step("marketing_daily", lambda c: marketing_daily_of(
-        reports.daily_order_value_of(c.table("order_items_wide")),
-        cohorts.daily_subscriber_mix_of(c.table("order_items_wide")), c.table("daily_visitors"),
-        c.table("returning_snapshot"))),
-)
-
-
-def rebuild(spark: SparkSession, root: str, as_of: dt.date, target: str,
-            steps: tuple[Step, ...] = STEPS, stop_after: int | None = None) -> list[tuple[str, str, str]]:
-    """Run the steps in order; returns (step, status, path) per step.
+
+def _build(ctx: Context, step: Step, built: Iterable[str], layer: str) -> str:
+    inputs = [ctx.input(name, built) for name in step.inputs]
+    result = step.build(*inputs, *[ctx.as_of] * step.dated)
+    path = ctx.new_attempt(step.name)
+    writer = result.write.mode("errorifexists")
+    if step.partition_by:
+        writer = writer.partitionBy(step.partition_by)
+    writer.parquet(path)
+    write_labels(ctx.spark, path, {"origin": "nightly_rebuild", "layer": layer,
+                                   "personal_data": "yes" if PERSONAL & set(result.columns) else "no"})
+    return path
+
+
+def rebuild(spark: SparkSession, root: str, as_of: dt.date, target: str, steps: tuple[Step, ...] = STEPS,
+            stop_after: int | None = None, at_once: int = 4) -> list[tuple[str, str, str]]:
+    """Build all tables, up to ``at_once`` side by side; returns (step, status, path) per step.
 
     ``stop_after`` ends the run after that many built steps (to rehearse a stop)."""
     ctx = Context(spark, root, as_of, target)
-    report = []
-    built = 0
-    for step in steps:
-        done = ctx.committed(step.name)
-        if done is not None:
-            report.append((step.name, "skipped", done))
-            continue
-        if stop_after is not None and built >= stop_after:
-            report.append((step.name, "pending", ""))
-            continue
-        path = ctx.new_attempt(step.name)
-        writer = step.build(ctx).write.mode("errorifexists")
-        if step.partition_by:
-            writer = writer.partitionBy(step.partition_by)
-        writer.parquet(path)
-        write_labels(spark, path, step.labels())
-        built += 1
-        report.append((step.name, "built", path))
-    return report
+    by_name = {step.name: step for step in steps}
+    graph = TopologicalSorter({step.name: [name for name in step.inputs if name in by_name] for step in steps})
+    read = {name for step in steps for name in step.inputs}
+    report = {name: ("pending", "") for name in by_name}
+    started, running = 0, {}
+    graph.prepare()
+    with ThreadPoolExecutor(at_once) as pool:
+        while graph.is_active():
+            for name in graph.get_ready():
+                done = ctx.committed(name)
+                if done is not None:
+                    report[name] = ("skipped", done)
+                    graph.done(name)
+                elif stop_after is None or started < stop_after:
+                    started += 1
+                    layer = "staging" if name in read else "reporting"
+                    running[pool.submit(_build, ctx, by_name[name], by_name, layer)] = name
+            for future in wait(running, return_when=FIRST_COMPLETED).done if running else ():
+                name = running.pop(future)
+                report[name] = ("built", future.result())
+                graph.done(name)
+            if not running and stop_after is not None and started >= stop_after:
+                break
+    return [(name, *outcome) for name, outcome in report.items()]
 
 
 def nightly_rebuild(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of,
                     target: str | None = None) -> DataFrame:
-    """Rebuild every derived table for ``as_of``; returns the step report."""
-    from tideline.session import run_dir
-    report = rebuild(spark, root, as_of, target or run_dir(spark, "nightly"))
+    """Rebuild every derived table for ``as_of``; returns the step report.
+
+    A date that was finished stays as it is; name another ``target`` to build it anew."""
+    report = rebuild(spark, root, as_of, target or f"{tables_dir(spark, root)}/nightly")
     return spark.createDataFrame(report, "step string, status string, path string")

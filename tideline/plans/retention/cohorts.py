@@ -17,6 +17,7 @@ from tideline.plans.orders.allocation import allocate
 from tideline.plans.orders.items import newest_items
 from tideline.plans.retention.history import dated_allocation
 from tideline.plans.orders.reports import sale_date
+from tideline.session import tables_dir
 from tideline.settings import DEFAULTS, Settings
 from tideline.sources.sinks import append_incremental, stored_max
 from tideline.sources.readers import Sources
@@ -26,10 +27,13 @@ def _allocation(src: Sources) -> DataFrame:
     return dated_allocation(allocate(newest_items(src.sale_docs)))
 
 
+def order_cohort_retention_of(sales: DataFrame) -> DataFrame:
+    return cohort_retention(sales.where(F.col("sale_type").isin("box", "addon")), "user_id", "sale_date")
+
+
 def order_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Box and add-on customers per first-purchase month and months since."""
-    rows = _allocation(Sources(spark, root)).where(F.col("sale_type").isin("box", "addon"))
-    return cohort_retention(rows, "user_id", "sale_date")
+    return order_cohort_retention_of(_allocation(Sources(spark, root)))
 
 
 def cohort_sales_of(allocation: DataFrame, app_accounts: DataFrame, coupons: DataFrame) -> DataFrame:
@@ -167,6 +171,5 @@ def returning_snapshot_append(spark: SparkSession, root: str, as_of: dt.date = D
                               path: str | None = None) -> DataFrame:
     """Append this run's row (last month's box customers and how many are back this month) to the snapshot
     history and return it."""
-    from tideline.session import run_dir
-    target = path or run_dir(spark, "returning_snapshot")
+    target = path or f"{tables_dir(spark, root)}/returning_snapshot"
     return append_returning_snapshot(spark, _allocation(Sources(spark, root)), as_of, target)

@@ -13,7 +13,7 @@ from tideline.plans.orders.allocation import allocate
 from tideline.plans.orders.items import newest_items
 from tideline.plans.places.points import place_dimension_of
 from tideline.plans.retention.history import order_history, with_phases
-from tideline.session import run_dir
+from tideline.session import tables_dir
 from tideline.settings import DEFAULTS, Settings
 from tideline.sources.readers import Sources
 from tideline.sources.sinks import write_table
@@ -43,5 +43,5 @@ def sales_fact_of(src: Sources, as_of: dt.date, settings: Settings = DEFAULTS,
 
 def sales_fact_refresh(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Build, store (as a new version) and return the sales fact."""
-    path = write_table(sales_fact_of(Sources(spark, root), as_of), f"{run_dir(spark, 'sales_fact')}/sales_fact")
+    path = write_table(sales_fact_of(Sources(spark, root), as_of), f"{tables_dir(spark, root)}/sales_fact")
     return spark.read.parquet(path)

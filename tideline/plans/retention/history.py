@@ -70,6 +70,9 @@ HISTORY_COLUMNS = ["prev_order_date", "prev_box_date", "prev_shop_date", "revenu
                    "revenue_shop", "revenue_addon", "orders", "box_orders", "box_nth_sum", "aov"]
 
 
+ORDER_COLUMNS = ["order_id", "sale_type", "user_id", "sale_date", *HISTORY_COLUMNS]
+
+
 def order_history(allocation: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Allocated rows with the user's history through each sale date.
     Grain: (order_id, sale_type)."""
@@ -81,7 +84,7 @@ def order_history(allocation: DataFrame, settings: Settings = DEFAULTS) -> DataF
 def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
     """Per allocated sale row, the user's earlier purchase dates and running totals through the sale date."""
     hist = order_history(allocate(newest_items(Sources(spark, root).sale_docs)))
-    return hist.select("order_id", "sale_type", "user_id", "sale_date", *HISTORY_COLUMNS)
+    return hist.select(*ORDER_COLUMNS)
 
 
 # Lifecycle phases, tested in this order; the first that holds wins.
@@ -130,8 +133,12 @@ def with_phases(history: DataFrame, as_of: dt.date, settings: Settings = DEFAULT
     return history.withColumn("phase", phase_column(as_of, settings, order))
 
 
+def transaction_phases_of(history: DataFrame, as_of: dt.date) -> DataFrame:
+    return with_phases(history, as_of).select(
+        "order_id", "sale_type", "user_id", "sale_date", "amount_cents", "orders", "revenue_total", "prev_order_date",
+        F.col("stripe_subscription_id").isNotNull().alias("subscribed"), "phase")
+
+
 def transaction_phases(spark: SparkSession, root: str, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Every allocated sale row with the customer's lifecycle phase at that sale."""
-    hist = with_phases(order_history(allocate(newest_items(Sources(spark, root).sale_docs))), as_of)
-    return hist.select("order_id", "sale_type", "user_id", "sale_date", "amount_cents", "orders", "revenue_total",
-                       "prev_order_date", F.col("stripe_subscription_id").isNotNull().alias("subscribed"), "phase")
+    return transaction_phases_of(order_history(allocate(newest_items(Sources(spark, root).sale_docs))), as_of)

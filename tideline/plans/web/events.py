@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.dates import parse_yyyymmdd
 from tideline.functions.nested import param_int, param_string
-from tideline.session import run_dir
+from tideline.session import tables_dir
 from tideline.settings import DEFAULTS
 from tideline.sources.readers import Sources
 from tideline.sources.sinks import write_table
@@ -70,7 +70,7 @@ def publish_events(events_df: DataFrame, target: str, files_per_day: int = 4) ->
 def web_events_refresh(spark: SparkSession, root: str, start: dt.date = DEFAULTS.events_start,
                        as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Rebuild the stored event table for the day range and return it."""
-    path = publish_events(load_events(Sources(spark, root).web_events, start, as_of), run_dir(spark, "web"))
+    path = publish_events(load_events(Sources(spark, root).web_events, start, as_of), tables_dir(spark, root))
     return spark.read.parquet(path).select(*EVENT_COLUMNS)
 
 

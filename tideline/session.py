@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -85,6 +86,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def tables_dir(spark: SparkSession, root: str) -> str:
+    """Folder of the tables derived from the sources under ``root``, the same on every run.
+
+    Tables of different sources never mix."""
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(shared_dir(spark), "tables", source)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder, unique to this run."""
     path = os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
