@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -170,6 +171,26 @@ def test_short_random_keys_are_found_where_they_are_common(spark):
     assert len(found) > 80 and max(found) < 100
 
 
+def test_many_matches_in_one_text_take_seconds(spark):
+    # Made-up random strings, alone and after words that announce a secret.
+    chance = random.Random(3)
+    words = ["".join(chance.choices("0123456789abcdef", k=20)) for _ in range(60_000)]
+    text = " ".join(f"token={word}" if i % 3 == 0 else word for i, word in enumerate(words))
+    begun = time.monotonic()
+    row = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert time.monotonic() - begun < 60
+    starts = [m.start() for m in re.finditer(r"[0-9a-f]{16,}", text)]
+    assert [s.start for s in row.base if s.kind == "hex"] == starts and len(row.base) == 80_000
+
+
+def test_many_passages_in_one_text(spark):
+    items = [(f"i{i}", " ".join(f"p{i}q{j}" for j in range(12))) for i in range(5_000)]
+    text = " between ".join(passage for _, passage in items)
+    row = leakage.benchmark_leaks(spark.createDataFrame([(1, text)], "doc_id long, text string"),
+                                  spark.createDataFrame(items, "item_id string, text string")).first()
+    assert [tuple(p) for p in row.passages] == [(13 * i, 13 * i + 12) for i in range(5_000)] and row.n_items == 5_000
+
+
 def test_licence_notices(spark):
     rows = [(1, "Text.\nReleased under the MIT License.\nMore text."), (2, "Licensed under the\nApache License,\nVersion 2.0"),
             (3, "The licence of poets is an old one."), (4, None), (5, "")]

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.llm.scratch import stored
@@ -129,17 +129,14 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     hits = scanned.where("size(hits) > 0").select(*own, F.inline("hits")).join(
         windows.select(*keys).distinct(), keys)
     hits = stored(hits, "hits")
-    # Runs of overlapping or touching windows, in order of their starts.
-    spans = F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("words")).alias("end"))))
-    merged = F.aggregate(
-        "spans", F.expr("cast(array() as array<struct<start: int, end: int>>)"),
-        lambda runs, span: F.when(
-            (F.size(runs) > 0) & (span["start"] <= F.element_at(runs, -1)["end"]),
-            F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(F.struct(
-                F.element_at(runs, -1)["start"].alias("start"),
-                F.greatest(F.element_at(runs, -1)["end"], span["end"]).alias("end")))))
-        .otherwise(F.concat(runs, F.array(span))))
-    passages = hits.groupBy(*own).agg(spans.alias("spans")).select(*own, merged.alias("passages"))
+    # Runs of overlapping or touching windows: one begins where no earlier window reaches.
+    spans = hits.select(*own, "start", (F.col("start") + F.col("words")).alias("end")).distinct()
+    by_start = Window.partitionBy(*own).orderBy("start", "end")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
+    runs = spans.withColumn("begins", begins).withColumn("run", F.sum("begins").over(by_start)).groupBy(*own, "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"))
+    passages = runs.groupBy(*own).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("passages"))
     found = hits.select(*own, *keys).distinct().join(windows, keys).groupBy(*own).agg(
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     leaks = passages.join(found, own)

@@ -57,17 +57,28 @@ ENCODINGS = (
     Encoding("base64", string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/", 0.066),
 )
 MOST_BITS = 60
+BLOCK = 256
 _SPAN = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements, the last one shorter."""
+    # Within an array of one element the items are computed once, not for every block.
+    return F.flatten(F.transform(F.array(items), lambda held: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(held) - 1) / BLOCK)), lambda i: F.slice(held, i * BLOCK + 1, BLOCK))))
+
+
 def located(text: Column, regex: str, group: int = 0) -> Column:
     """All matches of ``regex`` from left to right: ``start``, ``end`` (in characters) and
-    ``value`` (the given group).  Texts without a match skip the work."""
+    ``value`` (the given group).  Texts without a match skip the work.
+
+    Appending copies an array, so matches are gathered in blocks: a text with a hundred
+    thousand matches takes seconds."""
     pattern = F.lit(regex)
     matches = F.arrays_zip(
         F.split(text, regex, -1).alias("before"), F.regexp_extract_all(text, pattern, 0).alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(group)).alias("value"))
-    none = F.expr("named_struct('at', 0, 'found', cast(array() as array<struct<start: int, end: int, value: string>>))")
+    none = F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)")
 
     def step(state: Column, item: Column) -> Column:
         start = state["at"] + F.length(item["before"])
@@ -76,7 +87,26 @@ def located(text: Column, regex: str, group: int = 0) -> Column:
             end.alias("at"), F.array_append(state["found"], F.struct(
                 start.alias("start"), end.alias("end"), item["value"].alias("value"))).alias("found")))
 
-    return F.when(text.rlike(regex), F.aggregate(matches, none, step)["found"]).otherwise(none["found"])
+    def block(done: Column, items: Column) -> Column:
+        start = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("found"))
+        return F.array_append(done, F.aggregate(items, start, step))
+
+    first = F.array(F.struct(F.lit(0).alias("at"), none.alias("found")))
+    found = F.aggregate(_blocks(matches), first, block)
+    return F.when(text.rlike(regex), F.flatten(F.transform(found, lambda x: x["found"]))).otherwise(none)
+
+
+def _apart(matches: Column, spans: Column) -> Column:
+    """The matches that overlap none of the sorted spans, which are searched block by block."""
+    blocks = F.transform(_blocks(spans), lambda own: F.struct(
+        own.alias("spans"), F.get(own, 0)["start"].alias("start"), F.array_max(F.transform(own, lambda x: x["end"])).alias("end")))
+
+    def meets(one: Column, other: Column) -> Column:
+        return (one["start"] < other["end"]) & (other["start"] < one["end"])
+
+    # Again an array of one element, so the blocks are made once for all matches.
+    return F.when(F.size(spans) == 0, matches).otherwise(F.flatten(F.transform(F.array(blocks), lambda known: F.filter(
+        matches, lambda m: ~F.exists(known, lambda b: meets(b, m) & F.exists(b["spans"], lambda x: meets(x, m)))))))
 
 
 def _pattern_spans(text: Column) -> Column:
@@ -156,8 +186,7 @@ def _random_spans(text: Column, base: Column, false_rate: float) -> Column:
     words = min(lengths["decimal"], lengths["base36"]) - 1
     every = "[A-Za-z0-9+/_-]"
     candidate = f"(?<!{every})(?![a-z0-9]{{1,{words}}}(?!{every})){every}{{{min(least)},}}"
-    free = F.filter(located(text, candidate), lambda m: ~F.exists(
-        base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    free = _apart(located(text, candidate), base)
     tested = F.transform(free, lambda m: F.struct(m["start"], m["end"], _evidence(m["value"], least).alias("evidence")))
     return F.filter(tested, lambda m: m["evidence"].isNotNull())
 
