@@ -88,6 +88,24 @@ def test_each_kept_line_at_one_position_has_its_row(spark):
     assert got == {(1, "addon", 500), (1, "box", 2490)}
 
 
+def test_only_boxed_products_of_a_true_allergy_conflict(spark):
+    from tideline.plans.orders.allergies import allergy_conflicts_of
+
+    def holding(name, channel, kind):
+        made = line(name, channel, 5)
+        made["value"]["items"][0]["value"]["product"]["type"] = kind
+        return made
+
+    lines = [holding("Huitres", "combo", " Oyster "), holding("Crabe", "combo", "crustacean"), holding("Bar", "combo", "fish"),
+             holding("Plus", "shop", "oyster")]
+    orders = [doc("o1", "combo", ts(2023, 1, 1), lines * 2, 5, 5), doc("o2", "combo", ts(2023, 1, 1), lines, 5, 5, "refunded"),
+              doc("o3", "combo", ts(2023, 1, 1), lines, 5, 5), doc("o3", "combo", ts(2023, 1, 2), lines[1:], 5, 5)]
+    log = [{"_id": "s1", "_sdc_sequence": 1, "allergies": {"oysters": False, "fishes": True}},
+           {"_id": "s1", "_sdc_sequence": 2, "allergies": {"oysters": True, "crustaceans": None, "fishes": False}}]
+    found = allergy_conflicts_of(docs(spark, orders), spark.createDataFrame(log, schema("subscription_log"))).collect()
+    assert [(r.order_id, r.allergy, r.product_id) for r in found] == [("o1", "oysters", "p-Huitres-0")]
+
+
 def test_sunday_shipping_gives_monday_sale_and_its_week(spark):
     sunday = doc("o1", "shop", ts(2023, 1, 1), [line("Bulots", "shop", 500)], 500, shipped=ts(2023, 1, 1, 10))
     row = project_order_items(newest_items(docs(spark, [sunday]))).first()

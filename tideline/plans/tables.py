@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tideline.plans.customers import accounts, billing_check, identities, pauses, profiles, subscriptions
 from tideline.plans.finance import charges, invoices, ledger, promotions, reconciliation
 from tideline.plans.marketing import ads, daily, returns
-from tideline.plans.orders import affinity, allocation, items, reports
+from tideline.plans.orders import affinity, allergies, allocation, items, reports
 from tideline.plans.places import crm, performance, points, promo_codes
 from tideline.plans.retention import churn, cohorts, facts, history
 from tideline.plans.supply import demand, scores, stock
@@ -70,6 +70,7 @@ ORDERS = (
     step("refund_reasons_monthly", reports.refund_reasons_monthly_of, "sale_docs"),
     step("delivery_lead_times", reports.delivery_lead_times_of, "sale_docs"),
     step("product_refund_rates", reports.product_refund_rates_of, "order_items_wide"),
+    step("allergy_conflicts", allergies.allergy_conflicts_of, "sale_docs", "subscription_log"),
     step("product_affinity", affinity.paid_product_affinity_of, "order_items_wide"),
 )
 
