@@ -43,6 +43,25 @@ def test_url_verdicts(spark):
     found = {r.url: (r.host, r.path, r.rule, r.verdict) for r in urls.judged_urls(pages, rules).collect()}
     assert found == cases
     assert urls.judged_urls(pages.limit(0), rules).count() == 0
+    assert {r.rule for r in urls.judged_urls(pages, ()).collect()} == {None}
+
+
+def test_hosts_living_on_paid_links_are_blocked(spark):
+    rows = [(f"http://farm.org/{i}?{'ref=x' if i < 4 else 'page=2'}",) for i in range(6)]
+    rows += [(f"http://half.org/{i}?{'a=1&ref=x' if i < 3 else 'href=x'}",) for i in range(6)]
+    rows += [("http://few.org/?ref=x",)] * 4 + [("?ref=x",)] * 6 + [(None,)] * 6
+    found = urls.judged_urls(spark.createDataFrame(rows, "url string"), ())
+    assert {r.host for r in found.where("verdict = 'block'").collect()} == {"farm.org"}
+
+
+def test_many_hosts_are_dealt_over_several_cascades(spark):
+    pages = spark.range(2000).selectExpr("concat('http://h', id, '.org/') as url", "'mine' as listed", "id as key", "0 as part",
+                                         "'old' as rule")
+    hosts = spark.range(2000).selectExpr("concat('h', id, '.org') as host", "id % 3 = 0 as listed")
+    found = urls.judged_urls(pages, (), hosts, most_filter_bytes=64)
+    assert found.columns == ["url", "listed", "key", "part", "rule", "host", "path", "verdict"]
+    assert {(r.key, r.verdict, r.listed, r.rule) for r in found.collect()} == {
+        (i, "allow" if i % 3 else "block", "mine", None) for i in range(2000)}
 
 
 def test_replies_are_linked_and_lose_their_quotes(spark):

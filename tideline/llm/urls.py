@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,12 @@ from tideline.llm.scratch import stored
 # gambling, adult content, advertising, link farms and drug shops.
 UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "casino", "farm", "pills", "poker", "porn", "sex", "spam", "track",
                   "viagra", "xxx")
-# Filters up to this size travel with the tasks.
-MOST_FILTER_BYTES = 64 << 20
+# A host is an affiliate farm if most of its pages, and this many at least, were found through paid links:
+# addresses with one of these parameters.
+AFFILIATE_PARAMETERS = ("aff", "affiliate", "partner", "ref", "referrer")
+FARM_PAGES, FARM_SHARE = 5, 0.5
+# No filter that travels with the tasks is larger; more hosts are dealt over more filters.
+MOST_FILTER_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -47,9 +52,18 @@ def with_host_and_path(pages: DataFrame) -> DataFrame:
     return pages.withColumns({"host": host, "path": F.regexp_extract(url, parts, 2)})
 
 
+def unwanted_hosts(pages: DataFrame, words: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
+    """Every ``host`` of ``pages(host, url)`` once, with ``listed``: whether it is an affiliate farm or
+    has an unwanted word in its name."""
+    paid = F.coalesce(F.col("url").rlike(rf"[?&]({'|'.join(AFFILIATE_PARAMETERS)})="), F.lit(False))
+    named = F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, words)))
+    farm = (F.count("*") >= FARM_PAGES) & (F.avg(paid.cast("int")) > FARM_SHARE) & (F.col("host") != "")
+    return pages.groupBy("host").agg(farm.alias("farm")).select("host", (F.col("farm") | named).alias("listed"))
+
+
 def _fitting_rule(rules: tuple[Rule, ...]) -> Column:
     """The longest rule that fits ``host`` and ``path``, as ``name`` and ``verdict``, or null."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<name:string,verdict:string>")
     for rule in sorted(rules, key=lambda r: len(r.name)):
         own_host = (F.col("host") == rule.host) | F.col("host").endswith("." + rule.host)
         found = F.when(own_host & F.col("path").startswith(rule.path), F.struct(
@@ -74,24 +88,18 @@ class FilterCascade:
         self.levels = levels
 
     @classmethod
-    def build(cls, keys: DataFrame) -> FilterCascade | None:
-        """From ``keys(key, listed)``, each key once; None if a level would be too large.
+    def build(cls, keys: DataFrame) -> FilterCascade:
+        """From ``keys(key, listed)``, each key once.
 
         Odd levels hold listed keys, even levels others.  Every level halves the keys
         that are still mistaken, so their number grows with the logarithm of the keys."""
-        keys = stored(keys, "keys")
         levels: list[tuple[_Level, str]] = []
         while True:
             inside = F.col("listed") if len(levels) % 2 == 0 else ~F.col("listed")
-            sizes = {row["inside"]: row["count"] for row in keys.groupBy(inside.alias("inside")).count().collect()}
-            members, others = sizes.get(True, 0), sizes.get(False, 0)
+            members, others = _sizes(keys, inside)
             if not members:
                 return cls(levels)
-            # The first level lets through about as many others as it has members.
-            hashes = 1 if levels else max(1, min(16, math.ceil(math.log2(max(others, 1) / members + 1))))
-            level = _Level(64 * math.ceil(members * hashes / math.log(2) / 64), hashes, len(levels))
-            if level.bits > MOST_FILTER_BYTES * 8:
-                return None
+            level = _Level(_bits(members, others, not levels), 1 if levels else _hashes(members, others), len(levels))
             levels.append((level, _filled(keys.where(inside), level)))
             caught = _holds(F.col("key"), *levels[-1])
             keys = stored(keys.where(inside | caught), "keys")
@@ -104,6 +112,21 @@ class FilterCascade:
         return answer
 
 
+def _sizes(keys: DataFrame, inside: Column) -> tuple[int, int]:
+    """Keys ``inside`` and others."""
+    row = keys.agg(F.count_if(inside), F.count_if(~inside)).first()
+    return row[0], row[1]
+
+
+def _hashes(members: int, others: int) -> int:
+    """Hashes of the first level, which lets through about as many others as it has members."""
+    return max(1, min(16, math.ceil(math.log2(max(others, 1) / max(members, 1) + 1))))
+
+
+def _bits(members: int, others: int, first: bool) -> int:
+    return 64 * math.ceil(members * (_hashes(members, others) if first else 1) / math.log(2) / 64)
+
+
 def _filled(members: DataFrame, level: _Level) -> str:
     """The level's bits as comma-separated 64-bit words."""
     places = members.select(F.explode(F.array(*level.places(F.col("key")))).alias("place"))
@@ -121,26 +144,30 @@ def _holds(key: Column, level: _Level, words: str) -> Column:
         F.get(table, F.floor(place / 64).cast("int")), (place % 64).cast("int")) == 1)
 
 
-def judged_urls(pages: DataFrame, rules: tuple[Rule, ...],
-                unwanted_words: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
+def judged_urls(pages: DataFrame, rules: tuple[Rule, ...], hosts: DataFrame | None = None,
+                most_filter_bytes: int = MOST_FILTER_BYTES) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
-    The longest fitting rule decides.  Without one, hosts with an unwanted word are
-    blocked.  A null or malformed ``url`` has an empty host and is allowed; repeated rows
-    get equal verdicts."""
-    split = stored(with_host_and_path(pages), "urls")
-    hosts = split.select(F.col("host").alias("key")).distinct()
-    unwanted = F.arrays_overlap(F.split("key", "[.-]"), F.array(*map(F.lit, unwanted_words)))
-    keys = stored(hosts.withColumn("listed", unwanted), "hosts")
-    cascade = FilterCascade.build(keys)
-    if cascade is None:  # too many hosts to carry along
-        split = split.join(keys.withColumnRenamed("key", "host"), "host")
-    else:
-        split = split.withColumn("listed", cascade.contains(F.col("host")))
+    The longest fitting rule decides.  Without one, listed hosts are blocked: those of
+    ``hosts(host, listed)``, which holds every host of the pages once, or by default the
+    unwanted ones.  A null or malformed ``url`` has an empty host; repeated rows get equal
+    verdicts.  Columns of ``pages`` with the names of the four results are replaced, all others kept.
+
+    Hosts are dealt by hash over as many cascades as keep each filter within
+    ``most_filter_bytes``; each cascade judges the pages of its own hosts."""
+    split = with_host_and_path(pages)
+    keys = stored((unwanted_hosts(split) if hosts is None else hosts).select(F.col("host").alias("key"), "listed"), "hosts")
+    parts = max(1, math.ceil(_bits(*_sizes(keys, F.col("listed")), True) / (8 * most_filter_bytes)))
     fitting = _fitting_rule(rules)
-    return split.withColumns({
-        "rule": fitting["name"],
-        "verdict": F.coalesce(fitting["verdict"], F.when(F.col("listed"), "block").otherwise("allow"))}).drop("listed")
+
+    def judged(part: int) -> DataFrame:
+        mine = lambda key: F.pmod(F.xxhash64(F.lit("part"), key), F.lit(parts)) == part
+        cascade = FilterCascade.build(keys.where(mine(F.col("key"))))
+        listed = F.when(cascade.contains(F.col("host")), "block").otherwise("allow")
+        return split.where(mine(F.col("host"))).withColumns(
+            {"rule": fitting["name"], "verdict": F.coalesce(fitting["verdict"], listed)})
+
+    return reduce(DataFrame.union, map(judged, range(parts)))
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
