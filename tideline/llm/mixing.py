@@ -166,10 +166,12 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), max_
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``mix_plan`` says."""
-    plan = mix_plan(docs, **options).where("copies > 0").groupBy("doc_id").agg(
-        F.max("copies").alias("copies")).withColumnRenamed("doc_id", "planned")
-    joined = docs.join(small(stored(plan, "copies")), F.col("doc_id").eqNullSafe(F.col("planned")))
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    plan = stored(mix_plan(docs, **options).where("copies > 0").groupBy("doc_id").agg(
+        F.max("copies").alias("copies")), "copies")
+    # Packed, so that no column of the documents can be taken for one of the plan.
+    packed = docs.select(F.struct("*").alias("document"))
+    joined = packed.join(small(plan), F.col("document.doc_id").eqNullSafe(F.col("doc_id")))
+    return joined.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.session import run_dir
@@ -26,7 +26,9 @@ def small(table: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table
 
 
-def rows_with(rows: DataFrame, key: str, keys: DataFrame, kept: bool = True) -> DataFrame:
-    """The rows of a wide table whose ``key`` is in the one-column table ``keys``, or is not
-    if ``kept`` is false."""
-    return rows.join(small(keys.toDF("wanted")), F.col(key) == F.col("wanted"), "left_semi" if kept else "left_anti")
+def rows_with(rows: DataFrame, key: str | Column, keys: DataFrame, kept: bool = True) -> DataFrame:
+    """The rows of a wide table whose ``key`` (a column or an expression of it) is in the one-column
+    table ``keys``, or is not if ``kept`` is false."""
+    wanted = small(keys.toDF("wanted"))
+    own = rows[key] if isinstance(key, str) else key
+    return rows.join(wanted, own == wanted["wanted"], "left_semi" if kept else "left_anti")
