@@ -31,11 +31,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages of benchmark items."""
     # Only the text decides, so documents without an id are judged as well.
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    leaks = benchmark_leaks(keyed.select(F.col("text_key").alias("doc_id"), "text"),
+    key = F.xxhash64(docs["text"])
+    leaks = benchmark_leaks(docs.select(key.alias("doc_id"), "text"),
                             spark.read.parquet(f"{root}/benchmark.parquet"))
     leaks = stored(leaks.where("contaminated").select("doc_id").distinct(), "leaks")
-    return rows_with(keyed, "text_key", leaks, kept=False).drop("text_key")
+    return rows_with(docs, key, leaks, kept=False)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
