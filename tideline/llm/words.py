@@ -100,9 +100,13 @@ class WordHasher:
         while first < len(column):
             last = int(np.searchsorted(offsets, offsets[first] + slice_bytes, side="right")) - 1
             last = min(max(last, first + 1), len(column))
-            if cut_rows and offsets[last] - offsets[first] > slice_bytes:
-                for own in self._pieces(data[offsets[first]:offsets[last]], slice_bytes):
-                    yield self._slice(first, own, np.array([0, len(own)]))
+            if offsets[last] - offsets[first] > slice_bytes:
+                row = data[offsets[first]:offsets[last]]
+                pieces = (self._slice(first, own, np.array([0, len(own)])) for own in self._pieces(row, slice_bytes))
+                if cut_rows:
+                    yield from pieces
+                else:
+                    yield self._joined(first, row, pieces)
                 first = last
                 continue
             yield self._slice(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
@@ -120,6 +124,16 @@ class WordHasher:
             yield data[first:last]
             first = last
 
+    @staticmethod
+    def _joined(first: int, row: np.ndarray, pieces: Iterator[Slice]) -> Slice:
+        """One slice for a long row.  Hashing it in pieces takes memory for its words, not for each byte."""
+        at, found = 0, []
+        for piece in pieces:
+            found.append((piece.hashes, piece.starts + at, piece.ends + at))
+            at += len(piece.data)
+        hashes, starts, ends = map(np.concatenate, zip(*found))
+        return Slice(first, 1, row, np.array([0, len(row)]), hashes, np.array([0, len(hashes)]), starts, ends)
+
     def _words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and past-the-last byte of every word; no word crosses two rows."""
         inside = np.zeros(len(data) + 2, dtype=bool)
