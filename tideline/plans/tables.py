@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.plans.customers import accounts, billing_check, identities, pauses, profiles, subscriptions
-from tideline.plans.finance import charges, invoices, ledger, promotions, reconciliation
-from tideline.plans.marketing import ads, daily, returns
+from tideline.plans.customers import accounts, billing_check, identities, pauses, profiles, recurring_revenue, subscriptions
+from tideline.plans.finance import charges, invoices, ledger, payment_trail, promotions, reconciliation
+from tideline.plans.marketing import ads, customer_value, daily, returns
 from tideline.plans.orders import affinity, allergies, allocation, items, reports
 from tideline.plans.places import crm, performance, points, promo_codes
 from tideline.plans.retention import churn, cohorts, facts, history
@@ -100,6 +100,7 @@ FINANCE = (
     step("latest_coupon_usage", promotions.latest_coupon_usage_of, "app_documents"),
     step("gift_card_balances", promotions.gift_card_balances_of, "app_documents"),
     step("active_discounts", promotions.active_discounts_of, "provider_objects"),
+    step("payment_trail", payment_trail.payment_trail_of, "sale_docs", "charges", "ledger_entries"),
     step("coupon_effectiveness", promotions.coupon_effectiveness_of, "sale_docs"),
 )
 
@@ -118,6 +119,8 @@ CUSTOMERS = (
     step("place_subscriber_flow", subscriptions.place_subscriber_flow_of, "subscription_log", dated=True),
     step("subscription_pauses", lambda log, moved: pauses.subscription_pauses_of(pauses.version_times(log, moved)),
          "subscription_log", "app_documents"),
+    step("recurring_revenue_movements", lambda log, moved: recurring_revenue.recurring_revenue_movements_of(
+        recurring_revenue.monthly_worth_of(log, moved)), "subscription_log", "app_documents"),
     step("subscription_reconciliation", billing_check.subscription_reconciliation_of, "subscription_log", "provider_objects"),
     step("customer_360", lambda src, sold, shares, parts, day: profiles.customer_360_of(
         src, day, items=sold, allocation=shares, components=parts),
@@ -181,6 +184,7 @@ PLACES_SUPPLY_MARKETING = (
     step("campaign_performance", ads.campaign_performance_of, "ad_reports"),
     step("unified_media", ads.unified_media_of, "ad_reports"),
     step("campaign_return", returns.campaign_return_of, "ad_reports", "web_events"),
+    step("channel_customer_value", customer_value.channel_customer_value_of, "web_events", "sale_docs"),
     step("marketing_daily", daily.marketing_daily_of, "daily_order_value", "daily_subscriber_mix", "daily_visitors", "returning_snapshot"),
 )
 
