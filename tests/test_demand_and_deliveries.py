@@ -84,3 +84,9 @@ def test_newer_versions_replace_older_ones(spark, tmp_path):
         deliveries.live_delivery_plan_query(spark, source, target, checkpoint)
         found = read_table(spark, target).select(F.dayofmonth("shipping_date"), "place_id", "box_orders", "shop_orders")
         assert {tuple(r) for r in found.collect()} == wanted
+
+
+def test_newest_versions_are_kept_without_a_python_call_per_order(spark, root, tmp_path):
+    target, checkpoint = (str(tmp_path / name) for name in ("out", "checkpoint"))
+    query = deliveries.live_delivery_plan_query(spark, root, target, checkpoint)
+    assert {state["operatorName"] for run in query.recentProgress for state in run["stateOperators"]} == {"stateStoreSave"}

@@ -1,26 +1,21 @@
 """Orders due per shipping day and pickup point, kept current while orders change.
 
 Orders arrive as versions in any sequence.  The state store remembers each order's newest
-version, so a newer one first takes back what the older one had added.  Only these changes
-leave the stateful step; every micro-batch adds them to the plan, a table of days and places.
+version, whatever the order of arrival.  Every micro-batch counts the newest versions anew, so
+a day or place that an order has left no longer counts it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tideline.functions.dates import utc_date
 from tideline.session import run_dir
-from tideline.sources.sinks import latest_version, read_table, write_batch
+from tideline.sources.sinks import read_table, write_batch
 from tideline.streaming.runner import run_complete, stream_source
 
 KEYS, COUNTS = ["shipping_date", "place_id"], ["box_orders", "shop_orders"]
-_PLACE = "shipping_date string, place_id string, box_orders long, shop_orders long"
 
 
 def order_versions(sale_docs: DataFrame) -> DataFrame:
@@ -28,51 +23,28 @@ def order_versions(sale_docs: DataFrame) -> DataFrame:
     due = F.col("payment.status").isNull() | (F.col("payment.status") == "paid")
     return sale_docs.select(
         F.col("_id").alias("order_id"), F.unix_micros("updatedat").alias("version"),
-        utc_date(F.col("delivery.shippingat")).cast("string").alias("shipping_date"),
+        utc_date(F.col("delivery.shippingat")).alias("shipping_date"),
         F.col("delivery.place._id").alias("place_id"),
         *[(due & (F.col("channel") == channel)).cast("long").alias(name) for channel, name in zip(("combo", "shop"), COUNTS)])
 
 
-def _rank(row: tuple) -> tuple:
-    """Versions in order; of versions written at one moment the same one wins whichever comes first."""
-    return row[0], row[1] or "", row[2] or "", *row[3:]
-
-
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What an order's newly arrived versions change in the plan."""
-    known = state.get if state.exists else None
-    newest = known
-    for batch in batches:
-        for row in batch[["version", *KEYS, *COUNTS]].itertuples(index=False, name=None):
-            row = tuple(None if pd.isna(value) else value for value in row)
-            if newest is None or _rank(row) > _rank(newest):
-                newest = row
-    if newest != known:
-        state.update(newest)
-        before = [(*known[1:3], -known[3], -known[4])] if known else []
-        rows = [row for row in (*before, newest[1:]) if any(row[2:])]
-        if rows and (known is None or known[1:] != newest[1:]):
-            yield pd.DataFrame(rows, columns=[*KEYS, *COUNTS])
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Each order's newest version; of versions written at one moment the same one wins whichever comes first."""
+    return versions.groupBy("order_id").agg(F.max(F.struct("version", *KEYS, *COUNTS)).alias("newest"))
 
 
-def _add_to_plan(changes: DataFrame, table: str, batch_id: int) -> None:
-    """Store the plan with a batch's changes; a batch that is repeated after a stop counts once."""
-    spark = changes.sparkSession
-    rows = changes.withColumn("shipping_date", F.col("shipping_date").cast("date"))
-    if latest_version(spark, table):
-        rows = read_table(spark, table).unionByName(rows)
-    plan = rows.groupBy(*KEYS).agg(*[F.sum(name).alias(name) for name in COUNTS])
-    write_batch(plan.where("box_orders <> 0 or shop_orders <> 0"), table, batch_id)
+def _store_plan(newest: DataFrame, table: str, batch_id: int) -> None:
+    """Store the plan after a batch; a batch that is repeated after a stop counts once."""
+    due = newest.select("newest.*").where("box_orders > 0 or shop_orders > 0")
+    write_batch(due.groupBy(*KEYS).agg(*[F.sum(name).alias(name) for name in COUNTS]), table, batch_id)
 
 
 def live_delivery_plan_query(spark: SparkSession, root: str, target: str, checkpoint: str, processing_time: str | None = None,
                              max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (or resume) the order stream; the latest version of the table at ``target`` is the current plan."""
     versions = order_versions(stream_source(spark, root, "sale_docs", max_files_per_trigger))
-    changes = versions.groupBy("order_id").applyInPandasWithState(
-        _changes, _PLACE, f"version long, {_PLACE}", "append", GroupStateTimeout.NoTimeout)
-    return run_complete(spark, changes, lambda df, batch_id: _add_to_plan(df, target, batch_id), checkpoint, available_now,
-                        processing_time, output_mode="append")
+    return run_complete(spark, newest_versions(versions), lambda df, batch_id: _store_plan(df, target, batch_id), checkpoint,
+                        available_now, processing_time)
 
 
 def live_delivery_plan(spark: SparkSession, root: str) -> DataFrame:

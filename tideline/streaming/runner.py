@@ -43,16 +43,16 @@ def use_disk_state(spark: SparkSession) -> None:
 
 
 def run_complete(spark: SparkSession, result: DataFrame, write_batch, checkpoint: str,
-                 available_now: bool = True, processing_time: str | None = None, output_mode: str = "complete"):
+                 available_now: bool = True, processing_time: str | None = None):
     """Run a streaming aggregation whose full result is handed to ``write_batch(df, batch_id)`` after
-    every micro-batch; with ``output_mode`` "append" it is the batch's new rows instead.
+    every micro-batch.
 
     ``write_batch`` stores the full result as the batch's version of its
     table (see ``tideline.sources.sinks.write_batch``), so a batch replayed
     after a failure finds its version committed and writes nothing.  With ``available_now`` the query
     processes what is present and stops; otherwise it runs on a timer."""
     use_disk_state(spark)
-    writer = result.writeStream.outputMode(output_mode).foreachBatch(write_batch) \
+    writer = result.writeStream.outputMode("complete").foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
