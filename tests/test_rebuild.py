@@ -57,3 +57,12 @@ def test_stored_tables_are_replaced_and_snapshots_kept(spark, odd_root):
     assert history.count() == 2
     shown = marketing_daily(spark, root).where("last_month_customers is not null")
     assert {r.sale_date for r in shown.collect()} >= {dt.date(2024, 6, 3), dt.date(2024, 6, 4)}
+
+
+def test_files_of_a_table_in_folders_do_not_grow_with_the_tasks(spark, root, tmp_path):
+    from tideline.plans.tables import step
+    rows = spark.range(0, 4000, 1, 40).selectExpr("id", "id % 3 as day")
+    made = step("by_day", lambda _: rows, "sale_docs", partition_by="day")
+    (_, _, path), = rebuild.rebuild(spark, root, dt.date(2025, 1, 1), str(tmp_path), steps=(made,))
+    stored = spark.read.parquet(path)
+    assert stored.count() == 4000 and len(stored.inputFiles()) == 3

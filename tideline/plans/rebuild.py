@@ -74,6 +74,9 @@ def _build(ctx: Context, step: Step, built: Iterable[str], layer: str) -> str:
     inputs = [ctx.input(name, built) for name in step.inputs]
     result = step.build(*inputs, *[ctx.as_of] * step.dated)
     path = ctx.new_attempt(step.name)
+    if step.partition_by:
+        # Else every task writes a file into every folder, and all readers of the table open them.
+        result = result.hint("rebalance", step.partition_by)
     writer = result.write.mode("errorifexists")
     if step.partition_by:
         writer = writer.partitionBy(step.partition_by)
