@@ -12,6 +12,7 @@ from tideline.plans.finance import charges
 from tideline.plans.orders import reports
 from tideline.plans.orders.allocation import revenue_allocation
 from tideline.plans.retention import history
+from tideline.plans.supply import stock
 from tideline.plans.web import events, funnels
 
 JOBS = [revenue_allocation, reports.daily_revenue, reports.regional_revenue, history.customer_order_history,
@@ -19,6 +20,9 @@ JOBS = [revenue_allocation, reports.daily_revenue, reports.regional_revenue, his
         funnels.step_funnels, profiles.customer_360]
 
 
+ORDER_JOBS = [stock.stock_consumption]
+
+
 def formatted(df):
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
@@ -33,6 +37,17 @@ def test_no_cartesian_product_or_python_udf(spark, root, job):
         assert bad not in plan
 
 
+@pytest.mark.parametrize("job", ORDER_JOBS, ids=lambda j: j.__name__)
+def test_item_rows_are_not_sorted_to_find_the_newest_versions(spark, root, job):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = formatted(job(spark, root))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_event_day_range_reaches_the_parquet_scan(spark, root):
     plan = formatted(events.daily_visitors(spark, root))
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan))
