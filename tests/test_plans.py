@@ -12,7 +12,7 @@ from tideline.plans.finance import charges
 from tideline.plans.orders import reports
 from tideline.plans.orders.allocation import revenue_allocation
 from tideline.plans.retention import history
-from tideline.plans.supply import stock
+from tideline.plans.supply import scores, stock
 from tideline.plans.web import events, funnels
 
 JOBS = [revenue_allocation, reports.daily_revenue, reports.regional_revenue, history.customer_order_history,
@@ -20,7 +20,7 @@ JOBS = [revenue_allocation, reports.daily_revenue, reports.regional_revenue, his
         funnels.step_funnels, profiles.customer_360]
 
 
-ORDER_JOBS = [stock.stock_consumption]
+ORDER_JOBS = [stock.stock_consumption, scores.basket_scores]
 
 
 def formatted(df):
