@@ -20,7 +20,7 @@ JOBS = [revenue_allocation, reports.daily_revenue, reports.regional_revenue, his
         funnels.step_funnels, profiles.customer_360]
 
 
-ORDER_JOBS = [stock.stock_consumption, scores.basket_scores, stock.procurement_costs]
+ORDER_JOBS = [stock.stock_consumption, scores.basket_scores, stock.procurement_costs, reports.baskets_by_place]
 
 
 def formatted(df):
