@@ -98,7 +98,9 @@ def leading_eigenvectors(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np
         return np.zeros(count), np.eye(len(matrix))[:, :count]
     matrix = matrix / scale
     found = [_within(matrix, *interval) for interval in _intervals(matrix, count)]
-    values, vectors = _ritz(matrix, np.concatenate(found, axis=1))
+    _, vectors = _ritz(matrix, np.concatenate(found, axis=1))
+    # Taken from each vector alone, a small eigenvalue beside a huge one keeps its digits.
+    values = (vectors * (matrix @ vectors)).sum(axis=0)
     order = np.argsort(-values, kind="stable")[:count]
     vectors = vectors[:, order]
     signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(count)])
