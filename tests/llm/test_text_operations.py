@@ -171,6 +171,29 @@ def test_short_random_keys_are_found_where_they_are_common(spark):
     assert len(found) > 80 and max(found) < 100
 
 
+def test_matches_are_located_as_python_finds_them(spark):
+    # Made-up texts around made-up credentials.
+    chance = random.Random(11)
+    names = ["password", "PassWd", "SECRET", "toKen", "api_key", "APIkey", "pass", "tok en", "\u017fecret", "to\u212aen"]
+    others = ["=", ": ", " = '", "\"", "=\"", "😀", "é", "\n", "abcdefabcdef", "0123456789abcdef", "AKIA" + "Q" * 14, "x-y_z", " "]
+    texts = ["".join(chance.choices(names + others, k=chance.randint(1, 40))) for _ in range(300)] + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    kinds = {p.kind: (p.regex, p.group) for p in secrets.PATTERNS}
+    found = docs.select("doc_id", *[secrets.located(F.col("text"), *p).alias(kind) for kind, p in kinds.items()]).collect()
+    assigned = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A)
+    plain = {"assign": assigned, "access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
+    for row in found:
+        for kind, (_, group) in kinds.items():
+            expected = [(m.start(), m.end(), m[group]) for m in plain[kind].finditer(texts[row.doc_id] or "")]
+            assert [tuple(m) for m in row[kind]] == expected, (kind, texts[row.doc_id])
+
+
+def test_a_whole_match_is_collected_in_one_pass(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    plan = docs.select(secrets.located(F.col("text"), "a+").alias("found"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
+
+
 def test_many_matches_in_one_text_take_seconds(spark):
     # Made-up random strings, alone and after words that announce a secret.
     chance = random.Random(3)

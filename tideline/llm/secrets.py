Secret scan: spend less time in regular expressions

Symptom: secret_report used 464 JVM CPU seconds per input GB, nearly all in one stage without a shuffle.
Evidence: Three quarters of the profile's samples were in java.util.regex. Words such as "password" were tried at every character, character ranges were compared one by one, and whole matches were collected twice, each time with a pass over the text.
Fix: The two letters that such a word begins with are checked first, the characters of unbroken strings are listed so that Java looks them up in a table, and a whole match also serves as its value.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 471 -> 277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5107 -> 1606 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 118 -> 37 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 264 -> 131 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -31,7 +31,9 @@ class Pattern:
 
 
 PATTERNS = (
-    Pattern("assign", r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?"
+    # The words' first two letters are looked for first: trying every word at every place is slow.
+    Pattern("assign", r"(?=[PpSsTtAa][AaEeOoPp])"
+                      r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?"
                       r"([A-Za-z0-9+/_.=-]+)", 2, 12),
     # With the least length in the pattern, no shorter match has to be collected.
     Pattern("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
@@ -74,10 +76,11 @@ def located(text: Column, regex: str, group: int = 0) -> Column:
 
     Appending copies an array, so matches are gathered in blocks: a text with a hundred
     thousand matches takes seconds."""
-    pattern = F.lit(regex)
-    matches = F.arrays_zip(
-        F.split(text, regex, -1).alias("before"), F.regexp_extract_all(text, pattern, 0).alias("match"),
-        F.regexp_extract_all(text, pattern, F.lit(group)).alias("value"))
+    # Each array takes a pass over the text, so the match itself is not collected a second time as the value.
+    arrays = [F.split(text, regex, -1).alias("before"), F.regexp_extract_all(text, F.lit(regex), 0).alias("match")]
+    if group:
+        arrays.append(F.regexp_extract_all(text, F.lit(regex), F.lit(group)).alias("value"))
+    matches, value = F.arrays_zip(*arrays), "value" if group else "match"
     none = F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)")
 
     def step(state: Column, item: Column) -> Column:
@@ -85,7 +88,7 @@ def located(text: Column, regex: str, group: int = 0) -> Column:
         end = start + F.length(item["match"])
         return F.when(item["match"].isNull(), state).otherwise(F.struct(
             end.alias("at"), F.array_append(state["found"], F.struct(
-                start.alias("start"), end.alias("end"), item["value"].alias("value"))).alias("found")))
+                start.alias("start"), end.alias("end"), item[value].alias("value"))).alias("found")))
 
     def block(done: Column, items: Column) -> Column:
         start = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("found"))
@@ -184,8 +187,10 @@ def _random_spans(text: Column, base: Column, false_rate: float) -> Column:
     lengths = dict(zip((e.name for e in ENCODINGS), least))
     # Most words are in lower case and too short for their encoding.
     words = min(lengths["decimal"], lengths["base36"]) - 1
-    every = "[A-Za-z0-9+/_-]"
-    candidate = f"(?<!{every})(?![a-z0-9]{{1,{words}}}(?!{every})){every}{{{min(least)},}}"
+    # Listed characters are looked up in a table at once, ranges are compared one after the other.
+    lower = string.ascii_lowercase + string.digits
+    every = f"[{lower}{string.ascii_uppercase}+/_-]"
+    candidate = f"(?<!{every})(?![{lower}]{{1,{words}}}(?!{every})){every}{{{min(least)},}}"
     free = _apart(located(text, candidate), base)
     tested = F.transform(free, lambda m: F.struct(m["start"], m["end"], _evidence(m["value"], least).alias("evidence")))
     return F.filter(tested, lambda m: m["evidence"].isNotNull())
