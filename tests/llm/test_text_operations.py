@@ -194,6 +194,23 @@ def test_a_whole_match_is_collected_in_one_pass(spark):
     assert plan.count("regexp_extract_all(") == 1
 
 
+def test_strings_are_translated_once_for_all_tests(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string").withColumn("base", secrets._pattern_spans(F.col("text")))
+    spans = secrets._random_spans(F.col("text"), F.col("base"), 0.01).alias("strings")
+    plan = docs.select("base", spans)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(", -_, +/)") == 1
+
+
+def test_both_base64_alphabets_are_judged_alike(spark):
+    # Made-up credentials.
+    chance = random.Random(4)
+    keys = ["".join(chance.choices("ABCDEFGHIJKLMabcdefghijklm0123456789+/", k=60)) for _ in range(20)]
+    rows = [(i, f"use {key} here") for i, key in enumerate(keys)]
+    rows += [(100 + i, text.replace("+", "-").replace("/", "_")) for i, text in rows]
+    found = {r.doc_id: r.spans for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i] == found[100 + i] for i in range(20)) and sum(map(bool, found.values())) > 20
+
+
 def test_many_matches_in_one_text_take_seconds(spark):
     # Made-up random strings, alone and after words that announce a secret.
     chance = random.Random(3)

Secret scan: replace a string's spare characters once, not in every test

Symptom: After the regular expressions became cheaper, secret_report still used 250 JVM CPU seconds per input GB.
Evidence: A quarter of the profile's samples were in the randomness tests, most of them replacing "-" and "_" in the string again for each character of its alphabet.
Fix: The two characters are replaced before the tests, which read the result.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 471 -> 277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5107 -> 1606 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 118 -> 37 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 264 -> 131 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -167,10 +167,9 @@ def _bits(plain: Column, e: Encoding) -> Column:
     return F.when((z < 0) & (F.abs(runs) < 4) & (F.abs(serial) < 4) & (equal * 2 < size), bits).otherwise(0).cast("int")
 
 
-def _evidence(value: Column, least: list[int]) -> Column:
-    """``class`` (encoding and length) and ``bits`` of a string; null if it is shorter than the
-    ``least`` length of its encoding."""
-    plain = F.translate(value, "-_", "+/")
+def _evidence(plain: Column, least: list[int]) -> Column:
+    """``class`` (encoding and length) and ``bits`` of a string without ``-`` and ``_``; null if it is
+    shorter than the ``least`` length of its encoding."""
     result = F.lit(None)
     for code, e in reversed(list(enumerate(ENCODINGS))):
         # Half octaves, so that the many short strings don't decide about longer ones.
@@ -192,7 +191,9 @@ def _random_spans(text: Column, base: Column, false_rate: float) -> Column:
     every = f"[{lower}{string.ascii_uppercase}+/_-]"
     candidate = f"(?<!{every})(?![{lower}]{{1,{words}}}(?!{every})){every}{{{min(least)},}}"
     free = _apart(located(text, candidate), base)
-    tested = F.transform(free, lambda m: F.struct(m["start"], m["end"], _evidence(m["value"], least).alias("evidence")))
+    # Replaced here and not in the tests, which read a string for each character of its alphabet.
+    plain = F.transform(free, lambda m: F.struct(m["start"], m["end"], F.translate(m["value"], "-_", "+/").alias("plain")))
+    tested = F.transform(plain, lambda m: F.struct(m["start"], m["end"], _evidence(m["plain"], least).alias("evidence")))
     return F.filter(tested, lambda m: m["evidence"].isNotNull())
 
 
