raw_source_audit: compare rows by digest instead of shuffling them whole

Symptom: The audit wrote and read 505 MB of shuffle for 100 MB of input.
Evidence: Repeated rows were counted by grouping on all columns, so every order document and web event went through the shuffle with its nested content: 227 and 224 MB of the 505.
Fix: Rows are grouped by their key and a SHA-256 digest of the whole row. The digest keeps the rules of grouping: nulls are equal, both zeros are equal, times differ by microseconds.
Effect: at 1 GB of input CPU 463 -> 384 s, shuffle 5.31 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 872 -> 201 MB; at 6 GB of input CPU 1794 -> 1380 s, shuffle 31.98 -> 4.70 GB, spill 22.97 -> 0.00 GB, read 5.85 -> 5.85 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 919 -> 436 MB; with hot keys, at 1 GB of input CPU 425 -> 401 s, shuffle 5.34 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 872 -> 201 MB.

@@ -8,12 +8,13 @@ quarantine table per source.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType, TimestampType
 
 from tideline.session import tables_dir
 from tideline.sources.readers import read_source, source_path
@@ -54,13 +55,37 @@ def check_schema(spark: SparkSession, root: str, name: str) -> None:
         raise SchemaMismatch("; ".join(problems))
 
 
+def _comparable(value: Column, kind: DataType) -> Column:
+    """The value in a form whose JSON is the same exactly for equal values: both zeros are
+    equal, and times differ by microseconds."""
+    if not re.search("double|timestamp", kind.simpleString()):
+        return value
+    if isinstance(kind, DoubleType):
+        return value + F.lit(0.0)
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(value)
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _comparable(element, kind.elementType))
+    if isinstance(kind, StructType):
+        fields = [_comparable(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row: equal for equal rows only, nested values and nulls included."""
+    row = F.struct(*[_comparable(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
+    # JSON shows all bytes that are not valid UTF-8 alike; the hash tells them apart.
+    text = F.concat(F.to_json(row, {"ignoreNullFields": "false"}), F.xxhash64(*df.columns).cast("string"))
+    return F.unhex(F.sha2(text, 256))
+
+
 def audit_table(df: DataFrame, name: str, key: str) -> DataFrame:
     """One row: rows, NULL keys, distinct non-NULL keys and repeated rows."""
     # Repeated rows are counted by grouping identical rows: each group of n
-    # copies adds n - 1.  Grouping combines map-side, so a row copied millions
-    # of times is one row per task before the shuffle.
-    cols = [F.col(c) for c in df.columns]
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    # copies adds n - 1.  Rows are compared by digest, so that only keys and digests are shuffled,
+    # and grouping combines map-side, so a row copied millions of times is one row per task before the shuffle.
+    copies = df.select(F.col(key), row_digest(df).alias("digest")).groupBy(key, "digest").agg(F.count(F.lit(1)).alias("n"))
     key_col = F.col(key)
     one = copies.agg(F.sum("n").alias("rows"), F.sum(F.when(key_col.isNull(), F.col("n"))).alias("null_keys"),
                      F.countDistinct(key_col).alias("distinct_keys"), F.count(F.lit(1)).alias("distinct_rows"))
